@@ -127,3 +127,48 @@ def top_contracts_from_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     scored = joined.select("address",
                            F.coalesce("total_value", F.lit(0).cast(WEI_TYPE)).alias("total_value"))
     return top_k(scored, "total_value", k, ["address"])
+
+
+_INT = "'^[+-]?[0-9]+$'"
+_NUM = "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+PARSE_LEDGER_LINES_SQL = f"""
+WITH s AS (SELECT string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM ledger_lines),
+w AS (
+  SELECT f,
+         length(regexp_replace(regexp_extract(f[4], '^[+-]?([0-9]*)\\.?([0-9]*)([eE]([+-]?[0-9]+))?$', 2),
+                               '0+$', '')) AS frac_digits,
+         coalesce(TRY_CAST(nullif(regexp_extract(f[4], '[eE]([+-]?[0-9]+)$', 1), '') AS INTEGER), 0) AS expo
+  FROM s),
+k AS (
+  SELECT f, CASE
+    WHEN len(f) = 7 AND regexp_matches(f[1], {_INT}) AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+         AND regexp_matches(f[5], {_INT}) AND regexp_matches(f[6], {_INT})
+         AND regexp_matches(f[7], {_INT}) AND regexp_matches(f[4], {_NUM})
+         AND frac_digits <= expo AND TRY_CAST(f[4] AS DECIMAL(38,0)) IS NOT NULL THEN 'transfer'
+    WHEN len(f) = 5 AND regexp_matches(f[2], '^(?i)(true|false)$')
+         AND regexp_matches(f[3], '^(?i)(true|false)$') AND regexp_matches(f[4], {_INT})
+         AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL THEN 'contract' END AS kind
+  FROM w)
+SELECT kind,
+       CASE WHEN kind = 'transfer' THEN TRY_CAST(f[1] AS BIGINT) ELSE TRY_CAST(f[4] AS BIGINT) END AS block_number,
+       CASE WHEN kind = 'transfer' THEN nullif(f[3], '') ELSE f[1] END AS address,
+       CASE WHEN kind = 'transfer' THEN f[2] END AS from_address,
+       CASE WHEN kind = 'transfer' THEN TRY_CAST(f[4] AS DECIMAL(38,0)) END AS value
+FROM k WHERE kind IS NOT NULL
+"""
+
+TOP_CONTRACTS_FROM_RAW_LINES_SQL = f"""
+WITH s AS (SELECT string_split(line, ',') AS f FROM ledger_lines),
+r AS (
+  SELECT CASE WHEN len(f) = 7 AND regexp_matches(f[4], {_NUM}) THEN 'transfer'
+              WHEN len(f) = 5 AND f[1] <> 'address' THEN 'contract' END AS kind,
+         CASE WHEN len(f) = 7 THEN f[3] ELSE f[1] END AS address,
+         CASE WHEN len(f) = 7 THEN TRY_CAST(f[4] AS DECIMAL(38,0)) END AS value
+  FROM s),
+t AS (SELECT address, sum(value) AS total FROM r WHERE kind = 'transfer' GROUP BY 1),
+c AS (SELECT DISTINCT address FROM r WHERE kind = 'contract')
+SELECT c.address, coalesce(t.total, 0)::DECIMAL(38,0) AS total_value
+FROM c LEFT JOIN t ON c.address = t.address
+ORDER BY total_value DESC, c.address ASC LIMIT 10
+"""
