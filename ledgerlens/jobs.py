@@ -370,3 +370,25 @@ def parse_ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_contracts_from_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_lines.top_contracts_from_lines(load_lines(spark, tables_dir))
+
+
+# -------------------------------------------------------------------- graph
+
+def address_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import network
+    return network.address_pagerank(_tx(spark, tables_dir))
+
+
+def address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import network
+    return network.address_components(_tx(spark, tables_dir))
+
+
+def scam_taint_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import network
+    return network.scam_taint_hops(_tx(spark, tables_dir), load_scams(spark, tables_dir))
+
+
+def three_party_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import network
+    return network.three_party_cycles(_tx(spark, tables_dir))
