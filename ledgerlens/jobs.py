@@ -392,3 +392,20 @@ def scam_taint_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def three_party_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.plans import network
     return network.three_party_cycles(_tx(spark, tables_dir))
+
+
+# ------------------------------------------------------------------- models
+
+def scam_address_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import models
+    return models.scam_address_classifier(_tx(spark, tables_dir), load_scams(spark, tables_dir))
+
+
+def address_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import models
+    return models.address_behaviour_clusters(_tx(spark, tables_dir), load_blocks(spark, tables_dir))
+
+
+def daily_transaction_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import models
+    return models.daily_transaction_forecast(_tx(spark, tables_dir))
