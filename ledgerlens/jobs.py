@@ -409,3 +409,77 @@ def address_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFram
 def daily_transaction_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.plans import models
     return models.daily_transaction_forecast(_tx(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _run_stream(spark: SparkSession, name: str, source: DataFrame, start, read) -> DataFrame:
+    """Run a streaming query over every file present, then read its result."""
+    base = work_dir(spark, name)
+    out, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    start(source, out, checkpoint).awaitTermination()
+    return read(spark, out)
+
+
+def _tx_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources import schemas
+    from ledgerlens.streaming.jobs import read_stream
+    return read_stream(spark, tables_dir, schemas.TRANSACTIONS, "eth_transactions.parquet")
+
+
+def streaming_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.streaming import jobs as sj
+    return _run_stream(spark, "streaming_monthly_activity", _tx_stream(spark, tables_dir),
+                       sj.start_monthly_activity, sj.read_monthly_activity)
+
+
+def streaming_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.streaming import jobs as sj
+    return _run_stream(spark, "streaming_daily_activity", _tx_stream(spark, tables_dir),
+                       sj.start_daily_activity, sj.read_daily_activity)
+
+
+def streaming_self_transfer_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources import schemas
+    from ledgerlens.streaming import jobs as sj
+    return _run_stream(spark, "streaming_self_transfer_alerts", _tx_stream(spark, tables_dir),
+                       sj.start_self_transfer_alerts,
+                       lambda s, out: sj.read_appended(s, out, schemas.TRANSACTIONS))
+
+
+def streaming_large_transfer_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources import schemas
+    from ledgerlens.streaming import jobs as sj
+    return _run_stream(spark, "streaming_large_transfer_alerts", _tx_stream(spark, tables_dir),
+                       sj.start_large_transfer_alerts,
+                       lambda s, out: sj.read_appended(s, out, schemas.TRANSACTIONS))
+
+
+def streaming_scam_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.streaming import jobs as sj
+    scams = load_scams(spark, tables_dir)
+    return _run_stream(spark, "streaming_scam_alerts", _tx_stream(spark, tables_dir),
+                       lambda df, out, cp: sj.start_scam_alerts(df, scams, out, cp),
+                       lambda s, out: sj.read_appended(s, out, sj.SCAM_ALERT_SCHEMA))
+
+
+def streaming_dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources import schemas
+    from ledgerlens.streaming import jobs as sj
+    return _run_stream(spark, "streaming_dedupe_transactions", _tx_stream(spark, tables_dir),
+                       sj.start_dedupe_transactions,
+                       lambda s, out: sj.read_appended(s, out, schemas.TRANSACTIONS))
+
+
+def streaming_address_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.streaming import jobs as sj
+    return _run_stream(spark, "streaming_address_sessions", _tx_stream(spark, tables_dir),
+                       sj.start_address_sessions, sj.read_address_sessions)
+
+
+def streaming_miner_blocks_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources import schemas
+    from ledgerlens.streaming import jobs as sj
+    blocks = sj.read_stream(spark, tables_dir, schemas.BLOCKS, "eth_blocks.parquet")
+    return _run_stream(spark, "streaming_miner_blocks_per_hour", blocks,
+                       sj.start_miner_blocks_per_hour, sj.read_miner_blocks_per_hour)
