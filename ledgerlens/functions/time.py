@@ -70,6 +70,11 @@ def instant(text: str) -> int:
     return int(t.timestamp())
 
 
+def date_bound_seconds(text) -> Column:
+    """Unix seconds of the UTC midnight that starts a ``yyyy-MM-dd`` text."""
+    return F.unix_date(F.to_date(_col(text), DAY_FORMAT)).cast("long") * F.lit(SECONDS_PER_DAY)
+
+
 def creation_month(text) -> Column:
     """Month ``yyyy.MM`` of a creation time text ``yyyy-MM-dd HH:mm:ss UTC``.
 

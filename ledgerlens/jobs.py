@@ -483,3 +483,148 @@ def streaming_miner_blocks_per_hour(spark: SparkSession, tables_dir: str) -> Dat
     blocks = sj.read_stream(spark, tables_dir, schemas.BLOCKS, "eth_blocks.parquet")
     return _run_stream(spark, "streaming_miner_blocks_per_hour", blocks,
                        sj.start_miner_blocks_per_hour, sj.read_miner_blocks_per_hour)
+
+
+# ----------------------------------------------------------- building blocks
+
+def _bb():
+    from ledgerlens.plans import building_blocks
+    return building_blocks
+
+
+def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transfers through a CSV export and the typed CSV scan."""
+    from ledgerlens.sources.tables import read_transactions_csv
+    return _bb().csv_round_trip(_tx(spark, tables_dir), work_dir(spark, "read_transactions"),
+                                read_transactions_csv)
+
+
+def read_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources.tables import read_contracts_csv
+    return _bb().csv_round_trip(load_contracts(spark, tables_dir), work_dir(spark, "read_contracts"),
+                                read_contracts_csv)
+
+
+def read_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources.tables import read_blocks_csv
+    return _bb().csv_round_trip(load_blocks(spark, tables_dir), work_dir(spark, "read_blocks"),
+                                read_blocks_csv)
+
+
+def read_scams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources.tables import read_scams_csv
+    return _bb().csv_round_trip(load_scams(spark, tables_dir), work_dir(spark, "read_scams"),
+                                read_scams_csv)
+
+
+def read_mixed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_lines.read_mixed_records(load_lines(spark, tables_dir))
+
+
+def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().saved_top_miners(load_blocks(spark, tables_dir), work_dir(spark, "write_csv"))
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().project_columns(_tx(spark, tables_dir))
+
+
+def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().derive_month(_tx(spark, tables_dir))
+
+
+def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().rename_by_position(_tx(spark, tables_dir))
+
+
+def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().drop_join_key(_tx(spark, tables_dir), load_contracts(spark, tables_dir))
+
+
+def filter_self_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.filter_self_transfer(_tx(spark, tables_dir))
+
+
+def filter_day_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forks.filter_day_window(_tx(spark, tables_dir), forks.DAO)
+
+
+def drop_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().malformed_records_dropped(load_lines(spark, tables_dir))
+
+
+def join_contract_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().contract_totals_joined(_tx(spark, tables_dir), load_contracts(spark, tables_dir))
+
+
+def join_contract_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().join_contract_blocks(load_contracts(spark, tables_dir), load_blocks(spark, tables_dir))
+
+
+def join_scam_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.join_scam_transactions(_tx(spark, tables_dir), load_scams(spark, tables_dir))
+
+
+def join_contract_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contract_plans.join_contract_membership(_tx(spark, tables_dir),
+                                                   load_contracts(spark, tables_dir))
+
+
+def join_top_contract_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().top_contract_metrics(_tx(spark, tables_dir), load_contracts(spark, tables_dir))
+
+
+def group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.monthly_transaction_count(_tx(spark, tables_dir))
+
+
+def group_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.value_by_recipient(_tx(spark, tables_dir))
+
+
+def group_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.monthly_average_value(_tx(spark, tables_dir))
+
+
+def group_count_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().non_null_values_per_month(_tx(spark, tables_dir))
+
+
+def group_representative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().representative_recipient_per_month(_tx(spark, tables_dir))
+
+
+def group_multi_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().value_and_gas_per_recipient(_tx(spark, tables_dir))
+
+
+def group_multi_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_recipient_values(_tx(spark, tables_dir))
+
+
+def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().monthly_activity_shape(_tx(spark, tables_dir))
+
+
+def sort_descending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.self_transfers(_tx(spark, tables_dir))
+
+
+def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return block_plans.top_miners(load_blocks(spark, tables_dir))
+
+
+def epoch_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().month_of_time(_tx(spark, tables_dir))
+
+
+def epoch_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().day_of_time(_tx(spark, tables_dir))
+
+
+def date_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().day_bounds(_tx(spark, tables_dir))
+
+
+def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bb().line_fields(load_lines(spark, tables_dir))

@@ -83,6 +83,13 @@ def reconcile_top_contracts(tx: DataFrame, contracts: DataFrame, k: int = 10) ->
     return compare_multisets(left, right, ["address", "total_value"])
 
 
+def join_top_contract_metrics(totals: DataFrame, top: DataFrame) -> DataFrame:
+    """Join a per-recipient aggregate to a top-k contract list on
+    ``to_address = address``; the top-k side holds at most k rows and is
+    broadcast."""
+    return totals.join(F.broadcast(top), totals["to_address"] == top["address"], "inner")
+
+
 def gas_guzzlers(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """The k distinct contracts offered the most gas by transfers sent to them."""
     totals = recipient_totals(tx).where(F.col("to_address").isNotNull())

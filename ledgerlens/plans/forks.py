@@ -130,6 +130,7 @@ ORDER BY address_value DESC NULLS LAST, day ASC NULLS LAST, to_address ASC NULLS
 """
 
 
+DAO_WINDOW_ROWS_SQL = f"SELECT * FROM eth_transactions WHERE {_window_sql(DAO)}"
 HOMESTEAD_ACTIVITY_SQL = _activity_sql(HOMESTEAD)
 HOMESTEAD_TOP_RECIPIENTS_SQL = _top_sql(HOMESTEAD)
 DAO_ACTIVITY_SQL = _activity_sql(DAO)

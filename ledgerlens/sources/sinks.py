@@ -10,9 +10,12 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
     """Write a result as a CSV folder.
 
     Headerless by default, and it fails rather than overwrite an existing
-    folder, so a rerun never silently replaces a published result.
+    folder, so a rerun never silently replaces a published result.  Text is
+    written as is: leading and trailing white space is kept.
     """
-    df.write.mode(mode).option("header", header).csv(path)
+    (df.write.mode(mode).option("header", header)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_load(df: DataFrame, table_dir: str, load_id: str, partition_cols=()) -> None:

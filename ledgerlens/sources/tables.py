@@ -56,14 +56,15 @@ def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True,
-             mode: str = "PERMISSIVE") -> DataFrame:
+             mode: str = "PERMISSIVE", multi_line: bool = False) -> DataFrame:
     """Typed CSV scan of a file, folder or URI; columns bind by position.
 
     In the default ``PERMISSIVE`` mode a field that does not parse becomes
     NULL, a short row is padded and a long row is cut; ``FAILFAST`` raises.
+    ``multi_line`` lets quoted fields span lines (free text).
     """
     return (spark.read.schema(schema).option("header", header).option("mode", mode)
-            .csv(path))
+            .option("multiLine", multi_line).csv(path))
 
 
 def read_transactions_csv(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -79,4 +80,6 @@ def read_blocks_csv(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def read_scams_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    return read_csv(spark, path, schemas.SCAMS, **options)
+    """The watch list; its descriptions are free text with line breaks, so
+    quoted fields may span lines."""
+    return read_csv(spark, path, schemas.SCAMS, **{"multi_line": True, **options})
