@@ -183,15 +183,22 @@ def idle_contracts(contracts: DataFrame, tx: DataFrame) -> DataFrame:
     return firsts.join(recipients, firsts["address"] == recipients["to_address"], "left_anti")
 
 
-def approx_distinct_contract_callers(tx: DataFrame, contracts: DataFrame,
-                                     rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct senders per contract that received
-    transfers.  Transfers to non-contracts are dropped by a semi join before
-    any sketch is built."""
-    to_contracts = tx.join(contract_addresses(contracts),
-                           tx["to_address"] == F.col("address"), "left_semi")
-    return (to_contracts.groupBy(F.col("to_address").alias("address"))
-            .agg(F.approx_count_distinct("from_address", rsd).cast("double").alias("callers_est")))
+def approx_distinct_contract_callers(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Distinct senders per contract that received transfers.
+
+    Counted in two aggregation levels: distinct (recipient, sender) pairs
+    first, shuffled on both columns so even a contract called by a third of
+    all senders spreads over many tasks, then a count per recipient.  Only
+    one row per recipient meets the contract list.  The estimate is exact,
+    which costs less than sketching every recipient before the join.
+    """
+    pairs = (tx.where(F.col("to_address").isNotNull() & F.col("from_address").isNotNull())
+             .select("to_address", "from_address").distinct())
+    callers = pairs.groupBy("to_address").agg(F.count(F.lit(1)).alias("callers"))
+    paid = callers.join(contract_addresses(contracts),
+                        callers["to_address"] == F.col("address"), "left_semi")
+    return paid.select(F.col("to_address").alias("address"),
+                       F.col("callers").cast("double").alias("callers_est"))
 
 
 TOP_CONTRACTS_SQL = """

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import epoch_day
 from ledgerlens.functions.time import SECONDS_PER_DAY, day_bound, instant
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans.activity import daily_activity, daily_recipient_values
@@ -69,6 +70,29 @@ def fork_top_recipients(tx: DataFrame, window: ForkWindow, k: int = 10) -> DataF
     return top_k(per, "address_value", k, ["day", "to_address"])
 
 
+def window_recipient_measures(tx: DataFrame, window: ForkWindow) -> DataFrame:
+    """Per (day, recipient) in the window: Wei, gas sum and count, gas price
+    sum; both fork results derive from it."""
+    return (filter_day_window(tx, window)
+            .groupBy(epoch_day("block_timestamp").alias("day"), "to_address")
+            .agg(F.sum("value").alias("address_value"), F.sum("gas").alias("gas_sum"),
+                 F.count("gas").alias("gas_count"), F.sum("gas_price").alias("gas_price_sum")))
+
+
+def daily_totals_from_measures(per: DataFrame) -> DataFrame:
+    """The window's daily totals (as :func:`fork_activity`) from
+    :func:`window_recipient_measures`; sums of sums are exact."""
+    return per.groupBy("day").agg(
+        F.try_divide(F.sum("gas_sum").cast("double"), F.sum("gas_count")).alias("total_avg_gas"),
+        F.sum("gas_price_sum").cast("decimal(38,0)").alias("total_gas_price"),
+        F.sum("address_value").cast("decimal(38,0)").alias("total_value"))
+
+
+def top_recipients_from_measures(per: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(per.select("day", "to_address", "address_value"), "address_value", k,
+                 ["day", "to_address"])
+
+
 def fork_before_after_comparison(tx: DataFrame, forks=FORKS) -> DataFrame:
     """Transfers, Wei, mean gas price and senders in the week before and the
     week after each fork instant; six rows, empty periods included.

@@ -67,8 +67,21 @@ def top_contracts_value_and_gas(tx: DataFrame, contracts: DataFrame, k: int = 10
     are scanned and shuffled once and no second join is needed.
     ``service_value`` repeats ``total_value``; no coefficient is computed.
     """
-    totals = recipient_totals(tx)
-    joined = join_contract_totals(contracts, totals)
+    return top_value_and_gas_from_totals(contracts_with_totals(tx, contracts), k)
+
+
+def contracts_with_totals(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Contract rows joined to the per-recipient Wei and gas aggregate."""
+    return join_contract_totals(contracts, recipient_totals(tx))
+
+
+def contract_gas_from_totals(joined: DataFrame) -> DataFrame:
+    """:func:`contract_gas` from :func:`contracts_with_totals` rows."""
+    return joined.select(*CONTRACT_COLUMNS, F.col("total_gas").alias("gas_used"))
+
+
+def top_value_and_gas_from_totals(joined: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`top_contracts_value_and_gas` from :func:`contracts_with_totals` rows."""
     top = top_k(joined.select(*CONTRACT_COLUMNS, "to_address", "total_value", "total_gas"),
                 "total_value", k, TOP_CONTRACT_TIES)
     out = top.select("to_address", "total_value", "total_gas", "address", "block_number",

@@ -7,6 +7,7 @@ action these functions trigger.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ledgerlens.plans import activity, blocks as block_plans, contracts as contract_plans
@@ -20,9 +21,14 @@ def _out(out_dir: str, name: str) -> str:
 
 def monthly_activity_report(tx: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Transfers and mean Wei per UTC month; saves ``num_transactions`` and
-    ``avg_value``."""
+    ``avg_value``.
+
+    Both files come from one aggregate, kept (one row per month) so the
+    transfers are scanned once; the returned DataFrame is that kept result.
+    """
     result = activity.monthly_activity(tx)
     if out_dir:
+        result = result.persist(StorageLevel.MEMORY_AND_DISK)
         write_csv(result.select("month", "num_transaction"), _out(out_dir, "num_transactions"))
         write_csv(result.select("month", "avg_value_monthly"), _out(out_dir, "avg_value"))
     return result
@@ -68,10 +74,13 @@ def contract_gas_report(tx: DataFrame, contracts: DataFrame, out_dir: str | None
     """The top-value contracts with Wei and gas side by side (saved as
     ``contract_cor_b``), and every paid contract row's lifetime gas (saved as
     ``contract_gas_used``)."""
-    result = gas.top_contracts_value_and_gas(tx, contracts, k)
-    if out_dir:
-        write_csv(gas.contract_gas(tx, contracts), _out(out_dir, "contract_gas_used"))
-        write_csv(result, _out(out_dir, "contract_cor_b"))
+    if not out_dir:
+        return gas.top_contracts_value_and_gas(tx, contracts, k)
+    # One per-recipient aggregate joined to the contracts serves both files.
+    joined = gas.contracts_with_totals(tx, contracts).persist(StorageLevel.MEMORY_AND_DISK)
+    write_csv(gas.contract_gas_from_totals(joined), _out(out_dir, "contract_gas_used"))
+    result = gas.top_value_and_gas_from_totals(joined, k)
+    write_csv(result, _out(out_dir, "contract_cor_b"))
     return result
 
 
@@ -82,9 +91,12 @@ def fork_report(tx: DataFrame, window: forks.ForkWindow, out_dir: str | None = N
                 k: int = 10) -> DataFrame:
     """The top (day, recipient) pairs of a fork window (saved as
     ``fork_?_profited``) and the window's daily totals (``fork_?_all``)."""
-    result = forks.fork_top_recipients(tx, window, k)
-    if out_dir:
-        prefix = FORK_FOLDERS.get(window.name, f"fork_{window.name}")
-        write_csv(forks.fork_activity(tx, window), _out(out_dir, f"{prefix}_all"))
-        write_csv(result, _out(out_dir, f"{prefix}_profited"))
+    if not out_dir:
+        return forks.fork_top_recipients(tx, window, k)
+    # One (day, recipient) aggregate of the window serves both files.
+    per = forks.window_recipient_measures(tx, window).persist(StorageLevel.MEMORY_AND_DISK)
+    prefix = FORK_FOLDERS.get(window.name, f"fork_{window.name}")
+    write_csv(forks.daily_totals_from_measures(per), _out(out_dir, f"{prefix}_all"))
+    result = forks.top_recipients_from_measures(per, k)
+    write_csv(result, _out(out_dir, f"{prefix}_profited"))
     return result

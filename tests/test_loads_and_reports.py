@@ -137,3 +137,18 @@ def test_raw_lines_never_fail_and_count_what_they_drop(spark):
     assert counts == {"transfer": 2, "contract": 2, "input": len(lines)}
     top = raw_lines.top_contracts_from_lines(df).collect()
     assert [(r.address, int(r.total_value)) for r in top] == [("0xc", 0), ("0xd", 0)]
+
+
+def test_shared_aggregates_give_the_same_results(spark):
+    from ledgerlens.plans import forks, gas
+    d = tables_dir("sf0.01")
+    tx, contracts = load_transactions(spark, d), load_contracts(spark, d)
+    for window in forks.FORKS:
+        per = forks.window_recipient_measures(tx, window)
+        assert sorted(forks.daily_totals_from_measures(per).collect()) == sorted(
+            forks.fork_activity(tx, window).collect())
+        assert forks.top_recipients_from_measures(per).collect() == forks.fork_top_recipients(
+            tx, window).collect()
+    joined = gas.contracts_with_totals(tx, contracts)
+    assert sorted(gas.contract_gas_from_totals(joined).collect()) == sorted(
+        gas.contract_gas(tx, contracts).collect())
