@@ -17,11 +17,12 @@ from ledgerlens.sources.schemas import TRANSACTION_COLUMNS
 def distinct_transfers_per_block(tx: DataFrame) -> DataFrame:
     """Distinct transfer rows (all seven columns, NULL equal to NULL) per block.
 
-    Rows are shuffled once by block number; de-duplication and counting then
-    reuse that partitioning.
+    Copies are collapsed map-side before the rows are shuffled on all seven
+    columns, so even a group of copies holding a third of all rows never
+    reaches one task whole; the count per block is again partially
+    aggregated.
     """
-    by_block = tx.repartition("block_number")
-    distinct = by_block.select(*TRANSACTION_COLUMNS).distinct()
+    distinct = tx.select(*TRANSACTION_COLUMNS).distinct()
     return distinct.groupBy("block_number").agg(F.count(F.lit(1)).alias("found"))
 
 
