@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import hot_keys, split_hot_join
 from ledgerlens.session import checkpoint_dir
 
 
@@ -58,9 +59,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = _checkpoint(edges.join(outdeg, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    # Senders with a large share of the edges (exchanges, pools) are joined
+    # through a broadcast of their few rank rows, never shuffled.
+    hot = _checkpoint(hot_keys(weighted, "src"))
     x = _checkpoint(nodes.select("node", F.lit(base).alias("x")))
     for step in range(1, max_iter + 1):
-        contrib = (weighted.join(x, weighted["src"] == x["node"])
+        ranks = x.select(F.col("node").alias("src"), "x")
+        contrib = (split_hot_join(weighted, ranks, "src", hot)
                    .groupBy("dst").agg(F.sum(F.col("w") * F.col("x")).alias("incoming")))
         x_new = _checkpoint(nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("x")))

@@ -19,3 +19,31 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def hot_keys(big: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows of ``big``.
+
+    At most ``1 / min_share`` keys can qualify, so the result is small by
+    construction and safe to broadcast.  Counts are partially aggregated, so
+    finding them never shuffles a hot key row by row.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.where(F.col("_n") >= F.lit(total * min_share)).select(key)
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Inner equi-join of ``big`` to ``small`` (one row per key) on ``key``,
+    with hot keys taken apart.
+
+    Rows of ``big`` with a hot key meet a broadcast of the few matching
+    ``small`` rows (one per hot key), so they are never shuffled; the other
+    rows take an ordinary shuffle join.  ``hot`` must be bounded, as
+    :func:`hot_keys` is.
+    """
+    hot_b = F.broadcast(hot)
+    big_hot = big.join(hot_b, key, "left_semi")
+    big_cold = big.join(hot_b, key, "left_anti")
+    small_hot = F.broadcast(small.join(hot_b, key, "left_semi"))
+    return big_hot.join(small_hot, key).unionByName(big_cold.join(small, key))

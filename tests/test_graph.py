@@ -136,3 +136,16 @@ def test_triangles_on_hand_made_graph(spark):
         "src string, dst string")
     got = {tuple(r) for r in directed_triangles(edges).collect()}
     assert got == {("a", "b", "c")}
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from ledgerlens.operators.joins import hot_keys, split_hot_join
+    # One made-up sender holds most edges; the others are rare.
+    edges = spark.createDataFrame([("hub", f"d{i}") for i in range(500)]
+                                  + [(f"s{i}", f"d{i}") for i in range(50)], "src string, dst string")
+    ranks = spark.createDataFrame([("hub", 1.0)] + [(f"s{i}", float(i)) for i in range(50)],
+                                  "src string, x double")
+    hot = hot_keys(edges, "src", 0.1)
+    assert [r.src for r in hot.collect()] == ["hub"]
+    got = sorted(tuple(r) for r in split_hot_join(edges, ranks, "src", hot).collect())
+    assert got == sorted(tuple(r) for r in edges.join(ranks, "src").collect())
