@@ -38,7 +38,7 @@ def graph_nodes(tx: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ PageRank
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-9, check_every: int = 5, max_iter: int = 1000) -> DataFrame:
+             tol: float = 1e-7, check_every: int = 5, max_iter: int = 1000) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly.
 
     Iterates ``x = (1 - d) / N + d * P^T x`` without the dangling term and
