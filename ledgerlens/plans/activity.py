@@ -442,3 +442,9 @@ SELECT c.cohort, a.active_month, count(*) AS active_senders, any_value(s.cohort_
 FROM a JOIN c USING (from_address) JOIN s USING (cohort)
 GROUP BY 1, 2
 """
+
+APPROX_HEAVY_RECIPIENTS_SQL = """
+WITH n AS (SELECT count(*) AS n FROM eth_transactions),
+c AS (SELECT to_address, count(*) AS c FROM eth_transactions WHERE to_address IS NOT NULL GROUP BY 1)
+SELECT to_address, c AS est_count, c / n AS share_est FROM c, n WHERE c >= n * 0.01
+"""

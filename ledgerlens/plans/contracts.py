@@ -289,6 +289,13 @@ SELECT strftime(try_strptime(ts, '%Y-%m-%d %H:%M:%S UTC'), '%Y.%m') AS month,
 FROM r GROUP BY 1
 """
 
+APPROX_DISTINCT_CONTRACT_CALLERS_SQL = """
+SELECT to_address AS address, CAST(count(DISTINCT from_address) AS DOUBLE) AS callers_est
+FROM eth_transactions
+WHERE to_address IN (SELECT address FROM eth_contracts) AND from_address IS NOT NULL
+GROUP BY 1
+"""
+
 IDLE_CONTRACTS_SQL = """
 SELECT address, min(block_number) AS block_number FROM eth_contracts
 WHERE address IS NOT NULL
