@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import hot_keys, split_hot_join
+from ledgerlens.operators.joins import hot_keys, split_hot_join, split_hot_semi_join
 from ledgerlens.session import checkpoint_dir
 
 
@@ -94,14 +94,16 @@ def _undirected(pairs: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     m = e.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return _undirected(e.where(F.col("v") > F.col("u")).join(m, "u")
-                       .select(F.col("v").alias("a"), F.col("m").alias("b")))
+    larger = e.where(F.col("v") > F.col("u"))
+    joined = split_hot_join(larger, m, "u", _checkpoint(hot_keys(larger, "u")))
+    return _undirected(joined.select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     smaller = e.where(F.col("v") < F.col("u"))
     m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = smaller.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    joined = split_hot_join(smaller, m, "u", _checkpoint(hot_keys(smaller, "u")))
+    linked = joined.select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _undirected(linked.unionByName(own))
 
@@ -151,8 +153,9 @@ def hops_from(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFram
     """
     visited = _checkpoint(seeds.select("node").distinct().withColumn("hop", F.lit(0)))
     frontier = visited.select("node")
+    hot = _checkpoint(hot_keys(edges, "src"))
     for hop in range(1, max_hops + 1):
-        reached = (edges.join(frontier, edges["src"] == frontier["node"], "left_semi")
+        reached = (split_hot_semi_join(edges, frontier.select(F.col("node").alias("src")), "src", hot)
                    .select(F.col("dst").alias("node")).distinct())
         new = _checkpoint(reached.join(visited, "node", "left_anti"))
         visited = _checkpoint(visited.unionByName(new.withColumn("hop", F.lit(hop))))
@@ -173,10 +176,12 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     listing all triangles in large graphs", 2005).  Each triangle's
     directed edges then decide which of its two cycles exist.
     """
-    und = _undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    und = _checkpoint(_undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
     deg = und.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
-    ranked = (und.join(deg, "u").select("u", "v", F.col("d").alias("du"))
-              .join(deg.select(F.col("u").alias("v"), F.col("d").alias("dv")), "v"))
+    hot = _checkpoint(hot_keys(und, "u"))
+    with_du = split_hot_join(und, deg.select("u", F.col("d").alias("du")), "u", hot)
+    ranked = split_hot_join(with_du, deg.select(F.col("u").alias("v"), F.col("d").alias("dv")), "v",
+                            hot.select(F.col("u").alias("v")))
     forward = ranked.where(F.struct("du", "u") < F.struct("dv", "v")).select(
         F.col("u").alias("x"), F.col("v").alias("y"))
     forward = _checkpoint(forward)

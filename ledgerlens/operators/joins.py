@@ -47,3 +47,13 @@ def split_hot_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame) -
     big_cold = big.join(hot_b, key, "left_anti")
     small_hot = F.broadcast(small.join(hot_b, key, "left_semi"))
     return big_hot.join(small_hot, key).unionByName(big_cold.join(small, key))
+
+
+def split_hot_semi_join(big: DataFrame, keys: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Rows of ``big`` whose ``key`` is in ``keys`` (one column ``key``),
+    with hot keys taken apart as in :func:`split_hot_join`."""
+    hot_b = F.broadcast(hot)
+    big_hot = big.join(hot_b, key, "left_semi")
+    big_cold = big.join(hot_b, key, "left_anti")
+    keys_hot = F.broadcast(keys.join(hot_b, key, "left_semi"))
+    return big_hot.join(keys_hot, key, "left_semi").unionByName(big_cold.join(keys, key, "left_semi"))
