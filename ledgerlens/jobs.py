@@ -11,17 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import activity, blocks as block_plans, contracts as contract_plans
-from ledgerlens.plans import fraud, forks, gas, quality, reports
+from ledgerlens.plans import activity, blocks as block_plans, building_blocks
+from ledgerlens.plans import contracts as contract_plans
+from ledgerlens.plans import fraud, forks, gas, models, network, quality, reports
 from ledgerlens.session import work_dir
-from ledgerlens.sources import ingest, raw_lines
+from ledgerlens.sources import ingest, raw_lines, schemas
 from ledgerlens.sources.tables import (
     load_blocks,
     load_contracts,
     load_lines,
     load_scams,
     load_transactions,
+    read_blocks_csv,
+    read_contracts_csv,
+    read_scams_csv,
+    read_transactions_csv,
 )
+from ledgerlens.streaming import jobs as sj
 
 
 def _tx(spark, d):
@@ -375,39 +381,32 @@ def top_contracts_from_raw_lines(spark: SparkSession, tables_dir: str) -> DataFr
 # -------------------------------------------------------------------- graph
 
 def address_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import network
     return network.address_pagerank(_tx(spark, tables_dir))
 
 
 def address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import network
     return network.address_components(_tx(spark, tables_dir))
 
 
 def scam_taint_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import network
     return network.scam_taint_hops(_tx(spark, tables_dir), load_scams(spark, tables_dir))
 
 
 def three_party_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import network
     return network.three_party_cycles(_tx(spark, tables_dir))
 
 
 # ------------------------------------------------------------------- models
 
 def scam_address_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import models
     return models.scam_address_classifier(_tx(spark, tables_dir), load_scams(spark, tables_dir))
 
 
 def address_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import models
     return models.address_behaviour_clusters(_tx(spark, tables_dir), load_blocks(spark, tables_dir))
 
 
 def daily_transaction_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import models
     return models.daily_transaction_forecast(_tx(spark, tables_dir))
 
 
@@ -422,41 +421,32 @@ def _run_stream(spark: SparkSession, name: str, source: DataFrame, start, read)
 
 
 def _tx_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources import schemas
-    from ledgerlens.streaming.jobs import read_stream
-    return read_stream(spark, tables_dir, schemas.TRANSACTIONS, "eth_transactions.parquet")
+    return sj.read_stream(spark, tables_dir, schemas.TRANSACTIONS, "eth_transactions.parquet")
 
 
 def streaming_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.streaming import jobs as sj
     return _run_stream(spark, "streaming_monthly_activity", _tx_stream(spark, tables_dir),
                        sj.start_monthly_activity, sj.read_monthly_activity)
 
 
 def streaming_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.streaming import jobs as sj
     return _run_stream(spark, "streaming_daily_activity", _tx_stream(spark, tables_dir),
                        sj.start_daily_activity, sj.read_daily_activity)
 
 
 def streaming_self_transfer_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources import schemas
-    from ledgerlens.streaming import jobs as sj
     return _run_stream(spark, "streaming_self_transfer_alerts", _tx_stream(spark, tables_dir),
                        sj.start_self_transfer_alerts,
                        lambda s, out: sj.read_appended(s, out, schemas.TRANSACTIONS))
 
 
 def streaming_large_transfer_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources import schemas
-    from ledgerlens.streaming import jobs as sj
     return _run_stream(spark, "streaming_large_transfer_alerts", _tx_stream(spark, tables_dir),
                        sj.start_large_transfer_alerts,
                        lambda s, out: sj.read_appended(s, out, schemas.TRANSACTIONS))
 
 
 def streaming_scam_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.streaming import jobs as sj
     scams = load_scams(spark, tables_dir)
     return _run_stream(spark, "streaming_scam_alerts", _tx_stream(spark, tables_dir),
                        lambda df, out, cp: sj.start_scam_alerts(df, scams, out, cp),
@@ -464,22 +454,17 @@ def streaming_scam_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources import schemas
-    from ledgerlens.streaming import jobs as sj
     return _run_stream(spark, "streaming_dedupe_transactions", _tx_stream(spark, tables_dir),
                        sj.start_dedupe_transactions,
                        lambda s, out: sj.read_appended(s, out, schemas.TRANSACTIONS))
 
 
 def streaming_address_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.streaming import jobs as sj
     return _run_stream(spark, "streaming_address_sessions", _tx_stream(spark, tables_dir),
                        sj.start_address_sessions, sj.read_address_sessions)
 
 
 def streaming_miner_blocks_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources import schemas
-    from ledgerlens.streaming import jobs as sj
     blocks = sj.read_stream(spark, tables_dir, schemas.BLOCKS, "eth_blocks.parquet")
     return _run_stream(spark, "streaming_miner_blocks_per_hour", blocks,
                        sj.start_miner_blocks_per_hour, sj.read_miner_blocks_per_hour)
@@ -487,33 +472,24 @@ def streaming_miner_blocks_per_hour(spark: SparkSession, tables_dir: str) -> Dat
 
 # ----------------------------------------------------------- building blocks
 
-def _bb():
-    from ledgerlens.plans import building_blocks
-    return building_blocks
-
-
 def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transfers through a CSV export and the typed CSV scan."""
-    from ledgerlens.sources.tables import read_transactions_csv
-    return _bb().csv_round_trip(_tx(spark, tables_dir), work_dir(spark, "read_transactions"),
+    return building_blocks.csv_round_trip(_tx(spark, tables_dir), work_dir(spark, "read_transactions"),
                                 read_transactions_csv)
 
 
 def read_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources.tables import read_contracts_csv
-    return _bb().csv_round_trip(load_contracts(spark, tables_dir), work_dir(spark, "read_contracts"),
+    return building_blocks.csv_round_trip(load_contracts(spark, tables_dir), work_dir(spark, "read_contracts"),
                                 read_contracts_csv)
 
 
 def read_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources.tables import read_blocks_csv
-    return _bb().csv_round_trip(load_blocks(spark, tables_dir), work_dir(spark, "read_blocks"),
+    return building_blocks.csv_round_trip(load_blocks(spark, tables_dir), work_dir(spark, "read_blocks"),
                                 read_blocks_csv)
 
 
 def read_scams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources.tables import read_scams_csv
-    return _bb().csv_round_trip(load_scams(spark, tables_dir), work_dir(spark, "read_scams"),
+    return building_blocks.csv_round_trip(load_scams(spark, tables_dir), work_dir(spark, "read_scams"),
                                 read_scams_csv)
 
 
@@ -522,23 +498,23 @@ def read_mixed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().saved_top_miners(load_blocks(spark, tables_dir), work_dir(spark, "write_csv"))
+    return building_blocks.saved_top_miners(load_blocks(spark, tables_dir), work_dir(spark, "write_csv"))
 
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().project_columns(_tx(spark, tables_dir))
+    return building_blocks.project_columns(_tx(spark, tables_dir))
 
 
 def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().derive_month(_tx(spark, tables_dir))
+    return building_blocks.derive_month(_tx(spark, tables_dir))
 
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().rename_by_position(_tx(spark, tables_dir))
+    return building_blocks.rename_by_position(_tx(spark, tables_dir))
 
 
 def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().drop_join_key(_tx(spark, tables_dir), load_contracts(spark, tables_dir))
+    return building_blocks.drop_join_key(_tx(spark, tables_dir), load_contracts(spark, tables_dir))
 
 
 def filter_self_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -550,15 +526,15 @@ def filter_day_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().malformed_records_dropped(load_lines(spark, tables_dir))
+    return building_blocks.malformed_records_dropped(load_lines(spark, tables_dir))
 
 
 def join_contract_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().contract_totals_joined(_tx(spark, tables_dir), load_contracts(spark, tables_dir))
+    return building_blocks.contract_totals_joined(_tx(spark, tables_dir), load_contracts(spark, tables_dir))
 
 
 def join_contract_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().join_contract_blocks(load_contracts(spark, tables_dir), load_blocks(spark, tables_dir))
+    return building_blocks.join_contract_blocks(load_contracts(spark, tables_dir), load_blocks(spark, tables_dir))
 
 
 def join_scam_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -571,7 +547,7 @@ def join_contract_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_top_contract_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().top_contract_metrics(_tx(spark, tables_dir), load_contracts(spark, tables_dir))
+    return building_blocks.top_contract_metrics(_tx(spark, tables_dir), load_contracts(spark, tables_dir))
 
 
 def group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -587,15 +563,15 @@ def group_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_count_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().non_null_values_per_month(_tx(spark, tables_dir))
+    return building_blocks.non_null_values_per_month(_tx(spark, tables_dir))
 
 
 def group_representative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().representative_recipient_per_month(_tx(spark, tables_dir))
+    return building_blocks.representative_recipient_per_month(_tx(spark, tables_dir))
 
 
 def group_multi_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().value_and_gas_per_recipient(_tx(spark, tables_dir))
+    return building_blocks.value_and_gas_per_recipient(_tx(spark, tables_dir))
 
 
 def group_multi_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -603,7 +579,7 @@ def group_multi_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().monthly_activity_shape(_tx(spark, tables_dir))
+    return building_blocks.monthly_activity_shape(_tx(spark, tables_dir))
 
 
 def sort_descending(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -615,16 +591,16 @@ def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def epoch_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().month_of_time(_tx(spark, tables_dir))
+    return building_blocks.month_of_time(_tx(spark, tables_dir))
 
 
 def epoch_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().day_of_time(_tx(spark, tables_dir))
+    return building_blocks.day_of_time(_tx(spark, tables_dir))
 
 
 def date_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().day_bounds(_tx(spark, tables_dir))
+    return building_blocks.day_bounds(_tx(spark, tables_dir))
 
 
 def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bb().line_fields(load_lines(spark, tables_dir))
+    return building_blocks.line_fields(load_lines(spark, tables_dir))

@@ -10,6 +10,7 @@ files.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from ledgerlens.plans.activity import LARGE_TRANSFER_WEI
 from ledgerlens.plans.fraud import flagged_categories
 from ledgerlens.sources import schemas
 from ledgerlens.sources.schemas import TRANSACTION_COLUMNS, WEI
-from ledgerlens.streaming.sessions import update_sender_sessions
+from ledgerlens.streaming import sessions as session_state
 from ledgerlens.streaming.sinks import changelog_writer, read_latest, read_latest_groups
 
 
@@ -186,9 +187,12 @@ def start_address_sessions(tx: DataFrame, out_dir: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Per sender, sessions of transfers separated by more than half an hour
     of silence, kept as state so late rows can merge or extend sessions."""
+    # Ship the state function with the query, so Python workers need no
+    # installed copy of this package.
+    cloudpickle.register_pickle_by_value(session_state)
     timed = tx.where(F.col("block_timestamp").isNotNull() & F.col("from_address").isNotNull())
     sessions = (timed.select("from_address", "block_timestamp").groupBy("from_address")
-                .applyInPandasWithState(update_sender_sessions, SESSION_SCHEMA, SESSION_STATE,
+                .applyInPandasWithState(session_state.update_sender_sessions, SESSION_SCHEMA, SESSION_STATE,
                                         "update", GroupStateTimeout.NoTimeout))
     writer = sessions.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
     return _start(writer, checkpoint, available_now)
