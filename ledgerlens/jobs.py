@@ -201,6 +201,10 @@ def block_interval_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return block_plans.block_interval_stats(load_blocks(spark, tables_dir))
 
 
+def miner_fee_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return block_plans.miner_fee_revenue(load_blocks(spark, tables_dir), _tx(spark, tables_dir))
+
+
 # ----------------------------------------------------------------------- gas
 
 def monthly_gas(spark: SparkSession, tables_dir: str) -> DataFrame:

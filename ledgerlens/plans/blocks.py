@@ -106,6 +106,36 @@ def block_interval_stats(blocks: DataFrame) -> DataFrame:
                  mean_as_double("gap").alias("avg_height_gap")))
 
 
+def miner_fee_revenue(blocks: DataFrame, tx: DataFrame) -> DataFrame:
+    """Per UTC month (of the block) and miner: blocks mined, transfers found
+    in them and the fees those transfers offered (gas offered times gas
+    price, exact).
+
+    Transfers are summed per block first, so the join with the blocks sees
+    one row per block on each side; transfers of unknown blocks are left out.
+    """
+    fee = F.col("gas").cast("decimal(20,0)") * F.col("gas_price")
+    per_block = tx.groupBy("block_number").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(fee).cast("decimal(38,0)").alias("fee"))
+    joined = blocks.select("number", "miner", "timestamp").join(
+        per_block, F.col("number") == per_block["block_number"], "left")
+    return (joined.groupBy(epoch_month("timestamp").alias("month"), "miner")
+            .agg(F.count(F.lit(1)).alias("blocks"),
+                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("transfers"),
+                 F.sum("fee").cast("decimal(38,0)").alias("fees_offered")))
+
+
+MINER_FEE_REVENUE_SQL = """
+WITH p AS (SELECT block_number, count(*) AS n,
+                  CAST(sum(CAST(gas AS DECIMAL(38,0)) * gas_price) AS DECIMAL(38,0)) AS fee
+           FROM eth_transactions GROUP BY 1)
+SELECT strftime(make_timestamp(b.timestamp * 1000000), '%Y.%m') AS month, b.miner,
+       count(*) AS blocks, coalesce(sum(p.n), 0)::BIGINT AS transfers,
+       CAST(sum(p.fee) AS DECIMAL(38,0)) AS fees_offered
+FROM eth_blocks b LEFT JOIN p ON b.number = p.block_number
+GROUP BY 1, 2
+"""
+
 BLOCK_SIZE_BY_MINER_SQL = """
 SELECT miner, sum(size)::BIGINT AS total_size FROM eth_blocks GROUP BY 1
 """
