@@ -52,3 +52,24 @@ def test_forecast_follows_a_steady_series(spark):
     for r in fc:
         assert abs(r.forecast - 20) < 0.5
         assert r.lower <= r.forecast <= r.upper
+
+
+def test_clusters_separate_hubs_from_one_off_senders(spark):
+    # Made-up ledger: 4 hubs each paid by 300 one-off senders; hubs pay each other often.
+    hubs = ["0x" + f"{i:040x}" for i in range(1, 5)]
+    rows = []
+    t = 1_500_000_000
+    for h, hub in enumerate(hubs):
+        for j in range(300):
+            sender = "0x" + f"{10_000 + h * 1000 + j:040x}"
+            rows.append((1, sender, hub, Decimal(10 ** 17), 21000, Decimal(10 ** 9), t + j * 600))
+        for j in range(200):
+            rows.append((2, hub, hubs[(h + 1) % 4], Decimal(10 ** 21), 50000, Decimal(2 * 10 ** 9),
+                         t + j * 3600))
+    tx = spark.createDataFrame(rows, schemas.TRANSACTIONS)
+    blocks = spark.createDataFrame([], schemas.BLOCKS)
+    got = {r.address: r.cluster for r in models.address_behaviour_clusters(tx, blocks, k=2).collect()}
+    hub_clusters = {got[h] for h in hubs}
+    assert len(hub_clusters) == 1
+    others = [c for a, c in got.items() if a not in hubs]
+    assert others and all(c not in hub_clusters for c in others)
