@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import epoch_month, is_hex_address
+from ledgerlens.functions import epoch_month
 from ledgerlens.functions.address import LOWER_HEX_ADDRESS_PATTERN, normalize_address
 from ledgerlens.operators.joins import broadcast_if_bounded
 from ledgerlens.operators.ranking import sort_descending

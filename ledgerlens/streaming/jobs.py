@@ -28,7 +28,6 @@ from ledgerlens.functions import epoch_day, epoch_month
 from ledgerlens.operators.joins import broadcast_if_bounded
 from ledgerlens.plans.activity import LARGE_TRANSFER_WEI
 from ledgerlens.plans.fraud import flagged_categories
-from ledgerlens.sources import schemas
 from ledgerlens.sources.schemas import TRANSACTION_COLUMNS, WEI
 from ledgerlens.streaming import sessions as session_state
 from ledgerlens.streaming.sinks import changelog_writer, read_latest, read_latest_groups

@@ -5,7 +5,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
-from ledgerlens.operators.graph import connected_components, directed_triangles, pagerank
+from ledgerlens.operators.graph import connected_components, directed_triangles
 from ledgerlens.plans import network
 from ledgerlens.sources.tables import load_scams, load_transactions
 from tests.conftest import tables_dir
