@@ -1,11 +1,12 @@
 """The streaming queries.
 
 ``start_*`` functions take a streaming DataFrame and folders for output and
-checkpoint, and return the started query; ``read_*`` functions read the
-result a query has produced so far.  ``run_*`` run a query over every file
-present (``availableNow``) and return the result; they are what a scheduled
-job would call, and rerunning one with the same folders processes only new
-files.
+checkpoint, and return the started query (``available_now=True`` processes
+every file present and stops, as a scheduled job would; ``False`` keeps
+running with a ten-second trigger); ``read_*`` functions read the result a
+query has produced so far.  Starting a query again with the same folders
+processes only the files that arrived since.  ``ledgerlens.jobs`` wraps each
+pair as a ``streaming_*`` job.
 """
 
 from __future__ import annotations
