@@ -35,6 +35,42 @@ def graph_nodes(tx: DataFrame) -> DataFrame:
     return (tx.select(F.explode(pair).alias("node")).where(F.col("node").isNotNull()).distinct())
 
 
+def index_nodes(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with a 64-bit ``id`` that increases with the node's text
+    order, so the smallest id is the smallest address.
+
+    Ids come from a range-partitioned sort, whose partitions are ordered,
+    and ``monotonically_increasing_id``, which increases inside and across
+    partitions; the mapping is checkpointed so it never changes when a
+    partition is recomputed.  Joins and shuffles on 8-byte ids are far
+    cheaper than on 42-character addresses.
+    """
+    ordered = nodes.select("node").orderBy("node")
+    return _checkpoint(ordered.withColumn("id", F.monotonically_increasing_id()))
+
+
+def edges_to_ids(edges: DataFrame, index: DataFrame) -> DataFrame:
+    """Replace the ``src`` and ``dst`` addresses of edges by their ids.
+
+    Hot senders and recipients (an exchange, a token contract) meet a
+    broadcast of their own ids, so neither join piles a hub into one task.
+    """
+    by_src = index.select(F.col("node").alias("src"), F.col("id").alias("src_id"))
+    by_dst = index.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
+    with_src = split_hot_join(edges, by_src, "src", _checkpoint(hot_keys(edges, "src")))
+    with_both = split_hot_join(with_src, by_dst, "dst", _checkpoint(hot_keys(edges, "dst")))
+    return with_both.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+
+
+def ids_to_nodes(df: DataFrame, index: DataFrame, columns) -> DataFrame:
+    """Replace id columns of a (small or per-node) result by their addresses."""
+    out = df
+    for c in columns:
+        lookup = index.select(F.col("id").alias(c), F.col("node").alias(f"_{c}"))
+        out = out.join(lookup, c).drop(c).withColumnRenamed(f"_{c}", c)
+    return out
+
+
 # ------------------------------------------------------------------ PageRank
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
