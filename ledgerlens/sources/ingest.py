@@ -1,24 +1,26 @@
 """Loading the exports: validation with quarantine, de-duplication and the
 contract registry.
 
-Each load writes into table folders partitioned by a load id with dynamic
-partition overwrite, so a load that stops half-way can simply be rerun:
-its partitions are replaced, nothing is written twice, and other loads stay
-as they are.  Derived tables (distinct transfers, the registry) are
-aggregates over all loads, so the order and split of loads do not matter.
+Each load is appended as a new attempt and committed afterwards (see
+``ledgerlens.sources.loads``), so a load that stops half-way can simply be
+rerun: readers see its newest committed attempt only, nothing is written
+twice, nothing is deleted, and other loads stay as they are.  Derived tables
+(distinct transfers, the registry) are aggregates over all loads, so the
+order and split of loads do not matter; each rebuild is committed the same
+way.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ledgerlens.functions import epoch_month, is_hex_address
 from ledgerlens.plans.contracts import contract_registry
 from ledgerlens.sources import schemas
 from ledgerlens.sources.schemas import TRANSACTION_COLUMNS
-from ledgerlens.sources.sinks import write_load
+from ledgerlens.sources.loads import read_loads, write_load
 
 # Validation rules of a transfer row, in the order they are checked.
 REJECT_RULES = [
@@ -65,10 +67,8 @@ def transaction_rejects(tx: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*TRANSACTION_COLUMNS, "reason")
 
 
-VALID_SCHEMA = StructType(schemas.TRANSACTIONS.fields + [
-    StructField("load_id", StringType(), True), StructField("month", StringType(), True)])
-REJECT_SCHEMA = StructType(schemas.TRANSACTIONS.fields + [
-    StructField("reason", StringType(), True), StructField("load_id", StringType(), True)])
+VALID_SCHEMA = StructType(schemas.TRANSACTIONS.fields + [StructField("month", StringType(), True)])
+REJECT_SCHEMA = StructType(schemas.TRANSACTIONS.fields + [StructField("reason", StringType(), True)])
 
 
 def ingest_transactions(tx: DataFrame, table_dir: str, rejects_dir: str,
@@ -85,13 +85,13 @@ def ingest_transactions(tx: DataFrame, table_dir: str, rejects_dir: str,
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    df = spark.read.schema(VALID_SCHEMA).parquet(table_dir)
-    return df.select(*TRANSACTION_COLUMNS, "month")
+    """Committed valid rows of every load, with their month."""
+    return read_loads(spark, table_dir, VALID_SCHEMA, ["month"]).select(*TRANSACTION_COLUMNS, "month")
 
 
 def read_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:
-    df = spark.read.schema(REJECT_SCHEMA).parquet(rejects_dir)
-    return df.select(*TRANSACTION_COLUMNS, "reason")
+    """Committed rejected rows of every load, with their reason."""
+    return read_loads(spark, rejects_dir, REJECT_SCHEMA).select(*TRANSACTION_COLUMNS, "reason")
 
 
 # ------------------------------------------------------------ de-duplication
@@ -109,46 +109,52 @@ def merge_dedupe(existing: DataFrame, more: DataFrame) -> DataFrame:
     return both.groupBy(*TRANSACTION_COLUMNS).agg(F.sum("copies").cast("bigint").alias("copies"))
 
 
-LANDED_SCHEMA = StructType(schemas.TRANSACTIONS.fields + [StructField("load_id", StringType(), True)])
 DEDUPED_SCHEMA = StructType(schemas.TRANSACTIONS.fields + [StructField("copies", LongType(), True)])
+# Load id under which each rebuild of a derived table is committed.
+SNAPSHOT = "snapshot"
 
 
 def load_deduplicated(tx: DataFrame, store_dir: str, load_id: str = "full") -> DataFrame:
     """Land one load of raw transfer rows and rebuild the distinct-rows table.
 
-    ``store_dir/landed`` keeps every load once (rerunning a load replaces
-    it); ``store_dir/distinct`` is rebuilt as the distinct rows of all loads
-    with their copies.  Returns the distinct table as read back.
+    ``store_dir/landed`` keeps every load once (rerunning a load supersedes
+    its earlier attempt); ``store_dir/distinct`` is rebuilt as the distinct
+    rows of all loads with their copies.  Returns the distinct table as read
+    back.
     """
     spark = tx.sparkSession
     landed_dir = f"{store_dir.rstrip('/')}/landed"
     distinct_dir = f"{store_dir.rstrip('/')}/distinct"
     write_load(tx.select(*TRANSACTION_COLUMNS), landed_dir, load_id)
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_dir).select(*TRANSACTION_COLUMNS)
-    dedupe_transactions(landed).write.mode("overwrite").parquet(distinct_dir)
-    return spark.read.schema(DEDUPED_SCHEMA).parquet(distinct_dir)
+    landed = read_loads(spark, landed_dir, schemas.TRANSACTIONS).select(*TRANSACTION_COLUMNS)
+    write_load(dedupe_transactions(landed), distinct_dir, SNAPSHOT)
+    return read_loads(spark, distinct_dir, DEDUPED_SCHEMA).select(*TRANSACTION_COLUMNS, "copies")
 
 
 # -------------------------------------------------------------- the registry
 
-LISTING_SCHEMA = StructType(schemas.CONTRACTS.fields + [StructField("load_id", StringType(), True)])
+REGISTRY_SCHEMA = StructType([
+    StructField("address", StringType()), StructField("is_erc20", BooleanType()),
+    StructField("is_erc721", BooleanType()), StructField("block_number", LongType()),
+    StructField("block_timestamp", StringType()), StructField("listings", LongType())])
 
 
 def upsert_registry(contracts: DataFrame, store_dir: str, load_id: str = "full") -> DataFrame:
     """Merge contract listings into a registry keyed by address.
 
     The listings of each load are kept once under ``store_dir/listings``
-    (re-merging a load replaces it), and ``store_dir/registry`` is rebuilt
-    from all of them; re-merging therefore changes nothing, and merging in
-    any order or split gives the same registry.  Returns it as read back.
+    (re-merging a load supersedes its earlier attempt), and
+    ``store_dir/registry`` is rebuilt from all of them; re-merging therefore
+    changes nothing, and merging in any order or split gives the same
+    registry.  Returns it as read back.
     """
     spark = contracts.sparkSession
     listings_dir = f"{store_dir.rstrip('/')}/listings"
     registry_dir = f"{store_dir.rstrip('/')}/registry"
     write_load(contracts.select(*schemas.CONTRACT_COLUMNS), listings_dir, load_id)
-    listings = spark.read.schema(LISTING_SCHEMA).parquet(listings_dir)
-    contract_registry(listings).write.mode("overwrite").parquet(registry_dir)
-    return spark.read.parquet(registry_dir)
+    listings = read_loads(spark, listings_dir, schemas.CONTRACTS)
+    write_load(contract_registry(listings), registry_dir, SNAPSHOT)
+    return read_loads(spark, registry_dir, REGISTRY_SCHEMA).select(*[f.name for f in REGISTRY_SCHEMA.fields])
 
 
 INGEST_TRANSACTIONS_SQL = """

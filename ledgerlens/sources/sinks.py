@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
@@ -16,16 +15,3 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
     (df.write.mode(mode).option("header", header)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
-
-
-def write_load(df: DataFrame, table_dir: str, load_id: str, partition_cols=()) -> None:
-    """Write one load of rows into a table folder partitioned by ``load_id``
-    (and ``partition_cols``), replacing only that load's partitions.
-
-    Dynamic partition overwrite makes the write idempotent: rerunning the
-    same load after a stop, or twice, leaves each of its rows written once,
-    and other loads are untouched.
-    """
-    (df.withColumn("load_id", F.lit(load_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id", *partition_cols).parquet(table_dir))

@@ -2,7 +2,8 @@
 
 Every query keeps its progress in a checkpoint folder, so a restart after a
 stop neither loses nor double-counts rows.  Alerts append to file sinks
-(exactly once through the sink's commit log); running aggregates write the
-rows changed by each micro-batch into a partition of their batch id, which a
-replayed batch overwrites, and readers keep the newest row per key.
+(exactly once through the sink's commit log); running aggregates append the
+rows changed by each micro-batch as one committed load per batch id (a
+replayed batch commits a newer attempt that supersedes the first), and
+readers keep the newest row per key.
 """

@@ -5,34 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from ledgerlens.sources.loads import read_loads, write_load
 
 EPOCH = "batch_id"
 
 
 def changelog_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch's changed rows
-    into the partition ``batch_id=<id>`` of ``out_dir``.
+    """A ``foreachBatch`` function appending each micro-batch's changed rows
+    to ``out_dir`` as one committed load per batch id.
 
-    A batch replayed after a restart has the same id and replaces its own
-    partition, so every batch is stored exactly once.
+    A batch replayed after a restart has the same id and commits a new
+    attempt that supersedes the first, so every batch is read exactly once
+    and nothing is deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(EPOCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(EPOCH).parquet(out_dir))
+        write_load(batch, out_dir, str(batch_id))
     return write
 
 
 def read_log(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """All batches of a changelog; empty when no batch has been written yet."""
-    full = StructType(list(schema.fields) + [StructField(EPOCH, LongType(), True)])
-    try:
-        return spark.read.schema(full).parquet(out_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    """All committed batches of a changelog, with their ``batch_id``."""
+    rows = read_loads(spark, out_dir, schema)
+    return rows.select(*[f.name for f in schema.fields],
+                       F.col("load_id").cast("long").alias(EPOCH))
 
 
 def read_latest(spark: SparkSession, out_dir: str, schema: StructType,
