@@ -152,3 +152,22 @@ def test_shared_aggregates_give_the_same_results(spark):
     joined = gas.contracts_with_totals(tx, contracts)
     assert sorted(gas.contract_gas_from_totals(joined).collect()) == sorted(
         gas.contract_gas(tx, contracts).collect())
+
+
+def test_uncommitted_attempts_are_never_read(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from ledgerlens.sources import loads
+    schema = StructType([StructField("x", LongType())])
+    table = os.path.join(scratch_dir, "t")
+    rows = spark.createDataFrame([(i,) for i in range(5)], schema)
+    loads.write_load(rows, table, "a")
+    # A run that stopped after writing its rows but before committing them.
+    (rows.withColumn("load_id", F.lit("a")).withColumn("attempt", F.lit("stopped"))
+     .write.mode("append").partitionBy("load_id", "attempt").parquet(os.path.join(table, "data")))
+    assert sorted(r.x for r in loads.read_loads(spark, table, schema).collect()) == list(range(5))
+    loads.write_load(rows, table, "a")
+    loads.write_load(rows.where("x < 2"), table, "b")
+    got = sorted((r.load_id, r.x) for r in loads.read_loads(spark, table, schema).collect())
+    assert got == [("a", i) for i in range(5)] + [("b", 0), ("b", 1)]
