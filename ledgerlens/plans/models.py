@@ -123,13 +123,39 @@ def scam_address_classifier(tx: DataFrame, scams: DataFrame, min_transfers: int
                          vector_to_array("probability")[1].alias("score"))
 
 
+def name_clusters(profiles: list[dict]) -> dict[int, str]:
+    """Names for k-means clusters from their mean features (one dict per
+    cluster): the cluster mining most blocks is 'miner' (if it mines at all),
+    then the one with most counterparts is 'exchange', the least active of
+    the rest is 'idle', and any others are 'trader'."""
+    names: dict[int, str] = {}
+    left = {p["cluster"]: p for p in profiles}
+    if left:
+        miner = max(left.values(), key=lambda p: p["mined"])
+        if miner["mined"] > 0:
+            names[miner["cluster"]] = "miner"
+            left.pop(miner["cluster"])
+    if left:
+        hub = max(left.values(), key=lambda p: p["counterparts"])
+        names[hub["cluster"]] = "exchange"
+        left.pop(hub["cluster"])
+    if left:
+        idle = min(left.values(), key=lambda p: p["activity"])
+        names[idle["cluster"]] = "idle"
+        left.pop(idle["cluster"])
+    for c in left:
+        names[c] = "trader"
+    return names
+
+
 def address_behaviour_clusters(tx: DataFrame, blocks: DataFrame, k: int = 4,
                                seed: int = 7) -> DataFrame:
     """Group addresses into ``k`` behaviour clusters (k-means on standardised
-    volume, counterpart, timing and mining features), such as exchanges,
-    miners, traders and idle accounts.
+    volume, counterpart, timing and mining features) and name them miner,
+    exchange, idle or trader from the clusters' mean features.
 
-    Columns: ``address``, ``cluster`` and the raw features that describe it.
+    Columns: ``address``, ``cluster``, ``profile`` and the raw features that
+    describe the address.  Only the k cluster means reach the driver.
     """
     feats = feature_vector_columns(address_features(tx))
     mined = blocks.groupBy(F.col("miner").alias("address")).agg(F.count(F.lit(1)).alias("blocks_mined"))
@@ -143,11 +169,18 @@ def address_behaviour_clusters(tx: DataFrame, blocks: DataFrame, k: int = 4,
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
     ]).fit(data)
-    out = model.transform(data)
-    return out.select("address", F.col("cluster").cast("int"), "in_count", "out_count",
-                      "in_ether", "out_ether", "senders", "recipients",
-                      F.col("blocks_mined").cast("bigint"),
-                      ((F.col("last_ts") - F.col("first_ts")) / SECONDS_PER_DAY).alias("active_days"))
+    out = model.transform(data).withColumn("cluster", F.col("cluster").cast("int"))
+    profiles = out.groupBy("cluster").agg(
+        F.avg("log_blocks_mined").alias("mined"),
+        F.avg(F.col("log_senders") + F.col("log_recipients")).alias("counterparts"),
+        F.avg(F.col("log_in_count") + F.col("log_out_count")).alias("activity")).collect()
+    names = name_clusters([r.asDict() for r in profiles])
+    spark = tx.sparkSession
+    lookup = spark.createDataFrame(sorted(names.items()), "cluster int, profile string")
+    return out.join(F.broadcast(lookup), "cluster", "left").select(
+        "address", "cluster", "profile", "in_count", "out_count", "in_ether", "out_ether",
+        "senders", "recipients", F.col("blocks_mined").cast("bigint"),
+        ((F.col("last_ts") - F.col("first_ts")) / SECONDS_PER_DAY).alias("active_days"))
 
 
 def daily_transaction_forecast(tx: DataFrame, horizon_days: int = 28,

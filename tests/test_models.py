@@ -68,8 +68,20 @@ def test_clusters_separate_hubs_from_one_off_senders(spark):
                          t + j * 3600))
     tx = spark.createDataFrame(rows, schemas.TRANSACTIONS)
     blocks = spark.createDataFrame([], schemas.BLOCKS)
-    got = {r.address: r.cluster for r in models.address_behaviour_clusters(tx, blocks, k=2).collect()}
+    out = models.address_behaviour_clusters(tx, blocks, k=2).collect()
+    got = {r.address: r.cluster for r in out}
+    assert {r.profile for r in out if r.address in hubs} == {"exchange"}
     hub_clusters = {got[h] for h in hubs}
     assert len(hub_clusters) == 1
     others = [c for a, c in got.items() if a not in hubs]
     assert others and all(c not in hub_clusters for c in others)
+
+
+def test_cluster_names_follow_the_profiles():
+    profiles = [
+        {"cluster": 0, "mined": 0.0, "counterparts": 1.0, "activity": 2.0},
+        {"cluster": 1, "mined": 3.0, "counterparts": 2.0, "activity": 5.0},
+        {"cluster": 2, "mined": 0.0, "counterparts": 9.0, "activity": 9.0},
+        {"cluster": 3, "mined": 0.0, "counterparts": 4.0, "activity": 0.5},
+    ]
+    assert models.name_clusters(profiles) == {1: "miner", 2: "exchange", 3: "idle", 0: "trader"}
