@@ -184,20 +184,23 @@ def address_behaviour_clusters(tx: DataFrame, blocks: DataFrame, k: int = 4,
 
 
 def daily_transaction_forecast(tx: DataFrame, horizon_days: int = 28,
-                               history_days: int = 180) -> DataFrame:
+                               history_days: int = 365) -> DataFrame:
     """Forecast daily transfer counts for ``horizon_days`` after the last day.
 
-    Fits, with Spark ML linear regression, log(1 + count) on a linear trend
-    and weekday effects over the last ``history_days`` calendar days (empty
-    days count 0), and returns the forecast with a band of two residual
-    standard deviations.  Columns: ``day``, ``forecast``, ``lower``, ``upper``.
+    Fits, with Spark ML linear regression, the daily count on a linear trend
+    and weekday effects over the last ``history_days`` calendar days, never
+    before the first day with transfers (empty days count 0), and returns the forecast with a band of two residual
+    standard deviations, clipped at 0.  Columns: ``day``, ``forecast``,
+    ``lower``, ``upper``.
     """
     daily = (tx.where(F.col("block_timestamp").isNotNull())
              .groupBy(epoch_day_number("block_timestamp").alias("d"))
              .agg(F.count(F.lit(1)).alias("n")))
-    bounds = daily.agg(F.max("d").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence(F.col("hi") - (history_days - 1), F.col("hi"))).alias("d"))
-    hist = calendar.join(daily, "d", "left").select("d", F.log1p(F.coalesce("n", F.lit(0))).alias("y"))
+    bounds = daily.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+    start = F.greatest(F.col("lo"), F.col("hi") - (history_days - 1))
+    calendar = bounds.select(F.explode(F.sequence(start, F.col("hi"))).alias("d"))
+    hist = calendar.join(daily, "d", "left").select(
+        "d", F.coalesce("n", F.lit(0)).cast("double").alias("y"))
     future = bounds.select(F.explode(F.sequence(F.col("hi") + 1, F.col("hi") + horizon_days)).alias("d"))
 
     def design(df: DataFrame) -> DataFrame:
@@ -210,8 +213,9 @@ def daily_transaction_forecast(tx: DataFrame, horizon_days: int = 28,
     sigma = float(model.stages[-1].summary.rootMeanSquaredError)
     pred = model.transform(design(future))
     p = F.col("prediction")
+    zero = F.lit(0.0)
     return pred.select(
         F.date_format(F.date_from_unix_date("d"), "yyyy-MM-dd").alias("day"),
-        F.greatest(F.expm1(p), F.lit(0.0)).alias("forecast"),
-        F.greatest(F.expm1(p - 2 * sigma), F.lit(0.0)).alias("lower"),
-        F.greatest(F.expm1(p + 2 * sigma), F.lit(0.0)).alias("upper"))
+        F.greatest(p, zero).alias("forecast"),
+        F.greatest(p - 2 * sigma, zero).alias("lower"),
+        F.greatest(p + 2 * sigma, zero).alias("upper"))

@@ -85,3 +85,21 @@ def test_cluster_names_follow_the_profiles():
         {"cluster": 3, "mined": 0.0, "counterparts": 4.0, "activity": 0.5},
     ]
     assert models.name_clusters(profiles) == {1: "miner", 2: "exchange", 3: "idle", 0: "trader"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_holds_its_own_on_held_out_days(spark, scale):
+    from pyspark.sql import functions as F
+    from ledgerlens.functions.time import epoch_day
+    tx = load_transactions(spark, tables_dir(scale)).where("block_timestamp IS NOT NULL")
+    last_day = tx.agg(F.max("block_timestamp")).first()[0] // 86400
+    cut = (last_day - 27) * 86400
+    train = tx.where(F.col("block_timestamp") < cut)
+    forecast = {r.day: r.forecast for r in models.daily_transaction_forecast(train).collect()}
+    actual = {r.day: r.n for r in tx.where(F.col("block_timestamp") >= cut)
+              .groupBy(epoch_day("block_timestamp").alias("day")).agg(F.count("*").alias("n")).collect()}
+    naive = train.where(F.col("block_timestamp") >= cut - 7 * 86400).count() / 7
+    mae = sum(abs(forecast[d] - actual.get(d, 0)) for d in forecast) / len(forecast)
+    naive_mae = sum(abs(naive - actual.get(d, 0)) for d in forecast) / len(forecast)
+    assert len(forecast) == 28
+    assert mae <= 1.1 * naive_mae
