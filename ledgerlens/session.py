@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # Batch jobs: no web UI unless asked for with spark.ui.enabled=true.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
