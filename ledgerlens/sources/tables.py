@@ -83,3 +83,17 @@ def read_scams_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """The watch list; its descriptions are free text with line breaks, so
     quoted fields may span lines."""
     return read_csv(spark, path, schemas.SCAMS, **{"multi_line": True, **options})
+
+
+def save_bucketed(df: DataFrame, table_name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Save ``df`` as a catalog table at ``path``, bucketed and sorted by
+    ``key`` into ``buckets`` files per write, and return the table.
+
+    Two tables bucketed the same way on their join keys (transfers on
+    ``block_number``, blocks on ``number``) join without shuffling either
+    side; the quality checks that meet transfers and blocks benefit most.
+    The write fails rather than replace an existing table.
+    """
+    (df.write.bucketBy(buckets, key).sortBy(key).option("path", path)
+     .mode("errorifexists").saveAsTable(table_name))
+    return df.sparkSession.table(table_name)

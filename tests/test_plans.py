@@ -66,3 +66,25 @@ def test_transfers_are_aggregated_before_the_contract_join(spark):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.index("Join Inner")
     assert "Aggregate" in text[join_at:]
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, scratch_dir):
+    import os
+
+    from ledgerlens.plans import quality
+    from ledgerlens.sources.tables import load_blocks, load_transactions, save_bucketed
+    d = tables_dir("sf0.001")
+    tx = save_bucketed(load_transactions(spark, d), "tx_by_block", os.path.join(scratch_dir, "tx"),
+                       "block_number", 8)
+    blocks = save_bucketed(load_blocks(spark, d), "blocks_by_number", os.path.join(scratch_dir, "b"),
+                           "number", 8)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orphans = quality.orphan_transactions(tx, blocks)
+        text = plan(orphans)
+        expected = quality.orphan_transactions(load_transactions(spark, d), load_blocks(spark, d))
+        assert sorted(orphans.collect()) == sorted(expected.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in text and "Exchange" not in text
