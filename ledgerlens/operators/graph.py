@@ -20,6 +20,26 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def partitioned_checkpoint(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Checkpoint ``df`` hash-partitioned into ``partitions`` and sorted by
+    ``key``, keeping that layout for later plans.
+
+    A static side checkpointed this way joins a side repartitioned the same
+    way without being shuffled or sorted again, which is what an iterative
+    job wants for its largest, unchanging table.  Adaptive execution is
+    switched off for this one action only, so the layout is the declared one
+    and is recorded with the checkpoint.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(partitions, key).sortWithinPartitions(key).checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
 def transfer_edges(tx: DataFrame) -> DataFrame:
     """Distinct directed edges ``(src, dst)`` between different, non-NULL
     addresses."""
@@ -92,17 +112,24 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = _checkpoint(edges.join(outdeg, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    # Senders with a large share of the edges (exchanges, pools) are joined
-    # through a broadcast of their few rank rows, never shuffled.
+    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+    # The edges never change: split them once into those of hot senders
+    # (exchanges, pools; met through a broadcast of their few ranks) and the
+    # rest, kept hash-partitioned by sender so that each step shuffles only
+    # the ranks, never the edges.
     hot = _checkpoint(hot_keys(weighted, "src"))
+    hot_b = F.broadcast(hot)
+    w_hot = _checkpoint(weighted.join(hot_b, "src", "left_semi"))
+    w_cold = partitioned_checkpoint(weighted.join(hot_b, "src", "left_anti"), "src", parts)
     x = _checkpoint(nodes.select("node", F.lit(base).alias("x")))
     for step in range(1, max_iter + 1):
         ranks = x.select(F.col("node").alias("src"), "x")
-        contrib = (split_hot_join(weighted, ranks, "src", hot)
-                   .groupBy("dst").agg(F.sum(F.col("w") * F.col("x")).alias("incoming")))
+        ranks_hot = F.broadcast(ranks.join(hot_b, "src", "left_semi"))
+        shares = (w_hot.join(ranks_hot, "src")
+                  .unionByName(w_cold.join(ranks.repartition(parts, "src"), "src")))
+        contrib = shares.groupBy("dst").agg(F.sum(F.col("w") * F.col("x")).alias("incoming"))
         x_new = _checkpoint(nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("x")))
         if step % check_every == 0:

@@ -149,3 +149,22 @@ def test_split_hot_join_equals_plain_join(spark):
     assert [r.src for r in hot.collect()] == ["hub"]
     got = sorted(tuple(r) for r in split_hot_join(edges, ranks, "src", hot).collect())
     assert got == sorted(tuple(r) for r in edges.join(ranks, "src").collect())
+
+
+def test_partitioned_checkpoint_is_not_shuffled_again(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.graph import partitioned_checkpoint
+    edges = spark.range(0, 5000).select((F.col("id") % 97).alias("src"), (F.col("id") % 101).alias("dst"))
+    static = partitioned_checkpoint(edges, "src", 8)
+    ranks = spark.range(0, 97).select(F.col("id").alias("src"), F.lit(1.0).alias("x"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = static.join(ranks.repartition(8, "src"), "src")
+        text = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+            joined._jdf.queryExecution(), "simple")
+        assert joined.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert text.count("Exchange") == 1
