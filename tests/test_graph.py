@@ -11,9 +11,14 @@ from ledgerlens.sources.tables import load_scams, load_transactions
 from tests.conftest import tables_dir
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def tx(spark):
-    return load_transactions(spark, tables_dir("sf0.01"))
+def tx(spark, scale):
+    return load_transactions(spark, tables_dir(scale))
 
 
 @pytest.fixture(scope="module")
@@ -86,8 +91,8 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{n: "n0000" for n in names}, "lonely": "lonely"}
 
 
-def test_taint_hops_match_bfs(spark, tx, pairs):
-    scams = load_scams(spark, tables_dir("sf0.01"))
+def test_taint_hops_match_bfs(spark, tx, pairs, scale):
+    scams = load_scams(spark, tables_dir(scale))
     flagged = set()
     for row in scams.select("index").collect():
         a = (row[0] or "").strip().lower()
