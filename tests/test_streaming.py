@@ -12,7 +12,7 @@ from ledgerlens.sources.tables import load_transactions
 from ledgerlens.streaming import jobs as sj
 from ledgerlens.streaming.sessions import merge_sessions, sessions_of_times
 from tests.compare import assert_same_rows, duck_rows, spark_rows
-from tests.conftest import tables_dir
+from tests.conftest import duck_for, tables_dir
 
 FINAL = {
     "streaming_monthly_activity": (jobs.streaming_monthly_activity, sj.MONTHLY_ACTIVITY_FINAL_SQL),
@@ -32,6 +32,13 @@ def test_final_result_matches_sql(spark, duck, name):
     assert_same_rows(spark_rows(job(spark, tables_dir("sf0.01"))), duck_rows(duck, sql))
 
 
+@pytest.mark.parametrize("name", sorted(FINAL))
+def test_final_result_on_odd_rows(spark, name):
+    job, sql = FINAL[name]
+    con = duck_for(tables_dir("odd"))
+    assert_same_rows(spark_rows(job(spark, tables_dir("odd"))), duck_rows(con, sql))
+
+
 @pytest.fixture(scope="module")
 def split_files(spark, tmp_path_factory):
     """The sf0.01 transfers cut into six files, in file order."""
