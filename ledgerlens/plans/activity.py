@@ -231,7 +231,7 @@ def address_cohort_retention(tx: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("active_senders")))
     sizes = (counts.where(F.col("active_month") == F.col("cohort"))
              .select("cohort", F.col("active_senders").alias("cohort_size")))
-    return counts.join(F.broadcast(sizes), "cohort").select(
+    return counts.join(sizes, "cohort").select(
         "cohort", "active_month", "active_senders", "cohort_size")
 
 
