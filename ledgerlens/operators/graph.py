@@ -93,8 +93,14 @@ def ids_to_nodes(df: DataFrame, index: DataFrame, columns) -> DataFrame:
 
 # ------------------------------------------------------------------ PageRank
 
+# Up to this many nodes the ranks are broadcast to every edge partition in
+# each step; beyond it the edges stay partitioned and only ranks shuffle.
+BROADCAST_RANKS_MAX_NODES = 2_000_000
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-7, check_every: int = 5, max_iter: int = 1000) -> DataFrame:
+             tol: float = 1e-7, check_every: int = 5, max_iter: int = 1000,
+             broadcast_max_nodes: int = BROADCAST_RANKS_MAX_NODES) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly.
 
     Iterates ``x = (1 - d) / N + d * P^T x`` without the dangling term and
@@ -115,20 +121,29 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-    # The edges never change: split them once into those of hot senders
-    # (exchanges, pools; met through a broadcast of their few ranks) and the
-    # rest, kept hash-partitioned by sender so that each step shuffles only
-    # the ranks, never the edges.
-    hot = _checkpoint(hot_keys(weighted, "src"))
-    hot_b = F.broadcast(hot)
-    w_hot = _checkpoint(weighted.join(hot_b, "src", "left_semi"))
-    w_cold = partitioned_checkpoint(weighted.join(hot_b, "src", "left_anti"), "src", parts)
+    small = n <= broadcast_max_nodes
+    if small:
+        # Few nodes (counted above): every step broadcasts the ranks to the
+        # edges, so neither side is shuffled.
+        w_all = _checkpoint(weighted)
+    else:
+        # The edges never change: split them once into those of hot senders
+        # (exchanges, pools; met through a broadcast of their few ranks) and
+        # the rest, kept hash-partitioned by sender so that each step
+        # shuffles only the ranks, never the edges.
+        hot = _checkpoint(hot_keys(weighted, "src"))
+        hot_b = F.broadcast(hot)
+        w_hot = _checkpoint(weighted.join(hot_b, "src", "left_semi"))
+        w_cold = partitioned_checkpoint(weighted.join(hot_b, "src", "left_anti"), "src", parts)
     x = _checkpoint(nodes.select("node", F.lit(base).alias("x")))
     for step in range(1, max_iter + 1):
         ranks = x.select(F.col("node").alias("src"), "x")
-        ranks_hot = F.broadcast(ranks.join(hot_b, "src", "left_semi"))
-        shares = (w_hot.join(ranks_hot, "src")
-                  .unionByName(w_cold.join(ranks.repartition(parts, "src"), "src")))
+        if small:
+            shares = w_all.join(F.broadcast(ranks), "src")
+        else:
+            ranks_hot = F.broadcast(ranks.join(hot_b, "src", "left_semi"))
+            shares = (w_hot.join(ranks_hot, "src")
+                      .unionByName(w_cold.join(ranks.repartition(parts, "src"), "src")))
         contrib = shares.groupBy("dst").agg(F.sum(F.col("w") * F.col("x")).alias("incoming"))
         x_new = _checkpoint(nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("x")))

@@ -60,6 +60,15 @@ def test_pagerank_matches_power_iteration(tx, pairs):
         assert abs(got[a] - r[i]) <= 1e-4 * r[i], a
 
 
+def test_pagerank_paths_agree(spark, tx):
+    from ledgerlens.operators.graph import graph_nodes, pagerank, transfer_edges
+    nodes, edges = graph_nodes(tx), transfer_edges(tx)
+    small = {r.node: r.rank for r in pagerank(nodes, edges).collect()}
+    large = {r.node: r.rank for r in pagerank(nodes, edges, broadcast_max_nodes=0).collect()}
+    assert small.keys() == large.keys()
+    assert all(abs(small[k] - large[k]) <= 1e-6 * small[k] for k in small)
+
+
 def test_components_match_union_find(tx, pairs):
     nodes, edges = _graph(pairs)
     parent = {a: a for a in nodes}
