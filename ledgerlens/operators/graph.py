@@ -15,6 +15,12 @@ from ledgerlens.operators.joins import hot_keys, split_hot_join, split_hot_semi_
 from ledgerlens.session import checkpoint_dir
 
 
+# Up to this many nodes (counted first), per-node tables (ranks, minimum
+# neighbours) are broadcast to every edge partition in each step; beyond it
+# the edges stay partitioned and hot nodes are taken apart.
+BROADCAST_RANKS_MAX_NODES = 2_000_000
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -93,11 +99,6 @@ def ids_to_nodes(df: DataFrame, index: DataFrame, columns) -> DataFrame:
 
 # ------------------------------------------------------------------ PageRank
 
-# Up to this many nodes the ranks are broadcast to every edge partition in
-# each step; beyond it the edges stay partitioned and only ranks shuffle.
-BROADCAST_RANKS_MAX_NODES = 2_000_000
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
              tol: float = 1e-7, check_every: int = 5, max_iter: int = 1000,
              broadcast_max_nodes: int = BROADCAST_RANKS_MAX_NODES) -> DataFrame:
@@ -170,17 +171,25 @@ def _undirected(pairs: DataFrame) -> DataFrame:
     return both.where(F.col("u") != F.col("v")).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _join_per_node(big: DataFrame, per_node: DataFrame, broadcast: bool) -> DataFrame:
+    """Join edges to a table with one row per node ``u``: broadcast when the
+    node count was checked to be small, else with hot nodes taken apart."""
+    if broadcast:
+        return big.join(F.broadcast(per_node), "u")
+    return split_hot_join(big, per_node, "u", _checkpoint(hot_keys(big, "u")))
+
+
+def _large_star(e: DataFrame, broadcast: bool = False) -> DataFrame:
     m = e.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     larger = e.where(F.col("v") > F.col("u"))
-    joined = split_hot_join(larger, m, "u", _checkpoint(hot_keys(larger, "u")))
+    joined = _join_per_node(larger, m, broadcast)
     return _undirected(joined.select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, broadcast: bool = False) -> DataFrame:
     smaller = e.where(F.col("v") < F.col("u"))
     m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    joined = split_hot_join(smaller, m, "u", _checkpoint(hot_keys(smaller, "u")))
+    joined = _join_per_node(smaller, m, broadcast)
     linked = joined.select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _undirected(linked.unionByName(own))
@@ -199,21 +208,25 @@ def _is_star_forest(e: DataFrame) -> bool:
     return centers.join(has_smaller, "node", "left_semi").limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000,
+                         broadcast_max_nodes: int = BROADCAST_RANKS_MAX_NODES) -> DataFrame:
     """Each node with the smallest node (raw text order) of its connected
     component, treating edges as undirected.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), which need a
     logarithmic number of rounds, until the edges form stars around each
-    component's minimum.  Columns: ``node``, ``component``.
+    component's minimum.  Up to ``broadcast_max_nodes`` nodes (counted
+    first) the per-node tables of each step are broadcast; beyond, hot nodes
+    are taken apart.  Columns: ``node``, ``component``.
     """
+    small = nodes.count() <= broadcast_max_nodes
     e = _checkpoint(_undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _checkpoint(_large_star(e))
-        e = _checkpoint(_small_star(e))
+        e = _checkpoint(_large_star(e, small))
+        e = _checkpoint(_small_star(e, small))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     label = e.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))

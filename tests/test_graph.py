@@ -91,6 +91,14 @@ def test_components_match_union_find(tx, pairs):
     assert got == expected
 
 
+def test_component_paths_agree(tx):
+    from ledgerlens.operators.graph import graph_nodes, transfer_edges
+    nodes, edges = graph_nodes(tx), transfer_edges(tx)
+    small = sorted(connected_components(nodes, edges).collect())
+    large = sorted(connected_components(nodes, edges, broadcast_max_nodes=0).collect())
+    assert small == large
+
+
 def test_components_of_a_long_chain(spark):
     # A path graph needs many label-propagation rounds but few star rounds.
     names = [f"n{i:04d}" for i in range(300)]
