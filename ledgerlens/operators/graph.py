@@ -75,14 +75,19 @@ def index_nodes(nodes: DataFrame) -> DataFrame:
     return _checkpoint(ordered.withColumn("id", F.monotonically_increasing_id()))
 
 
-def edges_to_ids(edges: DataFrame, index: DataFrame) -> DataFrame:
+def edges_to_ids(edges: DataFrame, index: DataFrame,
+                 broadcast_max_nodes: int = BROADCAST_RANKS_MAX_NODES) -> DataFrame:
     """Replace the ``src`` and ``dst`` addresses of edges by their ids.
 
-    Hot senders and recipients (an exchange, a token contract) meet a
-    broadcast of their own ids, so neither join piles a hub into one task.
+    Up to ``broadcast_max_nodes`` nodes (counted) the index is broadcast;
+    beyond, hot senders and recipients (an exchange, a token contract) meet
+    a broadcast of their own ids, so neither join piles a hub into one task.
     """
     by_src = index.select(F.col("node").alias("src"), F.col("id").alias("src_id"))
     by_dst = index.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
+    if index.count() <= broadcast_max_nodes:
+        return (edges.join(F.broadcast(by_src), "src").join(F.broadcast(by_dst), "dst")
+                .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
     with_src = split_hot_join(edges, by_src, "src", _checkpoint(hot_keys(edges, "src")))
     with_both = split_hot_join(with_src, by_dst, "dst", _checkpoint(hot_keys(edges, "dst")))
     return with_both.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))

@@ -91,6 +91,15 @@ def test_components_match_union_find(tx, pairs):
     assert got == expected
 
 
+def test_id_mapping_paths_agree(tx):
+    from ledgerlens.operators.graph import edges_to_ids, graph_nodes, index_nodes, transfer_edges
+    index = index_nodes(graph_nodes(tx))
+    edges = transfer_edges(tx)
+    small = sorted(tuple(r) for r in edges_to_ids(edges, index).collect())
+    large = sorted(tuple(r) for r in edges_to_ids(edges, index, broadcast_max_nodes=0).collect())
+    assert small == large and len(small) == edges.count()
+
+
 def test_component_paths_agree(tx):
     from ledgerlens.operators.graph import graph_nodes, transfer_edges
     nodes, edges = graph_nodes(tx), transfer_edges(tx)
