@@ -23,14 +23,15 @@ def monthly_activity_report(tx: DataFrame, out_dir: str | None = None) -> DataFr
     """Transfers and mean Wei per UTC month; saves ``num_transactions`` and
     ``avg_value``.
 
-    Both files come from one aggregate, kept (one row per month) so the
-    transfers are scanned once; the returned DataFrame is that kept result.
+    Both files come from one aggregate, kept (one row per month) while they
+    are written so the transfers are scanned once.
     """
     result = activity.monthly_activity(tx)
     if out_dir:
-        result = result.persist(StorageLevel.MEMORY_AND_DISK)
-        write_csv(result.select("month", "num_transaction"), _out(out_dir, "num_transactions"))
-        write_csv(result.select("month", "avg_value_monthly"), _out(out_dir, "avg_value"))
+        kept = result.persist(StorageLevel.MEMORY_AND_DISK)
+        write_csv(kept.select("month", "num_transaction"), _out(out_dir, "num_transactions"))
+        write_csv(kept.select("month", "avg_value_monthly"), _out(out_dir, "avg_value"))
+        kept.unpersist()
     return result
 
 
@@ -79,9 +80,9 @@ def contract_gas_report(tx: DataFrame, contracts: DataFrame, out_dir: str | None
     # One per-recipient aggregate joined to the contracts serves both files.
     joined = gas.contracts_with_totals(tx, contracts).persist(StorageLevel.MEMORY_AND_DISK)
     write_csv(gas.contract_gas_from_totals(joined), _out(out_dir, "contract_gas_used"))
-    result = gas.top_value_and_gas_from_totals(joined, k)
-    write_csv(result, _out(out_dir, "contract_cor_b"))
-    return result
+    write_csv(gas.top_value_and_gas_from_totals(joined, k), _out(out_dir, "contract_cor_b"))
+    joined.unpersist()
+    return gas.top_contracts_value_and_gas(tx, contracts, k)
 
 
 FORK_FOLDERS = {"homestead": "fork_h", "dao": "fork_d", "byzantium": "fork_b"}
@@ -97,6 +98,6 @@ def fork_report(tx: DataFrame, window: forks.ForkWindow, out_dir: str | None = N
     per = forks.window_recipient_measures(tx, window).persist(StorageLevel.MEMORY_AND_DISK)
     prefix = FORK_FOLDERS.get(window.name, f"fork_{window.name}")
     write_csv(forks.daily_totals_from_measures(per), _out(out_dir, f"{prefix}_all"))
-    result = forks.top_recipients_from_measures(per, k)
-    write_csv(result, _out(out_dir, f"{prefix}_profited"))
-    return result
+    write_csv(forks.top_recipients_from_measures(per, k), _out(out_dir, f"{prefix}_profited"))
+    per.unpersist()
+    return forks.fork_top_recipients(tx, window, k)
