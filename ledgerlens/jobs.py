@@ -262,6 +262,10 @@ def scam_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.scam_watchlist(load_scams(spark, tables_dir))
 
 
+def scam_watchlist_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.watchlist_rejects(load_scams(spark, tables_dir))
+
+
 def scam_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.scam_activity_by_month(_tx(spark, tables_dir), load_scams(spark, tables_dir))
 

@@ -215,6 +215,12 @@ WHERE regexp_matches(address, '^0x[0-9a-f]{40}$')
 GROUP BY 1, 2, 3
 """
 
+WATCHLIST_REJECTS_SQL = """
+SELECT count(*) AS rejected_rows FROM scam_reports
+WHERE NOT coalesce(regexp_matches(lower(regexp_replace("index", '^\\s+|\\s+$', '', 'g')),
+                                  '^0x[0-9a-f]{40}$'), false)
+"""
+
 SCAM_GAS_BY_CATEGORY_SQL = """
 SELECT s.category, s.status, sum(t.gas)::BIGINT AS total_gas, count(t.gas) AS gas_count
 FROM scam_reports s JOIN eth_transactions t ON s."index" = t.to_address
