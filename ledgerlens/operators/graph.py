@@ -261,7 +261,8 @@ def hops_from(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFram
 
 # ------------------------------------------------------------------ 3-cycles
 
-def directed_triangles(edges: DataFrame) -> DataFrame:
+def directed_triangles(edges: DataFrame,
+                       broadcast_max_nodes: int = BROADCAST_RANKS_MAX_NODES) -> DataFrame:
     """Directed 3-cycles ``a -> b -> c -> a`` over distinct addresses, each
     once, written from its smallest address.
 
@@ -273,11 +274,15 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     directed edges then decide which of its two cycles exist.
     """
     und = _checkpoint(_undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
-    deg = und.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
-    hot = _checkpoint(hot_keys(und, "u"))
-    with_du = split_hot_join(und, deg.select("u", F.col("d").alias("du")), "u", hot)
-    ranked = split_hot_join(with_du, deg.select(F.col("u").alias("v"), F.col("d").alias("dv")), "v",
-                            hot.select(F.col("u").alias("v")))
+    deg = _checkpoint(und.groupBy("u").agg(F.count(F.lit(1)).alias("d")))
+    deg_u = deg.select("u", F.col("d").alias("du"))
+    deg_v = deg.select(F.col("u").alias("v"), F.col("d").alias("dv"))
+    if deg.count() <= broadcast_max_nodes:
+        ranked = und.join(F.broadcast(deg_u), "u").join(F.broadcast(deg_v), "v")
+    else:
+        hot = _checkpoint(hot_keys(und, "u"))
+        with_du = split_hot_join(und, deg_u, "u", hot)
+        ranked = split_hot_join(with_du, deg_v, "v", hot.select(F.col("u").alias("v")))
     forward = ranked.where(F.struct("du", "u") < F.struct("dv", "v")).select(
         F.col("u").alias("x"), F.col("v").alias("y"))
     forward = _checkpoint(forward)

@@ -160,6 +160,14 @@ def test_three_party_cycles_match_enumeration(tx, pairs):
     assert len(got) == len(expected)
 
 
+def test_triangle_paths_agree(tx):
+    from ledgerlens.operators.graph import transfer_edges
+    edges = transfer_edges(tx)
+    small = sorted(tuple(r) for r in directed_triangles(edges).collect())
+    large = sorted(tuple(r) for r in directed_triangles(edges, broadcast_max_nodes=0).collect())
+    assert small == large
+
+
 def test_triangles_on_hand_made_graph(spark):
     # a->b->c->a is a cycle; a->b, b->d, a->d is not; x<->y pays back and forth only.
     edges = spark.createDataFrame(
