@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import hot_keys, split_hot_join, split_hot_semi_join
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import checkpoint_dir, reliable_checkpoint
 
 
 # Up to this many nodes (counted first), per-node tables (ranks, minimum
@@ -22,8 +22,7 @@ BROADCAST_RANKS_MAX_NODES = 2_000_000
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def partitioned_checkpoint(df: DataFrame, key: str, partitions: int) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Batch jobs: no web UI unless asked for with spark.ui.enabled=true.
@@ -56,3 +56,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/ledgerlens/{name}/{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the data survives the loss of the executor
+    that computed it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -158,6 +158,15 @@ def test_three_party_cycles_match_enumeration(tx, pairs):
     got = network.three_party_cycles(tx).collect()
     assert {(r[0], r[1], r[2]) for r in got} == expected
     assert len(got) == len(expected)
+    counts, values = defaultdict(int), defaultdict(int)
+    for r in tx.select("from_address", "to_address", "value").collect():
+        counts[(r[0], r[1])] += 1
+        if r[2] is not None:
+            values[(r[0], r[1])] += int(r[2])
+    for r in got:
+        legs = [(r.address_a, r.address_b), (r.address_b, r.address_c), (r.address_c, r.address_a)]
+        assert [r.ab_transfers, r.bc_transfers, r.ca_transfers] == [counts[leg] for leg in legs]
+        assert [int(r.ab_value or 0), int(r.bc_value or 0), int(r.ca_value or 0)] == [values[leg] for leg in legs]
 
 
 def test_triangle_paths_agree(tx):
