@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.address import normalize_address
 from ledgerlens.functions.time import SECONDS_PER_DAY, epoch_day_number
 from ledgerlens.operators.roles import IN, OUT
+from ledgerlens.session import reliable_checkpoint
 
 ETHER = 10 ** 18
 
@@ -104,9 +105,11 @@ def scam_address_classifier(tx: DataFrame, scams: DataFrame, min_transfers: int
     flagged = (scams.select(normalize_address("index").alias("address"))
                .where(F.col("address").isNotNull()).distinct())
     feats = feature_vector_columns(address_features(tx)).where(F.col("in_count") >= min_transfers)
-    labelled = (feats.join(flagged.withColumn("flag", F.lit(1)), "address", "left")
-                .withColumn("label", F.coalesce("flag", F.lit(0)).cast("int"))
-                .withColumn("held_out", F.substring("address", -1, 1).isin(*HELD_OUT_LAST_CHARS)))
+    # Materialised once: training reads it several times and scoring once more.
+    labelled = reliable_checkpoint(
+        feats.join(flagged.withColumn("flag", F.lit(1)), "address", "left")
+        .withColumn("label", F.coalesce("flag", F.lit(0)).cast("int"))
+        .withColumn("held_out", F.substring("address", -1, 1).isin(*HELD_OUT_LAST_CHARS)))
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
     train = labelled.where(~F.col("held_out"))
     positives = train.agg(F.sum("label").alias("p"), F.count(F.lit(1)).alias("n")).first()
@@ -163,7 +166,8 @@ def address_behaviour_clusters(tx: DataFrame, blocks: DataFrame, k: int = 4,
                   .fillna(0, subset=["in_count", "out_count", "senders", "recipients", "blocks_mined"])
                   .fillna(0.0))
     cols = FEATURE_COLUMNS + ["log_blocks_mined"]
-    data = with_mined.withColumn("log_blocks_mined", F.log1p("blocks_mined"))
+    # Materialised once: k-means reads it every iteration and scoring once more.
+    data = reliable_checkpoint(with_mined.withColumn("log_blocks_mined", F.log1p("blocks_mined")))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
