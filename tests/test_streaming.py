@@ -101,3 +101,34 @@ def test_session_merge_joins_late_times():
     s, e, c = merge_sessions(a, b)
     # 1000 -> 2800 is exactly the gap, 3000 -> 5000 is more.
     assert list(zip(s, e, c)) == [(0, 3000, 4), (5000, 5000, 1)]
+
+
+def test_other_streams_survive_restarts(spark, duck, split_files, scratch_dir):
+    from ledgerlens.sources.tables import load_scams
+    folder, files = split_files
+    inbox = os.path.join(scratch_dir, "inbox")
+    scams = load_scams(spark, tables_dir("sf0.01"))
+    queries = {
+        "daily": (sj.start_daily_activity, sj.read_daily_activity, sj.DAILY_ACTIVITY_FINAL_SQL),
+        "self": (sj.start_self_transfer_alerts,
+                 lambda s, out: sj.read_appended(s, out, schemas.TRANSACTIONS),
+                 sj.SELF_TRANSFER_ALERTS_FINAL_SQL),
+        "scam": (lambda df, out, cp: sj.start_scam_alerts(df, scams, out, cp),
+                 lambda s, out: sj.read_appended(s, out, sj.SCAM_ALERT_SCHEMA),
+                 sj.SCAM_ALERTS_FINAL_SQL),
+    }
+
+    def run():
+        for name, (start, _, _) in queries.items():
+            stream = sj.read_stream(spark, inbox, schemas.TRANSACTIONS, max_files_per_trigger=2)
+            start(stream, os.path.join(scratch_dir, name, "out"),
+                  os.path.join(scratch_dir, name, "cp")).awaitTermination()
+
+    _stage(folder, files[:2], inbox)
+    run()
+    _stage(folder, files[2:], inbox)
+    run()
+    run()
+    for name, (_, read, sql) in queries.items():
+        got = spark_rows(read(spark, os.path.join(scratch_dir, name, "out")))
+        assert_same_rows(got, duck_rows(duck, sql))
