@@ -64,3 +64,13 @@ def test_work_dirs_live_under_the_checkpoint_folder(spark):
     assert base
     a, b = work_dir(spark, "x"), work_dir(spark, "x")
     assert a != b and "/ledgerlens/x/" in a
+
+
+def test_session_helper_turns_on_what_the_plans_rely_on(spark):
+    from ledgerlens.session import RECOMMENDED_CONF, build_session
+    session = build_session()
+    assert session is spark
+    for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
+                "spark.sql.session.timeZone"):
+        assert session.conf.get(key) == RECOMMENDED_CONF[key]
+    assert RECOMMENDED_CONF["spark.ui.enabled"] == "false"
