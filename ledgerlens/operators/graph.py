@@ -15,9 +15,9 @@ from ledgerlens.operators.joins import hot_keys, split_hot_join, split_hot_semi_
 from ledgerlens.session import checkpoint_dir, reliable_checkpoint
 
 
-# Up to this many nodes (counted first), per-node tables (ranks, minimum
-# neighbours) are broadcast to every edge partition in each step; beyond it
-# the edges stay partitioned and hot nodes are taken apart.
+# Up to this many nodes (counted first), per-node tables (the id index,
+# ranks, minimum neighbours, degrees) are broadcast to every edge partition;
+# beyond it the edges stay partitioned and hot nodes are taken apart.
 BROADCAST_RANKS_MAX_NODES = 2_000_000
 
 
