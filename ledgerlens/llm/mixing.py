@@ -42,8 +42,9 @@ def tempered_shares(cells: DataFrame, column: str, exponent: float) -> DataFrame
     """Target shares (``column``, ``share``) proportional to the present share
     to the power ``exponent``: 1 keeps the mixture, 0 makes all values equal."""
     sums = cells.groupBy(column).agg(F.sum("tokens").cast("double").alias("n"))
-    total = sums.agg(F.sum(F.pow("n", F.lit(exponent))).alias("all"))
-    return sums.join(F.broadcast(total)).select(column, (F.pow("n", F.lit(exponent)) / F.col("all")).alias("share"))
+    powered = F.pow("n", F.lit(exponent))
+    total = sums.agg(F.sum(powered)).first()[0]
+    return sums.select(column, (powered / F.lit(total)).alias("share"))
 
 
 def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4,
@@ -60,8 +61,8 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for column, shares in targets.items():
         present = shares.join(cells.select(column).distinct(), column, "left_semi")
-        scale = present.agg(F.sum("share").alias("all"))
-        present = present.join(F.broadcast(scale)).select(column, (F.col("share") / F.col("all")).alias(f"_{column}"))
+        scale = present.agg(F.sum("share")).first()[0]
+        present = present.select(column, (F.col("share") / F.lit(scale)).alias(f"_{column}"))
         fitted = fitted.join(present, column, "left").fillna(0.0, [f"_{column}"])
     total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
@@ -101,8 +102,8 @@ def mix_documents(docs: DataFrame, exponents: dict[str, float], seed: int = 17)
     cells = reliable_checkpoint(named.groupBy(*keys.values()).agg(F.sum("tokens").alias("tokens")))
     fitted = fit_weights(cells, {k: tempered_shares(cells, k, exponents[c]) for c, k in keys.items()})
     ratio = fitted.withColumn("ratio", F.col("weight") / F.col("tokens"))
-    most = ratio.agg(F.max("ratio").alias("most"))
-    chances = ratio.join(F.broadcast(most)).select(*keys.values(), (F.col("ratio") / F.col("most")).alias("probability"))
+    most = ratio.agg(F.max("ratio")).first()[0]
+    chances = ratio.select(*keys.values(), (F.col("ratio") / F.lit(most)).alias("probability"))
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return (named.join(broadcast_if_bounded(reliable_checkpoint(chances)), list(keys.values()))
             .withColumn("sampled", draw < F.col("probability"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import broadcast_if_bounded
+from ledgerlens.session import reliable_checkpoint
 
 # Characters told apart, symbol 0 standing for all others.
 SYMBOLS = 128
@@ -61,9 +62,9 @@ def _interpolated(counts: DataFrame, lower: DataFrame | None) -> tuple[DataFrame
     """Probabilities (``gram``, ``p``) of seen n-grams and the weight
     (``context``, ``rest``) each context leaves to shorter n-grams.
 
-    ``counts`` has ``gram``, ``context``, ``suffix`` (the n-gram without its
-    first character) and ``n``; ``lower`` has ``gram`` and ``p`` of the order
-    below, or is None where that is uniform.
+    ``counts`` has ``gram``, ``context`` and ``n``; ``lower`` has ``gram`` and
+    ``p`` of the order below for ``suffix``, the n-gram without its first
+    character, or is None where that is uniform.
     """
     seen = {r.k: r.c for r in counts.groupBy(F.least("n", F.lit(5)).alias("k")).agg(F.count(F.lit(1)).alias("c")).collect()}
     n1, n2, n3, n4 = (seen.get(i, 0) for i in (1, 2, 3, 4))
@@ -105,13 +106,13 @@ class TrigramModel:
         common = units.orderBy(F.desc("n"), "gram").limit(SYMBOLS - 1).collect()
         symbol_of = np.zeros(65536, np.int64)
         symbol_of[[r.gram for r in common]] = np.arange(1, len(common) + 1)
-        three = _counted(trusted, lambda t: trigrams(t, symbol_of), SYMBOLS ** 3)
+        three = reliable_checkpoint(_counted(trusted, lambda t: trigrams(t, symbol_of), SYMBOLS ** 3))
         three = three.withColumn("context", F.floor(F.col("gram") / SYMBOLS)).withColumn("suffix", F.col("gram") % SYMBOLS ** 2)
         # Shorter n-grams count the different characters seen before them.
         two = (three.groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
                .withColumn("context", F.floor(F.col("gram") / SYMBOLS)).withColumn("suffix", F.col("gram") % SYMBOLS))
         one = (two.groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("context", F.lit(0).cast("long")).withColumn("suffix", F.lit(0).cast("long")))
+               .withColumn("context", F.floor(F.col("gram") / SYMBOLS)))
         p1, rest1 = _interpolated(one, None)
         p2, rest2 = _interpolated(two, p1)
         p3, rest3 = _interpolated(three, p2)

@@ -46,7 +46,7 @@ class WaveletMatrix:
             counts = np.bitwise_count(padded.view("<u8")).reshape(-1, _BLOCK // 64).sum(1, dtype=np.uint32)
             planes.append(padded.tobytes())
             ranks.append(np.concatenate([[0], np.cumsum(counts)]).astype("<u4").tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(len(ids), planes, ranks)
 
     def _ones(self, level: int, end: int) -> int:
@@ -107,8 +107,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[level], count=self.length, bitorder="little").astype(bool)
             above = np.empty_like(ids)
-            above[~ones] = ids[:self.zeros[level]]
-            above[ones] = ids[self.zeros[level]:] | dtype(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~ones)] = ids[:self.zeros[level]]
+            above[np.flatnonzero(ones)] = ids[self.zeros[level]:] | dtype(1 << (len(self.planes) - 1 - level))
             ids = above
         return ids.astype("<u4")
 
