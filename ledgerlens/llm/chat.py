@@ -40,7 +40,7 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A system turn
     that opens a conversation opens all its windows; up to ``history`` tokens of
     the turns before a window are repeated after it.  Turns are never cut, so a
-    turn that does not fit stands alone in a longer window.  Turns are ordered
+    turn that does not fit stands in a longer window with only what it repeats.  Turns are ordered
     by ``turn`` (nulls first), then role and text, and repeated rows are turns
     of their own.  Null roles and texts are empty; a null ``conv_id`` is a
     conversation like any other; an empty table gives no rows; other columns
