@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # '0x' followed by 40 hexadecimal digits, either case.
-HEX_ADDRESS_PATTERN = "^0x[0-9a-fA-F]{40}$"
-LOWER_HEX_ADDRESS_PATTERN = "^0x[0-9a-f]{40}$"
+HEX_ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}\z"
+LOWER_HEX_ADDRESS_PATTERN = r"^0x[0-9a-f]{40}\z"
 
 
 def _col(c) -> Column:

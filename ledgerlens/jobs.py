@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import activity, blocks as block_plans, building_blocks
 from ledgerlens.plans import contracts as contract_plans
-from ledgerlens.plans import fraud, forks, gas, models, network, quality, reports
+from ledgerlens.plans import flows, fraud, forks, gas, models, network, quality, reports
 from ledgerlens.session import work_dir
 from ledgerlens.sources import ingest, raw_lines, schemas
 from ledgerlens.sources.tables import (
+    BLOCKS_TABLE,
+    TRANSACTIONS_TABLE,
     load_blocks,
     load_contracts,
     load_lines,
@@ -26,6 +28,7 @@ from ledgerlens.sources.tables import (
     read_contracts_csv,
     read_scams_csv,
     read_transactions_csv,
+    table_path,
 )
 from ledgerlens.streaming import jobs as sj
 
@@ -369,9 +372,7 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "transaction_rejects")
-    _, rejects = ingest.ingest_transactions(_tx(spark, tables_dir), f"{base}/transactions",
-                                            f"{base}/rejects")
-    return rejects
+    return ingest.load_rejects(_tx(spark, tables_dir), base)
 
 
 def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,6 +383,33 @@ def parse_ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_lines.parse_ledger_lines(load_lines(spark, tables_dir))
 
 
+def ledger_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_lines.ledger_line_rejects(load_lines(spark, tables_dir))
+
+
+def contract_first_callers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.contract_first_callers(_tx(spark, tables_dir), load_contracts(spark, tables_dir))
+
+
+def exchange_flow_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.exchange_flow_by_month(_tx(spark, tables_dir))
+
+
+def month_end_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.month_end_balances(_tx(spark, tables_dir))
+
+
+def scam_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.scam_campaigns(_tx(spark, tables_dir), load_scams(spark, tables_dir))
+
+
+def enriched_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = work_dir(spark, "enriched_transfers")
+    wide = flows.enriched_transfers(_tx(spark, tables_dir), load_blocks(spark, tables_dir),
+                                    load_contracts(spark, tables_dir), load_scams(spark, tables_dir))
+    return flows.save_by_month(wide, path, "enriched_transfers_" + path.rsplit("/", 1)[-1])
+
+
 def top_contracts_from_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_lines.top_contracts_from_lines(load_lines(spark, tables_dir))
 
@@ -428,8 +456,14 @@ def _run_stream(spark: SparkSession, name: str, source: DataFrame, start, read)
     return read(spark, out)
 
 
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    # A stream cannot name a single file, but a pattern matches a table of one
+    # file as well as a folder of part files.
+    return sj.read_stream(spark, table_path(tables_dir, name)[:-1] + "[t]", schema)
+
+
 def _tx_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.read_stream(spark, tables_dir, schemas.TRANSACTIONS, "eth_transactions.parquet")
+    return _table_stream(spark, tables_dir, TRANSACTIONS_TABLE, schemas.TRANSACTIONS)
 
 
 def streaming_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,7 +507,7 @@ def streaming_address_sessions(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def streaming_miner_blocks_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    blocks = sj.read_stream(spark, tables_dir, schemas.BLOCKS, "eth_blocks.parquet")
+    blocks = _table_stream(spark, tables_dir, BLOCKS_TABLE, schemas.BLOCKS)
     return _run_stream(spark, "streaming_miner_blocks_per_hour", blocks,
                        sj.start_miner_blocks_per_hour, sj.read_miner_blocks_per_hour)
 

@@ -188,23 +188,24 @@ def address_behaviour_clusters(tx: DataFrame, blocks: DataFrame, k: int = 4,
 
 
 def daily_transaction_forecast(tx: DataFrame, horizon_days: int = 28,
-                               history_days: int = 365) -> DataFrame:
+                               half_life_days: float = 120) -> DataFrame:
     """Forecast daily transfer counts for ``horizon_days`` after the last day.
 
     Fits, with Spark ML linear regression, the daily count on a linear trend
-    and weekday effects over the last ``history_days`` calendar days, never
-    before the first day with transfers (empty days count 0), and returns the forecast with a band of two residual
-    standard deviations, clipped at 0.  Columns: ``day``, ``forecast``,
+    and weekday effects over the whole calendar since the first day with
+    transfers (empty days count 0).  A day weighs half as much as one
+    ``half_life_days`` later, so the trend follows recent months.  Returns the
+    forecast with a band of two residual standard deviations, clipped at 0.  Columns: ``day``, ``forecast``,
     ``lower``, ``upper``.
     """
     daily = (tx.where(F.col("block_timestamp").isNotNull())
              .groupBy(epoch_day_number("block_timestamp").alias("d"))
              .agg(F.count(F.lit(1)).alias("n")))
     bounds = daily.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    start = F.greatest(F.col("lo"), F.col("hi") - (history_days - 1))
-    calendar = bounds.select(F.explode(F.sequence(start, F.col("hi"))).alias("d"))
+    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("d"),
+                             F.pow(F.lit(0.5), (F.col("hi") - F.col("d")) / half_life_days).alias("w"))
     hist = calendar.join(daily, "d", "left").select(
-        "d", F.coalesce("n", F.lit(0)).cast("double").alias("y"))
+        "d", "w", F.coalesce("n", F.lit(0)).cast("double").alias("y"))
     future = bounds.select(F.explode(F.sequence(F.col("hi") + 1, F.col("hi") + horizon_days)).alias("d"))
 
     def design(df: DataFrame) -> DataFrame:
@@ -213,7 +214,7 @@ def daily_transaction_forecast(tx: DataFrame, horizon_days: int = 28,
                          F.col("d").cast("double").alias("t"))
 
     assembler = VectorAssembler(inputCols=["t"] + [f"wd{i}" for i in range(6)], outputCol="features")
-    model = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="y")]).fit(design(hist))
+    model = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="y", weightCol="w")]).fit(design(hist))
     sigma = float(model.stages[-1].summary.rootMeanSquaredError)
     pred = model.transform(design(future))
     p = F.col("prediction")

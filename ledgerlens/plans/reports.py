@@ -1,17 +1,17 @@
 """The saved reports: each computes its result(s) and, given an output
 folder, writes them as headerless CSV folders that refuse to overwrite.
 
-The returned DataFrame is the report's main result; writing is the only
-action these functions trigger.
+The returned DataFrame is the report's main result.  When files are written it
+is stored first, so the input is read once for the files and the rows.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ledgerlens.plans import activity, blocks as block_plans, contracts as contract_plans
 from ledgerlens.plans import fraud, forks, gas
+from ledgerlens.session import reliable_checkpoint
 from ledgerlens.sources.sinks import write_csv
 
 
@@ -23,15 +23,13 @@ def monthly_activity_report(tx: DataFrame, out_dir: str | None = None) -> DataFr
     """Transfers and mean Wei per UTC month; saves ``num_transactions`` and
     ``avg_value``.
 
-    Both files come from one aggregate, kept (one row per month) while they
-    are written so the transfers are scanned once.
+    Both files come from one aggregate, so the transfers are scanned once.
     """
     result = activity.monthly_activity(tx)
     if out_dir:
-        kept = result.persist(StorageLevel.MEMORY_AND_DISK)
-        write_csv(kept.select("month", "num_transaction"), _out(out_dir, "num_transactions"))
-        write_csv(kept.select("month", "avg_value_monthly"), _out(out_dir, "avg_value"))
-        kept.unpersist()
+        result = reliable_checkpoint(result)
+        write_csv(result.select("month", "num_transaction"), _out(out_dir, "num_transactions"))
+        write_csv(result.select("month", "avg_value_monthly"), _out(out_dir, "avg_value"))
     return result
 
 
@@ -40,6 +38,7 @@ def top_contracts_report(tx: DataFrame, contracts: DataFrame, out_dir: str | Non
     """The ten contract rows that received the most Wei; saves ``top_10``."""
     result = contract_plans.top_contracts_by_value(tx, contracts, k)
     if out_dir:
+        result = reliable_checkpoint(result)
         write_csv(result, _out(out_dir, "top_10"))
     return result
 
@@ -48,6 +47,7 @@ def top_miners_report(blocks: DataFrame, out_dir: str | None = None, k: int = 10
     """The ten miners by total block size; saves ``top_10_miners``."""
     result = block_plans.top_miners(blocks, k)
     if out_dir:
+        result = reliable_checkpoint(result)
         write_csv(result, _out(out_dir, "top_10_miners"))
     return result
 
@@ -58,6 +58,7 @@ def scam_gas_report(tx: DataFrame, scams: DataFrame, out_dir: str | None = None)
     measured)."""
     result = fraud.scam_gas_by_category(tx, scams)
     if out_dir:
+        result = reliable_checkpoint(result)
         write_csv(result, _out(out_dir, "lucrative_scam_wrong"))
     return result
 
@@ -66,6 +67,7 @@ def wash_trading_report(tx: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Every self-transferring address, sorted by count; saves ``wash_same_add``."""
     result = fraud.self_transfers(tx)
     if out_dir:
+        result = reliable_checkpoint(result)
         write_csv(result, _out(out_dir, "wash_same_add"))
     return result
 
@@ -78,11 +80,11 @@ def contract_gas_report(tx: DataFrame, contracts: DataFrame, out_dir: str | None
     if not out_dir:
         return gas.top_contracts_value_and_gas(tx, contracts, k)
     # One per-recipient aggregate joined to the contracts serves both files.
-    joined = gas.contracts_with_totals(tx, contracts).persist(StorageLevel.MEMORY_AND_DISK)
+    joined = reliable_checkpoint(gas.contracts_with_totals(tx, contracts))
     write_csv(gas.contract_gas_from_totals(joined), _out(out_dir, "contract_gas_used"))
-    write_csv(gas.top_value_and_gas_from_totals(joined, k), _out(out_dir, "contract_cor_b"))
-    joined.unpersist()
-    return gas.top_contracts_value_and_gas(tx, contracts, k)
+    result = reliable_checkpoint(gas.top_value_and_gas_from_totals(joined, k))
+    write_csv(result, _out(out_dir, "contract_cor_b"))
+    return result
 
 
 FORK_FOLDERS = {"homestead": "fork_h", "dao": "fork_d", "byzantium": "fork_b"}
@@ -95,9 +97,9 @@ def fork_report(tx: DataFrame, window: forks.ForkWindow, out_dir: str | None = N
     if not out_dir:
         return forks.fork_top_recipients(tx, window, k)
     # One (day, recipient) aggregate of the window serves both files.
-    per = forks.window_recipient_measures(tx, window).persist(StorageLevel.MEMORY_AND_DISK)
+    per = reliable_checkpoint(forks.window_recipient_measures(tx, window))
     prefix = FORK_FOLDERS.get(window.name, f"fork_{window.name}")
     write_csv(forks.daily_totals_from_measures(per), _out(out_dir, f"{prefix}_all"))
-    write_csv(forks.top_recipients_from_measures(per, k), _out(out_dir, f"{prefix}_profited"))
-    per.unpersist()
-    return forks.fork_top_recipients(tx, window, k)
+    result = reliable_checkpoint(forks.top_recipients_from_measures(per, k))
+    write_csv(result, _out(out_dir, f"{prefix}_profited"))
+    return result

@@ -80,8 +80,13 @@ def ingest_transactions(tx: DataFrame, table_dir: str, rejects_dir: str,
     """
     spark = tx.sparkSession
     write_load(valid_transactions(tx), table_dir, load_id, ["month"])
+    return read_ingested(spark, table_dir), load_rejects(tx, rejects_dir, load_id)
+
+
+def load_rejects(tx: DataFrame, rejects_dir: str, load_id: str = "full") -> DataFrame:
+    """Load only the invalid rows of a transfer export, each with its reason."""
     write_load(transaction_rejects(tx), rejects_dir, load_id)
-    return read_ingested(spark, table_dir), read_rejects(spark, rejects_dir)
+    return read_rejects(tx.sparkSession, rejects_dir)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -33,6 +33,12 @@ def _commits(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/commits"
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """A folder that is not there yet is an empty table; other errors stand."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def write_load(df: DataFrame, table_dir: str, load_id: str,
                partition_cols: Sequence[str] = ()) -> str:
     """Append one load of rows as a new attempt and commit it; returns the
@@ -51,7 +57,8 @@ def latest_attempts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest committed attempt of every load (one row per load)."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commits(table_dir))
-    except AnalysisException:
+    except AnalysisException as e:
+        _only_missing(e)
         return spark.createDataFrame([], StructType(COMMIT_SCHEMA.fields[:2]))
     return commits.groupBy("load_id").agg(F.max_by("attempt", "committed_ns").alias("attempt"))
 
@@ -69,7 +76,8 @@ def read_loads(spark: SparkSession, table_dir: str, schema: StructType,
     latest = latest_attempts(spark, table_dir)
     try:
         data = spark.read.schema(full).parquet(_data(table_dir))
-    except AnalysisException:
+    except AnalysisException as e:
+        _only_missing(e)
         data = spark.createDataFrame([], full)
     kept = data.join(latest, ["load_id", "attempt"], "left_semi")
     return kept.select(*[f.name for f in schema.fields], "load_id")

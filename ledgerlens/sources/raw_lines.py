@@ -16,9 +16,9 @@ WEI_TYPE = "decimal(38,0)"
 TRANSFER_FIELDS = 7
 CONTRACT_FIELDS = 5
 # Base-10 integer; a finite decimal number, plain or in exponent notation.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-BOOLEAN_PATTERN = r"^(?i)(true|false)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+BOOLEAN_PATTERN = r"^(?i)(true|false)\z"
 
 
 def split_fields(line) -> Column:
@@ -31,17 +31,44 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
+def _without_return(line: Column) -> Column:
+    """A line without one trailing carriage return."""
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def _number_parts(text: Column) -> tuple[Column, Column, Column]:
+    """Of a number text: all its digits, how many are decimals, and its
+    exponent (held to a trillion, beyond which nothing changes)."""
+    form = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
+    whole, decimals, exponent = (F.regexp_extract(text, form, i) for i in (1, 2, 3))
+    far = F.when(exponent.startswith("-"), -10 ** 12).otherwise(10 ** 12)
+    power = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(exponent.try_cast("int").cast("bigint"), far))
+    return F.concat(whole, decimals), F.length(decimals), power
+
+
 def _is_whole_number(text: Column) -> Column:
     """True for a finite number text whose value is a whole number.
 
-    The mantissa's fractional digits (trailing zeros removed) must be covered
-    by the exponent; this is decided on the text, so no rounding is involved.
+    Zero always is; otherwise the trailing zeros of all digits must cover the
+    decimals that the exponent leaves.  Decided on the text, so nothing is
+    rounded and no exponent is written out.
+    """
+    digits, decimals, power = _number_parts(text)
+    zeros = F.length(digits) - F.length(F.regexp_replace(digits, r"0+\z", ""))
+    return text.rlike(NUMBER_PATTERN) & (digits.rlike(r"^0*\z") | (decimals - power <= zeros))
+
+
+def _wei(text: Column) -> Column:
+    """A number text as whole Wei, rounded half up; NULL if it does not fit.
+
+    Values below 0.1 are 0 and values too large are NULL without a conversion,
+    whose time would grow with the exponent.
     """
-    body = F.regexp_extract(text, r"^[+-]?([0-9]*)\.?([0-9]*)([eE]([+-]?[0-9]+))?$", 2)
-    frac = F.regexp_replace(body, "0+$", "")
-    exp_text = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
-    return text.rlike(NUMBER_PATTERN) & (F.length(frac) <= exponent)
+    digits, decimals, power = _number_parts(text)
+    # The value is below ten to this power and, unless zero, at least a tenth of it.
+    size = F.length(F.regexp_replace(digits, "^0+", "")) - decimals + power
+    small = digits.rlike(r"^0*\z") | (size < 0)
+    return F.when(small, F.lit(0).cast(WEI_TYPE)).when(size <= 38, F.when(size.between(0, 38), text).try_cast(WEI_TYPE))
 
 
 def parse_ledger_lines(lines: DataFrame) -> DataFrame:
@@ -56,10 +83,26 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
 
     Columns: ``kind, block_number, address, from_address, value``.
     """
-    stripped = F.regexp_replace(F.col("line"), "\r$", "")
-    fields = split_fields(stripped)
-    n = F.size(fields)
-    f = [_field(fields, i) for i in range(TRANSFER_FIELDS)]
+    f = _line_fields()
+    kind, t_block, c_block = _line_kind(), f[0].try_cast("bigint"), f[3].try_cast("bigint")
+    typed = lines.select(
+        kind.alias("kind"),
+        F.when(kind == "transfer", t_block).otherwise(c_block).alias("block_number"),
+        F.when(kind == "transfer", F.when(f[2] != "", f[2])).otherwise(f[0]).alias("address"),
+        F.when(kind == "transfer", f[1]).alias("from_address"),
+        F.when(kind == "transfer", _wei(f[3])).alias("value"))
+    return typed.where(F.col("kind").isNotNull())
+
+
+def _line_fields() -> list[Column]:
+    fields = split_fields(_without_return(F.col("line")))
+    return [_field(fields, i) for i in range(TRANSFER_FIELDS)]
+
+
+def _line_kind() -> Column:
+    """``transfer``, ``contract`` or NULL for a raw line (see
+    :func:`parse_ledger_lines`)."""
+    f, n = _line_fields(), F.size(split_fields(_without_return(F.col("line"))))
 
     def is_int(c: Column) -> Column:
         return c.rlike(INTEGER_PATTERN)
@@ -67,26 +110,26 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     t_block = f[0].try_cast("bigint")
     transfer = ((n == TRANSFER_FIELDS) & is_int(f[0]) & t_block.isNotNull()
                 & is_int(f[4]) & is_int(f[5]) & is_int(f[6]) & _is_whole_number(f[3])
-                & f[3].try_cast(WEI_TYPE).isNotNull())
+                & _wei(f[3]).isNotNull())
     c_block = f[3].try_cast("bigint")
     contract = ((n == CONTRACT_FIELDS) & f[1].rlike(BOOLEAN_PATTERN) & f[2].rlike(BOOLEAN_PATTERN)
                 & is_int(f[3]) & c_block.isNotNull())
-    kind = F.when(F.coalesce(transfer, F.lit(False)), F.lit("transfer")).when(
+    return F.when(F.coalesce(transfer, F.lit(False)), F.lit("transfer")).when(
         F.coalesce(contract, F.lit(False)), F.lit("contract"))
-    typed = lines.select(
-        kind.alias("kind"),
-        F.when(kind == "transfer", t_block).otherwise(c_block).alias("block_number"),
-        F.when(kind == "transfer", F.when(f[2] != "", f[2])).otherwise(f[0]).alias("address"),
-        F.when(kind == "transfer", f[1]).alias("from_address"),
-        F.when(kind == "transfer", f[3].try_cast(WEI_TYPE)).alias("value"))
-    return typed.where(F.col("kind").isNotNull())
 
 
-def line_kind_counts(lines: DataFrame) -> DataFrame:
-    """Accepted and dropped line counts of :func:`parse_ledger_lines`."""
-    parsed_kind = parse_ledger_lines(lines).groupBy("kind").agg(F.count(F.lit(1)).alias("lines"))
-    total = lines.agg(F.count(F.lit(1)).alias("lines")).select(F.lit("input").alias("kind"), "lines")
-    return parsed_kind.unionByName(total)
+HEADERS = ("block_number,from_address,to_address,value,gas,gas_price,block_timestamp",
+           "address,is_erc20,is_erc721,block_number,block_timestamp")
+
+
+def ledger_line_rejects(lines: DataFrame) -> DataFrame:
+    """The lines that :func:`parse_ledger_lines` drops, as stored, with the
+    reason: ``header``, ``field_count`` (neither 5 nor 7) or ``bad_field``."""
+    text = _without_return(F.col("line"))
+    reason = (F.when(text.isin(*HEADERS), "header")
+              .when(~F.size(split_fields(text)).isin(TRANSFER_FIELDS, CONTRACT_FIELDS), "field_count")
+              .otherwise("bad_field"))
+    return lines.where(_line_kind().isNull()).select("line", reason.alias("reason"))
 
 
 def read_mixed_records(lines: DataFrame) -> DataFrame:
@@ -108,7 +151,7 @@ def read_mixed_records(lines: DataFrame) -> DataFrame:
     return (lines.select(kind.alias("kind"),
                          F.when(kind == "transfer", _field(fields, 2))
                          .otherwise(_field(fields, 0)).alias("address"),
-                         F.when(kind == "transfer", amount.try_cast(WEI_TYPE)).alias("value"))
+                         F.when(kind == "transfer", _wei(amount)).alias("value"))
             .where(F.col("kind").isNotNull()))
 
 
@@ -135,9 +178,8 @@ _NUM = "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 PARSE_LEDGER_LINES_SQL = f"""
 WITH s AS (SELECT string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM ledger_lines),
 w AS (
-  SELECT f,
-         length(regexp_replace(regexp_extract(f[4], '^[+-]?([0-9]*)\\.?([0-9]*)([eE]([+-]?[0-9]+))?$', 2),
-                               '0+$', '')) AS frac_digits,
+  SELECT f, regexp_extract(f[4], '^[+-]?([0-9]*)\\.?([0-9]*)([eE]([+-]?[0-9]+))?$', 1) AS whole,
+         regexp_extract(f[4], '^[+-]?([0-9]*)\\.?([0-9]*)([eE]([+-]?[0-9]+))?$', 2) AS decimals,
          coalesce(TRY_CAST(nullif(regexp_extract(f[4], '[eE]([+-]?[0-9]+)$', 1), '') AS INTEGER), 0) AS expo
   FROM s),
 k AS (
@@ -145,7 +187,8 @@ k AS (
     WHEN len(f) = 7 AND regexp_matches(f[1], {_INT}) AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
          AND regexp_matches(f[5], {_INT}) AND regexp_matches(f[6], {_INT})
          AND regexp_matches(f[7], {_INT}) AND regexp_matches(f[4], {_NUM})
-         AND frac_digits <= expo AND TRY_CAST(f[4] AS DECIMAL(38,0)) IS NOT NULL THEN 'transfer'
+         AND (rtrim(whole || decimals, '0') = ''
+              OR length(decimals) - expo <= length(whole || decimals) - length(rtrim(whole || decimals, '0'))) AND TRY_CAST(f[4] AS DECIMAL(38,0)) IS NOT NULL THEN 'transfer'
     WHEN len(f) = 5 AND regexp_matches(f[2], '^(?i)(true|false)$')
          AND regexp_matches(f[3], '^(?i)(true|false)$') AND regexp_matches(f[4], {_INT})
          AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL THEN 'contract' END AS kind

@@ -34,13 +34,11 @@ from ledgerlens.streaming import sessions as session_state
 from ledgerlens.streaming.sinks import changelog_writer, read_latest, read_latest_groups
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, file_name: str | None = None,
+def read_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a folder in arrival order; ``file_name``
-    restricts it to files of that name."""
+    """Stream the Parquet files of a folder, or of all folders and files that
+    a path pattern matches, in arrival order."""
     reader = spark.readStream.schema(schema)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -163,7 +161,9 @@ def read_appended(spark: SparkSession, out_dir: str, schema: StructType) -> Data
     """Rows committed so far by an appending query; empty before its first batch."""
     try:
         return spark.read.schema(schema).parquet(out_dir)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

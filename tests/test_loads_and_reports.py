@@ -133,12 +133,38 @@ def test_raw_lines_never_fail_and_count_what_they_drop(spark):
     kinds = [(r.kind, r.block_number, r.address, r.value) for r in parsed]
     assert kinds == [("transfer", 10, "0xb", 1000), ("transfer", 11, None, 4500),
                      ("contract", 20, "0xc", None), ("contract", 20, "0xc", None)]
-    counts = {r.kind: r.lines for r in raw_lines.line_kind_counts(df).collect()}
-    assert counts == {"transfer": 2, "contract": 2, "input": len(lines)}
+    dropped = raw_lines.ledger_line_rejects(df).collect()
+    assert len(dropped) + len(parsed) == len(lines)
+    assert {r.reason for r in dropped if r.line in ("", "x" * 5000)} == {"field_count"}
     top = raw_lines.top_contracts_from_lines(df).collect()
     assert [(r.address, int(r.total_value)) for r in top] == [("0xc", 0), ("0xd", 0)]
 
 
+def test_numbers_in_raw_lines(spark):
+    # Amounts made up to need exact reading of exponents, and to finish at once.
+    whole = {"1500e-2": 15, "0e-3": 0, "0e50": 0, "0.0": 0, "1.50e1": 15, "-7": -7, "0e-999999999999": 0}
+    broken = ["1e-1", "15e-2", "1e-999999999", "1e999999999", "1e99999999999999", "0.5", "e5", "."]
+    lines = [f"1,0xa,0xb,{v},1,1,1" for v in [*whole, *broken]] + ["2,0xa,0xb,1,1,1,1\r", "2,0xa,0xb,1,1,1,1\r\r"]
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    assert [int(r.value) for r in raw_lines.parse_ledger_lines(df).collect()] == [*whole.values(), 1]
+    assert [r.reason for r in raw_lines.ledger_line_rejects(df).collect()] == ["bad_field"] * (len(broken) + 1)
+    mixed = {r.value if r.value is None else int(r.value) for r in raw_lines.read_mixed_records(df.where("line like '%e-999999999,%' or line like '%0.5,%'")).collect()}
+    assert mixed == {0, 1}
+
+
+def test_reports_read_the_input_once(spark, scratch_dir):
+    from ledgerlens.plans import forks, reports
+    d = tables_dir("sf0.001")
+    tx, contracts = load_transactions(spark, d), load_contracts(spark, d)
+    for i, report in enumerate([lambda out: reports.monthly_activity_report(tx, out), lambda out: reports.wash_trading_report(tx, out),
+                                lambda out: reports.top_contracts_report(tx, contracts, out),
+                                lambda out: reports.contract_gas_report(tx, contracts, out),
+                                lambda out: reports.fork_report(tx, forks.DAO, out)]):
+        saved = report(f"{scratch_dir}/report{i}")
+        assert "parquet" not in saved._jdf.queryExecution().toString().lower()
+        assert saved.collect() == report(None).collect()
+
+
 def test_shared_aggregates_give_the_same_results(spark):
     from ledgerlens.plans import forks, gas
     d = tables_dir("sf0.01")
