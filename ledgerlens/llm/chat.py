@@ -50,7 +50,7 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     ordered = conversation.orderBy("turn", "role", "text")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     filled = turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    placed = (filled.withColumn("tokens", estimated_tokens(F.col("text")))
+    placed = (filled.withColumn("tokens", estimated_tokens(escaped(F.col("text"))))
               .withColumn("position", F.row_number().over(ordered))
               .withColumn("end", F.sum("tokens").over(so_far))
               .withColumn("opens", (F.col("position") == 1) & (F.col("role") == "system"))

@@ -139,8 +139,8 @@ def test_chat_windows_read_back_whole(spark):
         sizes = [size(p.split(chat.TEXT)[1]) for p in pieces]
         repeats += w.repeated
         assert w.repeated < len(pieces)
-        own = [p for p in pieces[w.repeated:] if not p.startswith(chat.TURN + "system")]
-        assert sum(sizes) <= 440 or len(own) <= 1
+        opens = pieces[0].startswith(chat.TURN + "system")
+        assert sum(sizes[opens:]) <= 400 or len(pieces[max(w.repeated, opens):]) == 1
         if w.conv_id is not None and w.conv_id % 3 == 0:
             assert pieces[0].startswith(chat.TURN + "system")
     assert repeats > 0
