@@ -1,10 +1,12 @@
 """Run one job from the command line and save its result.
 
     python -m ledgerlens JOB TABLES_DIR OUTPUT [--format parquet|csv|json] [--master URL]
+    python -m ledgerlens all_reports EXPORTS_DIR OUTPUT
     python -m ledgerlens --list
 
 JOB is the name of a function in ``ledgerlens.jobs``; TABLES_DIR holds the
-ledger tables as Parquet; OUTPUT must not exist yet.
+ledger tables as Parquet or CSV; OUTPUT must not exist yet.  ``all_reports``
+saves every report from the CSV exports in EXPORTS_DIR and prints their totals.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import inspect
 import sys
 
 from ledgerlens import jobs
+from ledgerlens.plans.reports import save_all_reports
 from ledgerlens.session import build_session
 
 
@@ -36,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.tables_dir and args.output):
         parser.error("JOB, TABLES_DIR and OUTPUT are required")
+    if args.job == "all_reports":
+        save_all_reports(build_session(args.master), args.tables_dir, args.output).show(truncate=False)
+        return 0
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = build_session(args.master)

@@ -10,8 +10,9 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
 
     Headerless by default, and it fails rather than overwrite an existing
     folder, so a rerun never silently replaces a published result.  Text is
-    written as is: leading and trailing white space is kept.
+    written as is: leading and trailing white space is kept and
+    quotes are doubled.
     """
-    (df.write.mode(mode).option("header", header)
+    (df.write.mode(mode).option("header", header).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

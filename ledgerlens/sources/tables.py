@@ -1,14 +1,18 @@
 """Readers for the ledger tables.
 
-``load_*`` read the Parquet exports of a tables folder (one file or folder
-per table) and ``read_*_csv`` read the raw CSV exports with the declared
-schema.  Both return DataFrames with exactly the declared column types, so
-every analysis can rely on them; selection and filters written later are
-pushed into the Parquet scan by the optimizer.
+``load_*`` read one table of a folder, ``<table>.parquet`` or else the raw
+export ``<table>.csv`` (``ledger_lines.txt`` for plain lines), each a file or a
+folder of part files; ``read_*_csv`` read a CSV export from any path.  All
+return DataFrames with exactly the declared column types, so every analysis can
+rely on them; selection and filters written later are pushed into the Parquet
+scan by the optimizer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,8 +26,19 @@ SCAMS_TABLE = "scam_reports"
 LINES_TABLE = "ledger_lines"
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def table_path(tables_dir: str, name: str, suffix: str = "parquet") -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.{suffix}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or folder at ``path``, in any store it reads."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -31,40 +46,56 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return conform(spark.read.parquet(path), schema)
+def _load(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
+          read_export: Callable[[SparkSession, str], DataFrame], suffix: str = "csv") -> DataFrame:
+    """The Parquet table, or the raw export if there is only that."""
+    export = table_path(tables_dir, name, suffix)
+    try:
+        return conform(spark.read.parquet(table_path(tables_dir, name)), schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND" or not path_exists(spark, export):
+            raise
+    return read_export(spark, export)
 
 
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parquet(spark, table_path(tables_dir, TRANSACTIONS_TABLE), schemas.TRANSACTIONS)
+    return _load(spark, tables_dir, TRANSACTIONS_TABLE, schemas.TRANSACTIONS, read_transactions_csv)
 
 
 def load_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parquet(spark, table_path(tables_dir, CONTRACTS_TABLE), schemas.CONTRACTS)
+    return _load(spark, tables_dir, CONTRACTS_TABLE, schemas.CONTRACTS, read_contracts_csv)
 
 
 def load_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parquet(spark, table_path(tables_dir, BLOCKS_TABLE), schemas.BLOCKS)
+    return _load(spark, tables_dir, BLOCKS_TABLE, schemas.BLOCKS, read_blocks_csv)
 
 
 def load_scams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parquet(spark, table_path(tables_dir, SCAMS_TABLE), schemas.SCAMS)
+    return _load(spark, tables_dir, SCAMS_TABLE, schemas.SCAMS, read_scams_csv)
 
 
 def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parquet(spark, table_path(tables_dir, LINES_TABLE), schemas.LINES)
+    return _load(spark, tables_dir, LINES_TABLE, schemas.LINES, read_lines, "txt")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True,
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True,
              mode: str = "PERMISSIVE", multi_line: bool = False) -> DataFrame:
     """Typed CSV scan of a file, folder or URI; columns bind by position.
 
     In the default ``PERMISSIVE`` mode a field that does not parse becomes
     NULL, a short row is padded and a long row is cut; ``FAILFAST`` raises.
-    ``multi_line`` lets quoted fields span lines (free text).
+    ``multi_line`` lets quoted fields span lines (free text).  A quote inside a
+    quoted field is doubled; an empty field is NULL and a quoted empty one is
+    empty text.
     """
     return (spark.read.schema(schema).option("header", header).option("mode", mode)
-            .option("multiLine", multi_line).csv(path))
+            .option("multiLine", multi_line).option("escape", '"')
+            .option("nullValue", "\0").csv(path))
+
+
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Text files as they are, one row per ``line``; ends of ``\\r\\n`` keep the ``\\r``."""
+    return spark.read.option("lineSep", "\n").text(list(paths)).withColumnRenamed("value", "line")
 
 
 def read_transactions_csv(spark: SparkSession, path: str, **options) -> DataFrame:
