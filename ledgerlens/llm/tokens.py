@@ -40,6 +40,12 @@ class TextEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self._cuts = _splits_at_spaces(spec)
+        # ASCII text only needs lower-casing, which is faster done here than
+        # by the library's normalizer for each word.
+        self._lowers = self._cuts and _only_lowers_ascii(spec)
+        if self._lowers:
+            changes = {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}
+            self._plain = Tokenizer.from_str(json.dumps(spec | changes))
         special = "".join("|" + re.escape(t["content"]) for t in spec["added_tokens"])
         self._joined = re.compile(r"\0?$|[\0\1]?\s|.*(?:\s$" + special + ")", re.DOTALL)
         self._memo: dict[str, bytes | None] = {}
@@ -50,10 +56,12 @@ class TextEncoder:
         break, 1: the start)."""
         if not self._cuts or "\0" in text or "\1" in text:
             return [""]
+        if self._lowers and text.isascii():
+            text = text.lower()
         return ("\1" + text).replace("\n", " \0").split(" ")
 
-    def _library_ids(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+    def _library_ids(self, texts: list[str], library: Tokenizer | None = None) -> list[bytes]:
+        found = (library or self.library).encode_batch_fast(texts, add_special_tokens=False)
         return [array.array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, words: list[str]) -> None:
@@ -61,8 +69,13 @@ class TextEncoder:
         its neighbours."""
         before = {"\0": "\n", "\1": ""}
         alone = [w for w in words if not self._joined.match(w)]
-        spelled = [before[w[0]] + w[1:] if w[0] in before else " " + w for w in alone]
         self._memo.update(dict.fromkeys(words))
+        if self._lowers:
+            plain = [w for w in alone if w.isascii()]
+            # White space is dropped, so what precedes a word does not matter.
+            self._memo.update(zip(plain, self._library_ids([w.lstrip("\0\1").lower() for w in plain], self._plain)))
+            alone = [w for w in alone if not w.isascii()]
+        spelled = [before[w[0]] + w[1:] if w[0] in before else " " + w for w in alone]
         self._memo.update(zip(alone, self._library_ids(spelled)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -91,6 +104,15 @@ def _splits_at_spaces(spec: dict) -> bool:
     return parts[0].get("type") == "Split" and parts[0]["invert"] and r"[^\s\p{L}\p{N}]+" in pattern
 
 
+def _only_lowers_ascii(spec: dict) -> bool:
+    """True if words are normalised by composing accents, joining white space
+    and lower-casing, of which only the last changes an ASCII word, and white
+    space is dropped afterwards."""
+    steps = (spec["normalizer"] or {}).get("normalizers") or []
+    return ([n["type"] for n in steps] == ["NFC", "Replace", "Lowercase"]
+            and steps[1]["pattern"] == {"Regex": r"\s+"} and steps[1]["content"] == " ")
+
+
 class Vocabulary:
     """A tokenizer file, its digest, and a handle that tasks encode with."""
 

@@ -27,7 +27,7 @@ def library_ids(vocabulary, text, end=None):
 
 def test_encoder_equals_the_library(vocabulary):
     chance = random.Random(4)
-    signs = [*"ab1'. \n\t-é́\x1c\0", "'ll", "<|endoftext|>", "  "]
+    signs = [*"abB1'. \n\t-é́\x1c\0", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "  "]
     texts = ["".join(chance.choices(signs, k=chance.randint(0, 12))) for _ in range(5000)]
     encoder = TextEncoder(vocabulary._definition.value, word_memo=50)
     for start in range(0, len(texts), 500):
