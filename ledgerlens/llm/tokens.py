@@ -16,8 +16,8 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# Words whose ids a worker remembers; about 300 MB when full.
-WORD_MEMO = 1_500_000
+# Words whose ids a worker remembers; under 200 MB when full.
+WORD_MEMO = 900_000
 # Characters of text that are split into words at one time.
 CHUNK_CHARS = 1_000_000
 
