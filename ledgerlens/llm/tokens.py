@@ -6,18 +6,20 @@ as a broadcast (a few MB), so executors need no copy of it.
 
 from __future__ import annotations
 
-import array
 import hashlib
 import json
 import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # Words whose ids a worker remembers; under 200 MB when full.
 WORD_MEMO = 900_000
+# Words encoded at one time.
+RUN_WORDS = 1000
 # Characters of text that are split into words at one time.
 CHUNK_CHARS = 1_000_000
 
@@ -40,12 +42,17 @@ class TextEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self._cuts = _splits_at_spaces(spec)
-        # ASCII text only needs lower-casing, which is faster done here than
-        # by the library's normalizer for each word.
+        # Lower-casing ASCII text first leaves fewer different words.
         self._lowers = self._cuts and _only_lowers_ascii(spec)
-        if self._lowers:
-            changes = {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}
-            self._plain = Tokenizer.from_str(json.dumps(spec | changes))
+        # Byte-level pieces begin with their space, so a word after a space has
+        # one such piece.  Otherwise a piece ends with a suffix; letters are
+        # one piece and signs after them a second.
+        suffix = spec["model"].get("end_of_word_suffix")
+        self._marks_begin = not suffix
+        self._marks = np.zeros(self.library.get_vocab_size(), bool)
+        self._marks[[i for t, i in self.library.get_vocab(False).items()
+                     if (t.endswith(suffix) if suffix else t.startswith("Ġ"))]] = True
+        self._simple = re.compile(r"[\0\1]?[^\W\d_]+([!-&(-/:-@[-`{-~]+)?" if suffix else r"[^\0\1].*", re.DOTALL)
         special = "".join("|" + re.escape(t["content"]) for t in spec["added_tokens"])
         self._joined = re.compile(r"\0?$|[\0\1]?\s|.*(?:\s$" + special + ")", re.DOTALL)
         self._memo: dict[str, bytes | None] = {}
@@ -60,23 +67,38 @@ class TextEncoder:
             text = text.lower()
         return ("\1" + text).replace("\n", " \0").split(" ")
 
-    def _library_ids(self, texts: list[str], library: Tokenizer | None = None) -> list[bytes]:
-        found = (library or self.library).encode_batch_fast(texts, add_special_tokens=False)
-        return [array.array("I", e.ids).tobytes() for e in found]
+    def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
+
+    def _run_ids(self, run: list[str], pieces: int) -> list[bytes]:
+        """The ids of words that have ``pieces`` pieces each (0: not known).
+        Such words are encoded as one text and told apart by the ids that mark
+        a piece; other words are encoded one by one."""
+        before = {"\0": "\n", "\1": ""}
+        if pieces:
+            ids, = self._library_ids([" " + " ".join(w.lstrip("\0\1") for w in run)])
+            begins = self._marks[ids] if self._marks_begin else np.roll(self._marks[ids], 1)
+            at = np.flatnonzero(begins)
+            if len(at) == pieces * len(run):
+                edges, data = [*(4 * at[::pieces]).tolist(), 4 * len(ids)], ids.tobytes()
+                return [data[a:b] for a, b in zip(edges, edges[1:])]
+        return [ids.tobytes() for ids in self._library_ids(
+            [before[w[0]] + w[1:] if w[0] in before else " " + w for w in run])]
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words; None marks a word that may depend on
         its neighbours."""
-        before = {"\0": "\n", "\1": ""}
-        alone = [w for w in words if not self._joined.match(w)]
         self._memo.update(dict.fromkeys(words))
-        if self._lowers:
-            plain = [w for w in alone if w.isascii()]
-            # White space is dropped, so what precedes a word does not matter.
-            self._memo.update(zip(plain, self._library_ids([w.lstrip("\0\1").lower() for w in plain], self._plain)))
-            alone = [w for w in alone if not w.isascii()]
-        spelled = [before[w[0]] + w[1:] if w[0] in before else " " + w for w in alone]
-        self._memo.update(zip(alone, self._library_ids(spelled)))
+        runs: list[list[str]] = [[], [], []]
+        for word in words:
+            if not self._joined.match(word):
+                simple = self._simple.fullmatch(word)
+                runs[(2 if simple.lastindex else 1) if simple else 0].append(word)
+        for pieces, run in enumerate(runs):
+            for i in range(0, len(run), RUN_WORDS):
+                part = run[i:i + RUN_WORDS]
+                self._memo.update(zip(part, self._run_ids(part, pieces)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -89,7 +111,7 @@ class TextEncoder:
             try:
                 ids.append(b"".join(map(self._memo.__getitem__, own)))
             except TypeError:  # a None among the words
-                ids.append(self._library_ids([text])[0])
+                ids.append(self._library_ids([text])[0].tobytes())
         return ids
 
 
@@ -131,7 +153,6 @@ class Vocabulary:
         return _encoders[self.version]
 
 
-
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
