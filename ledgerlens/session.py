@@ -8,6 +8,7 @@ the session time zone, so results are the same either way.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     When the session names none, one is set below the warehouse folder so
-    that iterative jobs can still cut their lineage with ``checkpoint()``.
+    that iterative jobs can still cut their lineage with ``checkpoint()``.  On
+    a cluster that is an error if the warehouse is a folder of one machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -44,6 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        # A path without a scheme lies in the cluster's default file system.
+        if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = warehouse.rstrip("/") + "/_ledgerlens_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
