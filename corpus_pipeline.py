@@ -34,7 +34,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample in which large sources and languages weigh less."""
-    return mixing.mix_documents(docs, jobs.MIXTURE).where("sampled").select(docs.columns)
+    return mixing.mix_documents(docs, jobs.MIXTURE, jobs.MIXTURE_SIZE).where("sampled").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

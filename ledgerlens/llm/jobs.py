@@ -15,6 +15,8 @@ from ledgerlens.session import work_dir
 
 # How far the corpus mixture keeps present shares (1) or evens them out (0).
 MIXTURE = {"source": 0.8, "lang": 0.9, "topic": 1.0}
+# Share of all tokens that the mixture keeps.
+MIXTURE_SIZE = 0.85
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,7 +78,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance of every document in a mixture that evens out sources and
     languages, and whether it was drawn."""
-    mixed = mixing.mix_documents(_table(spark, tables_dir, "documents"), MIXTURE)
+    mixed = mixing.mix_documents(_table(spark, tables_dir, "documents"), MIXTURE, MIXTURE_SIZE)
     return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
 
 

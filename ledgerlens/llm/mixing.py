@@ -84,13 +84,35 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
     return fitted.select(*cells.columns, "weight")
 
 
-def mix_documents(docs: DataFrame, exponents: dict[str, float], seed: int = 17) -> DataFrame:
+def chances(fitted: DataFrame, size: float) -> DataFrame:
+    """``fitted`` (cells with ``tokens`` and ``weight``) with ``probability``,
+    proportional to weight over tokens and at most 1, so that the share ``size``
+    of all tokens is expected to stay.
+
+    A cell that should have more than it holds keeps all of it, and the others
+    make up for what it lacks; so a rare cell cannot lower their chances.
+    """
+    ratio = F.col("weight") / F.col("tokens")
+    wanted = (fitted.agg(F.sum("tokens")).first()[0] or 0) * size
+    scale = 0.0
+    while True:
+        # The tokens kept are a concave function of the scale: Newton's method rises to it.
+        whole = ratio * scale >= 1
+        full, rest = fitted.agg(F.sum(F.when(whole, F.col("tokens")).otherwise(0)),
+                                F.sum(F.when(whole, 0.0).otherwise(F.col("weight")))).first()
+        better = (wanted - full) / rest if rest else scale
+        if better <= scale * (1 + 1e-9):
+            return fitted.withColumn("probability", F.least(ratio * scale, F.lit(1.0)))
+        scale = better
+
+
+def mix_documents(docs: DataFrame, exponents: dict[str, float], size: float = 0.85, seed: int = 17) -> DataFrame:
     """``docs`` with ``topic``, ``tokens``, ``probability`` and ``sampled``.
 
     ``exponents`` gives for ``source``, ``lang`` and ``topic`` how far the
-    mixture moves from the present shares (see :func:`tempered_shares`).  A
-    document's probability is its cell's target weight over its tokens, scaled
-    so that the most wanted cell keeps all its documents.  Sampling hashes
+    mixture moves from the present shares (see :func:`tempered_shares`), and
+    ``size`` the share of all tokens that it keeps.  A document's probability
+    is that of its cell (see :func:`chances`).  Sampling hashes
     ``doc_id`` with ``seed``, so reruns choose alike and repeated rows share
     their fate.  Null sources, languages and texts are values of their own.
     Columns of ``docs`` with the names above are replaced.
@@ -101,10 +123,8 @@ def mix_documents(docs: DataFrame, exponents: dict[str, float], seed: int = 17)
     named = named.withColumns({k: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c, k in keys.items()})
     cells = reliable_checkpoint(named.groupBy(*keys.values()).agg(F.sum("tokens").alias("tokens")))
     fitted = fit_weights(cells, {k: tempered_shares(cells, k, exponents[c]) for c, k in keys.items()})
-    ratio = fitted.withColumn("ratio", F.col("weight") / F.col("tokens"))
-    most = ratio.agg(F.max("ratio")).first()[0]
-    chances = ratio.select(*keys.values(), (F.col("ratio") / F.lit(most)).alias("probability"))
+    drawn = chances(reliable_checkpoint(fitted), size).select(*keys.values(), "probability")
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    return (named.join(broadcast_if_bounded(reliable_checkpoint(chances)), list(keys.values()))
+    return (named.join(broadcast_if_bounded(reliable_checkpoint(drawn)), list(keys.values()))
             .withColumn("sampled", draw < F.col("probability"))
             .select(*docs.columns, "topic", "tokens", "probability", "sampled"))

@@ -109,6 +109,17 @@ def test_mixture_samples_by_probability(documents, prose):
     assert mixing.mix_documents(documents(rows).where("false"), {"source": 0.5, "lang": 1.0, "topic": 1.0}).count() == 0
 
 
+def test_a_rare_source_leaves_the_others_their_chances(documents, prose):
+    rows = [(i, prose(50), "en", "big" if i % 4 else "small") for i in range(2000)]
+    exponents = {"source": 0.8, "lang": 0.9, "topic": 1.0}
+    for more in ([], [(5000, prose(10), "en", "rare")]):
+        mixed = mixing.mix_documents(documents(rows + more), exponents, size=0.85).collect()
+        total = sum(r.tokens for r in mixed)
+        assert math.isclose(sum(r.tokens * r.probability for r in mixed), 0.85 * total, rel_tol=1e-6)
+        assert all(r.probability == 1 for r in mixed if r.source == "rare")
+        assert all(r.probability > 0.8 for r in mixed)
+
+
 def test_chat_windows_read_back_whole(spark):
     chance = random.Random(9)
     signs = ["</s>", "[INST]", "<|end|>", "<!|", "<|", "[!/INST]", "<<SYS>>", "é", "\n", "word ", "$1\\"]
