@@ -1,11 +1,11 @@
 """Text quality as the perplexity of a character model of trusted text.
 
-The model is an interpolated modified Kneser-Ney trigram model (Chen and
-Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling",
-1999) of the commonest characters of all trusted documents.  Its count tables
-are sharded by n-gram and joined in Spark; with a fixed alphabet the finished
-table has at most ``SYMBOLS ** 3`` entries (8 MB), so it is sent to every task
-and documents are scored where they are read.
+The model is an interpolated modified Kneser-Ney model (Chen and Goodman, "An
+Empirical Study of Smoothing Techniques for Language Modeling", 1999) of each
+character after the three before it, for all characters of Unicode.  Its count
+tables grow with the trusted text and stay sharded by n-gram.  Documents are
+dealt into blocks; the distinct n-grams of each block are joined to the tables,
+and what is found there meets the block's documents again.
 """
 
 from __future__ import annotations
@@ -13,49 +13,52 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.operators.joins import broadcast_if_bounded
 from ledgerlens.session import reliable_checkpoint
 
-# Characters told apart, symbol 0 standing for all others.
-SYMBOLS = 128
+# Characters of an n-gram: UTF-16 units, four of which make one 64-bit number.
+ORDER = 4
+UNITS = 1 << 16
+# Bytes of text whose n-grams are looked up together.
+BLOCK_BYTES = 8_000_000
+# N-grams sorted at a time.
+_SORTED = 4_000_000
 
 
-def code_units(text: str | None) -> np.ndarray:
-    """UTF-16 units of a text with single spaces between and around words."""
-    spaced = "  " + " ".join((text or "").split()) + " "
-    return np.frombuffer(spaced.encode("utf-16-le", "surrogatepass"), "<u2")
+def ngrams(text: str | None) -> np.ndarray:
+    """Each character of a text with the three before it, as one number; words
+    have single spaces between and around them."""
+    spaced = " " * (ORDER - 1) + " ".join((text or "").split()) + " "
+    s = np.frombuffer(spaced.encode("utf-16-le", "surrogatepass"), "<u2").astype(np.int64)
+    return s[:-3] << 48 | s[1:-2] << 32 | s[2:-1] << 16 | s[3:]
 
 
-def trigrams(text: str | None, symbol_of: np.ndarray) -> np.ndarray:
-    """Each character of a text with the two before it, as one number."""
-    s = symbol_of[code_units(text)]
-    return (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
+def _counted(texts: pa.ChunkedArray | pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct n-grams of texts and how often each occurs, a part at a time."""
+    held, size = [], 0
+    for text in texts:
+        held.append(ngrams(text.as_py()))
+        size += len(held[-1])
+        if size > _SORTED:
+            yield np.unique(np.concatenate(held), return_counts=True)
+            held, size = [], 0
+    if held:
+        yield np.unique(np.concatenate(held), return_counts=True)
 
 
-def _counted(texts: DataFrame, numbers, size: int) -> DataFrame:
-    """Rows (``gram``, ``n``): how often each number below ``size`` occurs.
-    Each task counts into one array, so the shuffle does not see the text."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            held, chars = [], 0
-            for text in batch.column(0):
-                held.append(numbers(text.as_py()))
-                chars += len(held[-1])
-                if chars > size:
-                    total += np.bincount(np.concatenate(held), minlength=size)
-                    held, chars = [], 0
-            if held:
-                total += np.bincount(np.concatenate(held), minlength=size)
-        gram = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(total[gram])], ["gram", "n"])
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _counted(t for batch in batches for t in batch.column(0)):
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in part], ["gram", "n"])
 
-    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+def _suffix(gram: Column, order: int) -> Column:
+    """The last ``order`` characters of an n-gram."""
+    return gram if order == ORDER else gram.bitwiseAND(F.lit((1 << 16 * order) - 1))
 
 
 def _interpolated(counts: DataFrame, lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -78,53 +81,76 @@ def _interpolated(counts: DataFrame, lower: DataFrame | None) -> tuple[DataFrame
     contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("rest"))
     joined = counts.join(contexts, "context")
     if lower is None:
-        joined = joined.withColumn("p", F.lit(1 / SYMBOLS))
+        joined = joined.withColumn("p", F.lit(1 / UNITS))
     else:
         joined = joined.join(lower.select(F.col("gram").alias("suffix"), "p"), "suffix")
     p = (F.col("n") - discount) / F.col("total") + F.col("rest") * F.col("p")
     return joined.select("gram", p.alias("p")), contexts.select("context", "rest")
 
 
-def _dense(table: DataFrame, size: int, missing) -> np.ndarray:
-    """A bounded table (index, value) as an array."""
-    values = np.array(np.broadcast_to(missing, size), np.float64)
-    found = table.toArrow()
-    values[found.column(0).to_numpy()] = found.column(1).to_numpy()
-    return values
-
+class CharacterModel:
+    """Probabilities of seen n-grams of every order, and what their contexts
+    leave to shorter ones."""
 
-class TrigramModel:
-    """Surprise (negative log probability) of every trigram of symbols."""
-
-    def __init__(self, symbol_of: np.ndarray, surprise: np.ndarray):
-        self.symbol_of, self.surprise = symbol_of, surprise
+    def __init__(self, orders: list[tuple[DataFrame, DataFrame]]):
+        self.orders = orders
 
     @classmethod
-    def train(cls, trusted: DataFrame) -> "TrigramModel":
+    def train(cls, trusted: DataFrame) -> "CharacterModel":
         """From the column ``text`` of all trusted documents."""
-        units = _counted(trusted, code_units, 65536)
-        common = units.orderBy(F.desc("n"), "gram").limit(SYMBOLS - 1).collect()
-        symbol_of = np.zeros(65536, np.int64)
-        symbol_of[[r.gram for r in common]] = np.arange(1, len(common) + 1)
-        three = reliable_checkpoint(_counted(trusted, lambda t: trigrams(t, symbol_of), SYMBOLS ** 3))
-        three = three.withColumn("context", F.floor(F.col("gram") / SYMBOLS)).withColumn("suffix", F.col("gram") % SYMBOLS ** 2)
-        # Shorter n-grams count the different characters seen before them.
-        two = (three.groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("context", F.floor(F.col("gram") / SYMBOLS)).withColumn("suffix", F.col("gram") % SYMBOLS))
-        one = (two.groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("context", F.floor(F.col("gram") / SYMBOLS)))
-        p1, rest1 = _interpolated(one, None)
-        p2, rest2 = _interpolated(two, p1)
-        p3, rest3 = _interpolated(three, p2)
-        single = _dense(p1, SYMBOLS, _dense(rest1, 1, 1.0)[0] / SYMBOLS)
-        pairs = _dense(p2, SYMBOLS ** 2, np.outer(_dense(rest2, SYMBOLS, 1.0), single).ravel())
-        backed_off = (_dense(rest3, SYMBOLS ** 2, 1.0).reshape(SYMBOLS, SYMBOLS, 1) * pairs.reshape(1, SYMBOLS, SYMBOLS)).ravel()
-        return cls(symbol_of, -np.log(_dense(p3, SYMBOLS ** 3, backed_off)).astype(np.float32))
-
-    def score(self, text: str | None) -> tuple[float, int]:
-        """Total surprise of a text and its number of characters."""
-        found = trigrams(text, self.symbol_of)
-        return float(self.surprise[found].sum(dtype=np.float64)), len(found)
+        counts = trusted.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+        levels = []
+        for order in range(ORDER, 0, -1):
+            counts = reliable_checkpoint(counts)
+            levels.append(counts.withColumn("context", F.shiftrightunsigned("gram", 16))
+                          .withColumn("suffix", _suffix(F.col("gram"), order - 1)))
+            # Shorter n-grams count the different characters seen before them.
+            counts = levels[-1].groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+        orders, lower = [], None
+        for level in reversed(levels):
+            lower, rest = (reliable_checkpoint(t) for t in _interpolated(level, lower))
+            orders.append((lower, rest))
+        return cls(orders)
+
+    def surprises(self, grams: DataFrame) -> DataFrame:
+        """``grams`` (column ``gram``) with ``surprise``, the negative log
+        probability of the last character after the others."""
+        columns, p = grams.columns, F.lit(1 / UNITS)
+        for order, (seen, rest) in enumerate(self.orders, 1):
+            gram = _suffix(F.col("gram"), order)
+            grams = (grams.withColumn("_gram", gram).withColumn("_context", F.shiftrightunsigned(gram, 16))
+                     .join(broadcast_if_bounded(seen.toDF("_gram", "_seen")), "_gram", "left")
+                     .join(broadcast_if_bounded(rest.toDF("_context", "_rest")), "_context", "left")
+                     .withColumn("_p", F.coalesce("_seen", F.coalesce("_rest", F.lit(1.0)) * p))
+                     .select(*columns, "_p"))
+            p = F.col("_p")
+        return grams.select(*columns, (-F.log(p)).cast("float").alias("surprise"))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``docs`` (with ``doc_id`` and ``text``) with ``_surprise``, the total
+        of each text, and ``_chars``, its number of characters."""
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        dealt = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
+
+        def distinct(table: pa.Table) -> pa.Table:
+            found = np.unique(np.concatenate([gram for gram, _ in _counted(table["text"])]))
+            return pa.table({"_block": pa.array(np.full(len(found), table["_block"][0].as_py())), "gram": found})
+
+        def add(table: pa.Table, known: pa.Table) -> pa.Table:
+            order = np.argsort(known["gram"].to_numpy())
+            grams, surprise = known["gram"].to_numpy()[order], known["surprise"].to_numpy()[order]
+            totals, chars = [], []
+            for text in table["text"]:
+                found = ngrams(text.as_py())
+                totals.append(float(surprise[np.searchsorted(grams, found)].sum(dtype=np.float64)))
+                chars.append(len(found))
+            return (table.drop_columns("_block").append_column("_surprise", pa.array(totals, pa.float64()))
+                    .append_column("_chars", pa.array(chars, pa.int64())))
+
+        blocks = dealt.groupBy("_block")
+        known = self.surprises(blocks.applyInArrow(distinct, "_block long, gram long"))
+        schema = T.StructType([*docs.schema.fields, T.StructField("_surprise", T.DoubleType()), T.StructField("_chars", T.LongType())])
+        return blocks.cogroup(known.groupBy("_block")).applyInArrow(add, schema)
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, prior_chars: int = 100) -> DataFrame:
@@ -133,7 +159,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
 
     The model is trained on the documents in ``trusted_ids`` (``doc_id``).  A
     document is rejected when its adjusted perplexity exceeds the ``quantile``
-    of the trusted documents of its language.  Adjusted means that
+    of the trusted documents of its language, of which one half is judged by a
+    model of the other.  Adjusted means that
     ``prior_chars`` characters of the language's usual surprise are added, as a
     short text says little about itself.  Languages without trusted text
     (null included) are held to all trusted text; without any trusted text
@@ -142,26 +169,25 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     """
     docs = docs.drop("perplexity", "adjusted", "threshold", "accepted")
     ids = broadcast_if_bounded(trusted_ids.select("doc_id").distinct())
-    trusted = docs.join(ids, "doc_id", "left_semi").select("lang", "text")
-    model = docs.sparkSession.sparkContext.broadcast(TrigramModel.train(trusted))
-
-    @F.pandas_udf("surprise double, chars long")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.value.score(t) for t in texts], columns=["surprise", "chars"])
+    trusted = docs.join(ids, "doc_id", "left_semi").select("doc_id", "lang", "text")
+    model = CharacterModel.train(trusted)
 
     def adjusted(usual):
-        return F.exp((F.col("_s.surprise") + usual * prior_chars) / (F.col("_s.chars") + prior_chars))
+        return F.exp((F.col("_surprise") + usual * prior_chars) / (F.col("_chars") + prior_chars))
 
-    scored = trusted.select("lang", score("text").alias("_s")).persist()
-    usual = F.sum("_s.surprise") / F.sum("_s.chars")
+    # A model knows its own text too well to set limits by it.
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    scored = CharacterModel.train(trusted.where(half)).score(trusted.where(~half))
+    scored = reliable_checkpoint(scored.select("lang", "_surprise", "_chars"))
+    usual = F.sum("_surprise") / F.sum("_chars")
     everywhere = scored.agg(usual.alias("u")).first().u or 0.0
     by_lang = scored.where("lang is not null").groupBy("lang").agg(usual.alias("usual"))
     limits = (scored.join(broadcast_if_bounded(by_lang), "lang").groupBy("lang", "usual")
               .agg(F.percentile_approx(adjusted(F.col("usual")), quantile, 10_000).alias("threshold")))
     overall = scored.agg(F.percentile_approx(adjusted(F.lit(everywhere)), quantile, 10_000).alias("t")).first().t
-    result = (docs.withColumn("_s", score("text")).join(broadcast_if_bounded(limits), "lang", "left")
+    result = (model.score(docs).join(broadcast_if_bounded(limits), "lang", "left")
               .withColumn("threshold", F.coalesce("threshold", F.lit(overall), F.lit(float("inf"))))
-              .withColumn("perplexity", F.exp(F.col("_s.surprise") / F.col("_s.chars")))
+              .withColumn("perplexity", F.exp(F.col("_surprise") / F.col("_chars")))
               .withColumn("adjusted", adjusted(F.coalesce("usual", F.lit(everywhere))))
               .withColumn("accepted", (F.col("adjusted") <= F.col("threshold")) | (F.trim(F.coalesce("text", F.lit(""))) == "")))
     return result.select(*docs.columns, "perplexity", "adjusted", "threshold", "accepted")

@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlens.llm import chat, mixing, perplexity, pii
@@ -66,10 +67,28 @@ def prose():
     return lambda n: " ".join(chance.choices(words, k=n)).capitalize() + "."
 
 
-def test_probabilities_add_up(documents, prose):
-    model = perplexity.TrigramModel.train(documents([(i, prose(30)) for i in range(40)]))
-    p = np.exp(-model.surprise.astype(np.float64)).reshape(perplexity.SYMBOLS ** 2, perplexity.SYMBOLS)
-    assert np.allclose(p.sum(axis=1), 1, atol=1e-3)
+def test_probabilities_add_up(spark, documents, prose):
+    model = perplexity.CharacterModel.train(documents([(i, prose(30)) for i in range(40)]))
+    contexts = [int(perplexity.ngrams(text)[-1]) >> 16 << 16 for text in ("the riv", "and bir", "xqz", "日本語")]
+    after = spark.range(perplexity.UNITS).select(F.explode(F.array(*map(F.lit, contexts))).alias("context"), "id")
+    grams = after.select("context", F.col("context").bitwiseOR(F.col("id")).alias("gram"))
+    sums = model.surprises(grams).groupBy("context").agg(F.sum(F.exp(-F.col("surprise"))).alias("p")).collect()
+    assert len(sums) == len(contexts)
+    assert np.allclose([r.p for r in sums], 1, atol=1e-3)
+
+
+def test_rare_scripts_are_told_apart(documents):
+    # Made-up text: sentences of 400 different signs, then the same signs shuffled.
+    chance = random.Random(12)
+    signs = [chr(0x4E00 + i) for i in range(400)]
+    words = ["".join(signs[i:i + 4]) for i in range(0, 400, 4)]
+    sentence = lambda: "".join(chance.choices(words, k=40))
+    good = [(i, sentence(), "zh", "web") for i in range(300)]
+    bad = [(1000 + i, "".join(chance.sample(t, len(t))), "zh", "web") for i, (_, t, *_) in enumerate(good[:30])]
+    docs = documents(good + bad)
+    judged = perplexity.judge_quality(docs, docs.where("doc_id < 200").select("doc_id")).collect()
+    assert not any(r.accepted for r in judged if r.doc_id >= 1000)
+    assert sum(r.accepted for r in judged if 200 <= r.doc_id < 1000) >= 90
 
 
 def test_quality_keeps_held_out_prose_and_rejects_junk(spark, documents, prose):
