@@ -122,24 +122,22 @@ def _bucket_keys(radius: int) -> list:
     return [F.xxhash64(F.lit(n), parts[i], parts[j]) for n, (i, j) in enumerate(combinations(range(len(parts)), 2))]
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 3,
-                          block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every
-    row of ``docs``: documents link when their fingerprints differ in at most
-    ``radius`` bits, and ``component_id`` is the smallest ``doc_id`` reachable
-    by links, the document's own included.
+def _with_prints(rows: DataFrame, words: int) -> DataFrame:
+    """``rows`` with the fingerprint ``fp`` of their column ``text`` in its place."""
+    others = [f for f in rows.schema.fields if f.name != "text"]
 
-    Equal fingerprints are combined first, so exact copies cost one row.  A
-    null text counts as empty, and texts without words have fingerprint zero
-    and link like any other.  Null ids never become a ``component_id`` unless
-    the whole group has no other.  Repeated rows are kept; an empty table gives
-    no rows; other columns are ignored.
-    """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fp"])
+            prints = np.array([fingerprint(t.as_py(), words) for t in batch.column("text")], np.uint64)
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), pa.array(prints.view(np.int64))],
+                                             [*(f.name for f in others), "fp"])
 
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in others), "fp long"])
+    return reliable_checkpoint(rows.mapInArrow(mark, schema))
+
+
+def _linked_prints(prints: DataFrame, radius: int, block_rows: int) -> DataFrame:
+    """Every distinct ``fp`` with the ``root`` of the group it is linked to."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks.whole_blocks(batches, ["bucket", "part_a", "part_b"], least=block_rows):
             prints = table.column("fp").to_numpy()
@@ -147,12 +145,28 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 3,
             linked = np.flatnonzero(labels != np.arange(len(labels)))
             yield pa.RecordBatch.from_arrays([pa.array(prints[linked]), pa.array(prints[labels[linked]])], ["a", "b"])
 
-    prints = reliable_checkpoint(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(mark, "doc_id long, fp long"))
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    distinct = prints.select("fp").distinct()
     buckets = distinct.select("fp", F.explode(F.array(*_bucket_keys(radius))).alias("bucket"))
     in_blocks = blocks.compare_in_blocks(buckets, "bucket", block_rows, "fp")
     roots = smallest_connected(blocks.map_blocks(in_blocks, "bucket", link, "a long, b long"))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    return distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 3,
+                          block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every
+    row of ``docs``: documents link when their fingerprints differ in at most
+    ``radius`` bits, and ``component_id`` is the smallest ``doc_id`` reachable
+    by links, the document's own included.
+
+    Equal fingerprints are combined first, so exact copies cost one row.  A
+    null text counts as empty, and texts without words have fingerprint zero
+    and link like any other.  Null ids never become a ``component_id`` unless
+    the whole group has no other.  Repeated rows are kept; an empty table gives
+    no rows; other columns are ignored.
+    """
+    prints = _with_prints(docs.select(F.col("doc_id").cast("long"), "text"), words)
+    rooted = _linked_prints(prints, radius, block_rows).join(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fp")
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = reliable_checkpoint(rooted.join(first, "root").select("fp", "component_id"))
     return (split_hot_join(prints, labels, "fp", hot_keys(prints, "fp"))
@@ -160,14 +174,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 3,
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the
-    smallest ``doc_id``.  Rows that share that id are reduced to the one with
-    the smallest text; rows without any id are kept, as nothing tells them apart."""
-    groups = near_duplicate_groups(docs, words, radius)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
-        F.min(F.struct("text", *(c for c in docs.columns if c not in ("doc_id", "text")))).alias("_row"))
-    others = kept.join(repeated, "doc_id", "left_anti")
-    return others.select(docs.columns).unionByName(once.select("doc_id", "_row.*"))
+    """``docs`` with one row of each near-duplicate group: the one with the
+    smallest ``doc_id`` (nulls last), among equal ids one with a text.  Only
+    texts decide what is a duplicate, so different texts may share an id."""
+    # Two hashes of all columns tell rows apart; null marks keep values in their column.
+    marks = [m for c in docs.columns for m in (F.col(c), F.col(c).isNull())]
+    keyed = docs.withColumns({"_a": F.xxhash64(*marks), "_b": F.xxhash64(F.lit(1), *marks)})
+    prints = _with_prints(keyed.select(F.col("doc_id").cast("long"), F.col("text").isNull().alias("empty"), "_a", "_b", "text"), words)
+    roots = reliable_checkpoint(_linked_prints(prints, radius, BLOCK_ROWS))
+    rooted = reliable_checkpoint(split_hot_join(prints, roots, "fp", hot_keys(prints, "fp")))
+    order = F.struct(F.col("doc_id").isNull().alias("nobody"), "doc_id", "empty", "_a", "_b")
+    first = rooted.groupBy("root").agg(F.min(order).alias("first"))
+    compared = split_hot_join(rooted, first, "root", hot_keys(rooted, "root"))
+    chosen = (F.col("_a") == F.col("first._a")) & (F.col("_b") == F.col("first._b"))
+    dropped = compared.where(~chosen).select("_a", "_b").distinct()
+    repeated = compared.where(chosen).groupBy("_a", "_b").count().where("count > 1").select("_a", "_b")
+    kept = keyed.join(dropped, ["_a", "_b"], "left_anti")
+    once = kept.join(repeated, ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"])
+    return kept.join(repeated, ["_a", "_b"], "left_anti").unionByName(once).select(docs.columns)

@@ -66,6 +66,13 @@ def test_one_document_of_each_group_stays(documents, copied_texts):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_texts_decide_what_is_dropped_not_ids(documents):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(50)) for w in "abc")
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, None), (None, two), (None, "left alone"), (None, "left alone")]
+    kept = simhash.drop_near_duplicates(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, one), (2, two), (3, three), (3, ""), (0, "left alone")])
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 5])
 def test_bit_planes_find_all_close_pairs(radius):
     chance = np.random.default_rng(radius)
