@@ -83,6 +83,17 @@ class WaveletMatrix:
         start, stop = self._range(token, end)
         return stop - start
 
+    def ranks_at(self, token: int, ends: np.ndarray) -> np.ndarray:
+        """Occurrences of ``token`` before each of the positions ``ends``."""
+        places = np.append(0, ends)
+        for level, zeros in enumerate(self.zeros):
+            words = np.append(self.planes[level].view("<u8"), np.uint64(0))
+            before = np.cumsum(np.append(0, np.bitwise_count(words[:-1])), dtype=np.int64)
+            below = (np.uint64(1) << (places % 64).astype(np.uint64)) - np.uint64(1)
+            ones = before[places // 64] + np.bitwise_count(words[places // 64] & below)
+            places = zeros + ones if token >> (len(self.planes) - 1 - level) & 1 else places - ones
+        return places[1:] - places[0]
+
     def _find(self, level: int, one: int, nth: int) -> int:
         """Position of the ``nth`` (from 0) one or zero of a plane."""
         ranks = self.ranks[level].astype(np.int64)
@@ -196,15 +207,18 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def find_token(spark: SparkSession, path: str, token: int, most: int = 1000) -> DataFrame:
-    """How often ``token`` occurs in each shard (``n``) and the documents of
-    its first ``most`` occurrences there (``doc_ids``), from rank and select."""
+    """All documents that hold ``token``, at most ``most`` of a shard to a row:
+    ``doc_ids``, their occurrences ``counts`` and the sum ``n`` of these, from
+    rank at the documents' ends."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, matrix in _matrices(batches):
-            n = matrix.rank(token, matrix.length)
-            places = [matrix.select(token, i) for i in range(min(n, most))]
-            docs = np.searchsorted(row["doc_ends"], places, side="right")
-            yield pa.RecordBatch.from_pydict({
-                "part": [row["part"]], "shard": [row["shard"]], "n": [n],
-                "doc_ids": pa.array([[row["doc_ids"][d] for d in docs]], pa.list_(pa.int64()))})
-
-    return read_shards(spark, path).mapInArrow(find, "part long, shard long, n long, doc_ids array<long>")
+            counts = np.diff(matrix.ranks_at(token, np.array(row["doc_ends"])), prepend=0)
+            holders = np.flatnonzero(counts)
+            for i in range(0, len(holders), most):
+                part = holders[i:i + most]
+                yield pa.RecordBatch.from_pydict({
+                    "part": [row["part"]], "shard": [row["shard"]], "n": [int(counts[part].sum())],
+                    "doc_ids": pa.array([[row["doc_ids"][d] for d in part]], pa.list_(pa.int64())),
+                    "counts": pa.array([counts[part].tolist()], pa.list_(pa.int64()))})
+
+    return read_shards(spark, path).mapInArrow(find, "part long, shard long, n long, doc_ids array<long>, counts array<long>")

@@ -44,6 +44,7 @@ def test_wavelet_matrix_answers_like_the_sequence():
     for token in (0, 5, 69, 100):
         places = np.flatnonzero(ids == token)
         assert [matrix.rank(token, e) for e in (0, 700, 3000)] == [(places < e).sum() for e in (0, 700, 3000)]
+        assert matrix.ranks_at(token, np.arange(3001)).tolist() == [(places < e).sum() for e in range(3001)]
         assert [matrix.select(token, i) for i in range(len(places))] == places.tolist()
     assert len(wavelet.WaveletMatrix.build(ids[:0], 7).tokens()) == 0
 
@@ -63,6 +64,9 @@ def test_token_index_round_trip(spark, documents, vocabulary, scratch_dir):
     assert sum(r.n for r in counted) == sum((library_ids(vocabulary, t) == token).sum() for _, t in rows)
     holders = {d for d, t in rows if token in library_ids(vocabulary, t)}
     assert {d for r in counted for d in r.doc_ids} == holders
+    in_parts = wavelet.find_token(spark, path, token, most=1).collect()
+    found = {d: n for r in in_parts for d, n in zip(r.doc_ids, r.counts)}
+    assert found == {d: (library_ids(vocabulary, t) == token).sum() for d, t in rows if d in holders}
 
 
 def test_token_counts_and_their_cache(spark, documents, vocabulary, scratch_dir):
