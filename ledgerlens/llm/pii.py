@@ -30,11 +30,13 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SCHEME = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _LOGIN = re.compile(r"[^\s/?#@:]{1,64}(?::[^\s/?#@]{0,128})?@[A-Za-z0-9.-]*+(?::[0-9]{1,5})?")
 # Words after which an account number or a credential follows.
-CUES = ("iban", "account", "acct", "password", "passwd", "token", "secret", "api_key", "api key")
-_AFTER_CUE = re.compile(r"(?: (?:no|number|key))?\.?[ \t]{0,2}[:=#]?[ \t]{0,2}[\"']?")
+CUES = ("iban", "account", "acct", "password", "passwd", "token", "secret", "api_key", "api-key", "api key", "apikey")
+_AFTER_CUE = re.compile(r"(?: (?:no|number|key))?\.?[\"']?[ \t]{0,2}([:=#]?)[ \t]{0,2}([\"']?)", re.IGNORECASE)
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _NUMBER = re.compile(r"[0-9]{8,17}(?![A-Za-z0-9])")
-_CREDENTIAL = re.compile(r"(?=[A-Za-z_-]{0,200}[0-9])(?=[0-9_-]{0,200}[A-Za-z])[A-Za-z0-9_-]{16,200}(?![A-Za-z0-9_-])")
+_CREDENTIAL = re.compile(r"[A-Za-z0-9_-]++(?:[.+/~=]++[A-Za-z0-9_-]++)*+=*+")
+# What follows "password:", by the quotation mark that opens it.
+_PASSWORD = {"": re.compile(r"\S++"), '"': re.compile(r'[^"\r\n]++'), "'": re.compile(r"[^'\r\n]++")}
 _KEY_ID = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 
@@ -43,15 +45,25 @@ def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for sign in "0123456789":
         found.add_word(sign, ("digit", 1))
-    for word, kind in (("@", "at"), ("+", "plus"), ("://", "scheme"), ("AKIA", "key")):
+    for word, kind in (("@", "at"), ("+", "plus"), ("://", "scheme"), ("akia", "key")):
         found.add_word(word, (kind, len(word)))
     for cue in CUES:
-        for spelling in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(spelling, ("cue", len(cue)))
+        found.add_word(cue, ("password" if cue.startswith("pass") else "cue", len(cue)))
     found.make_automaton()
     return found
 
 
+def _folded(text: str) -> str:
+    """``text`` in lower case, with every character in its place."""
+    small = text.lower()
+    return small if len(small) == len(text) else text.replace("\u0130", "i").lower()
+
+
+def _secret(text: str) -> bool:
+    """Whether a run of characters is long and mixed enough for a credential."""
+    return len(text) >= 16 and bool(re.search("[0-9]", text) and re.search("[A-Za-z]", text))
+
+
 def _luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
@@ -74,16 +86,18 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     valid check digit) and ``phone`` (``+`` and 10 to 15 digits) never overlap
     their own kind: a candidate that fails its check is passed over whole.
     ``link`` is a URL with a login, ``account`` a number, IBAN or credential
-    after a word that announces it, or an access key id.
+    after a word that announces it in any case, or an access key id.  After
+    ``password:`` every value counts, elsewhere credentials are runs of at least
+    16 characters with letters and digits.
     """
-    spans, done = [], dict.fromkeys(KINDS, 0)
+    spans, done, checked = [], dict.fromkeys(KINDS, 0), 0
 
     def take(kind: str, start: int, end: int, valid: bool = True) -> None:
         done[kind] = end
         if valid:
             spans.append((kind, start, end))
 
-    for last, (anchor, length) in _anchors().iter(text):
+    for last, (anchor, length) in _anchors().iter(_folded(text)):
         at = last - length + 1
         if anchor == "digit":
             if at and "0" <= text[at - 1] <= "9":
@@ -112,11 +126,17 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if at >= done["account"] and (m := _KEY_ID.match(text, at)):
                 take("account", at, m.end())
         elif not (at and text[at - 1].isalnum()):
-            start = _AFTER_CUE.match(text, last + 1).end()
+            cue = _AFTER_CUE.match(text, last + 1)
+            start = cue.end()
             if start > last + 1 and start >= done["account"]:
                 m = _IBAN.match(text, start)
                 if not (m and _valid_iban(m[0])):
-                    m = _NUMBER.match(text, start) or _CREDENTIAL.match(text, start)
+                    m = _NUMBER.match(text, start)
+                if anchor == "password" and cue[1]:
+                    m = _PASSWORD[cue[2]].match(text, start)
+                elif not m and start >= checked and (m := _CREDENTIAL.match(text, start)):
+                    checked = m.end()
+                    m = m if _secret(m[0]) else None
                 if m:
                     take("account", start, m.end())
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))

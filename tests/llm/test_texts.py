@@ -51,6 +51,16 @@ def test_added_spans_and_long_texts():
         pii.find_spans(sign * 100_000)
 
 
+def test_credentials_are_found_to_their_end():
+    # All secrets here are made up.
+    long = "a1B2" * 100
+    for text, secret in ((f"token={long}", long), ("Password: hunter2!", "hunter2!"), ("API key: 4aee78f0160c35eb", "4aee78f0160c35eb"),
+                         ('"pAssWord": "my own words"', "my own words"), ("\u0130 Secret = ab/cd+x1234567890==", "ab/cd+x1234567890==")):
+        assert [text[a:b] for k, a, b in pii.find_spans(text)] == [secret]
+    for sign in ("token=", "password:", "secret ", 'password="', "token=a."):
+        pii.find_spans(sign * 50_000)
+
+
 def test_redaction_keeps_rows_and_columns(documents):
     docs = documents([(1, "write to joe@mail.example.com now"), (2, None), (3, "nothing here"), (3, "nothing here")])
     found = pii.redact_documents(docs)
