@@ -1,8 +1,9 @@
 """Conversations as training windows of a bounded length, with DataFrame
 functions only.
 
-Running sums of turn lengths place whole turns in windows.  Each window repeats
-the system turn and the last turns before it; the loss mask covers every
+Running sums of turn lengths place whole turns in windows, each as full as it
+can be.  Each window repeats the system turn and the last turns before it, a
+question always with its answer where both fit; the loss mask covers every
 assistant turn once, where it stands first.
 """
 
@@ -39,8 +40,10 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A system turn
     that opens a conversation opens all its windows; up to ``history`` tokens of
-    the turns before a window are repeated after it.  Turns are never cut, so a
-    turn that does not fit stands in a longer window with only what it repeats.  Turns are ordered
+    the turns before a window are repeated after it, and the turn before an
+    answer whatever its length, as far as they fit.  Turns are never cut, so a
+    turn that does not fit stands in a longer window with only what it repeats;
+    a system turn leaves at least a quarter of ``budget``.  Turns are ordered
     by ``turn`` (nulls first), then role and text, and repeated rows are turns
     of their own.  Null roles and texts are empty; a null ``conv_id`` is a
     conversation like any other; an empty table gives no rows; other columns
@@ -55,22 +58,35 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
               .withColumn("end", F.sum("tokens").over(so_far))
               .withColumn("opens", (F.col("position") == 1) & (F.col("role") == "system"))
               .withColumn("system", F.first(F.when(F.col("opens"), F.col("tokens")).otherwise(0)).over(so_far)))
-    # Turns that begin in the same half of a window's room fit into it together.
-    half = F.greatest(F.lit(budget - history) - F.col("system"), F.lit(budget // 4)) / 2
-    start = F.col("end") - F.col("tokens")
-    placed = (placed.withColumn("cell", F.floor((start - F.col("system")) / half))
-              .withColumn("long", (F.col("tokens") > half) & ~F.col("opens")))
-    previous = F.struct(F.lag("cell").over(ordered).alias("cell"), F.lag("long").over(ordered).alias("long"),
-                        F.lag("opens").over(ordered).alias("opens"))
-    begins = ((F.col("position") == 1) | ~previous["opens"]
-              & ((F.col("cell") != previous["cell"]) | F.col("long") | previous["long"]))
-    placed = (placed.withColumn("begins", begins).withColumn("own", F.sum(F.col("begins").cast("int")).over(so_far))
-              .withColumn("last", F.max("own").over(conversation))
-              .withColumn("closes", F.max("end").over(Window.partitionBy("conv_id", "own"))))
-    recent = (F.col("closes") - start <= history) & (F.col("own") < F.col("last"))
-    windows = (F.when(F.col("opens"), F.sequence(F.lit(1), F.col("last").cast("int")))
-               .when(recent, F.array(F.col("own").cast("int"), (F.col("own") + 1).cast("int")))
-               .otherwise(F.array(F.col("own").cast("int"))))
+    start, end, system = F.col("start"), F.col("end"), F.col("system")
+    room = F.greatest(F.lit(budget) - system, F.lit(budget // 4))
+    placed = placed.withColumn("start", end - F.col("tokens"))
+    # Where a window would start whose first new turn is this one.
+    nearby = conversation.orderBy("start").rangeBetween(-max(history, 1), -1)
+    placed = placed.withColumn("nearby", F.collect_list("start").over(nearby)).withColumn("previous", F.lag("start").over(ordered))
+    spare = F.when(F.col("tokens") <= room, F.least(F.lit(history), room - F.col("tokens"))).otherwise(history)
+    recent = F.array_min(F.filter("nearby", lambda s: (s >= system) & (start - s <= spare)))
+    question = F.when((F.col("role") == "assistant") & (F.col("previous") >= system) & (end - F.col("previous") <= room),
+                      F.col("previous"))
+    placed = placed.withColumn("since", F.least(start, recent, question)).drop("nearby", "previous")
+
+    def fill(window: Column, turn: Column) -> Column:
+        since = F.greatest(window["since"], turn["since"])
+        cut = F.struct(turn["start"].alias("start"), since.alias("since"))
+        begins = (turn["end"] - window["since"] > room) & (turn["start"] > system)
+        return F.when(begins, F.struct(since.alias("since"), F.concat(window["cuts"], F.array(cut)).alias("cuts"))).otherwise(window)
+
+    empty = F.struct(system.alias("since"), F.array().cast("array<struct<start:bigint,since:bigint>>").alias("cuts"))
+    cuts = (placed.groupBy("conv_id").agg(F.max("system").alias("system"), F.sort_array(F.collect_list(F.struct("start", "end", "since"))).alias("turns"))
+            .select("conv_id", F.explode(F.aggregate("turns", empty, fill)["cuts"]).alias("cut")))
+    marks = F.array(F.struct(F.col("cut.start").alias("start"), F.lit(1).alias("begins"), F.lit(0).alias("reaches")),
+                    F.struct(F.col("cut.since").alias("start"), F.lit(0).alias("begins"), F.lit(1).alias("reaches")))
+    # A turn is new in the window that began last and repeated in those that reach back to it.
+    passed = conversation.orderBy("start", "position").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (placed.unionByName(cuts.select("conv_id", F.inline(marks)), allowMissingColumns=True)
+              .withColumns({c: (F.coalesce(F.sum(m).over(passed), F.lit(0)) + 1).cast("int") for c, m in (("own", "begins"), ("until", "reaches"))})
+              .where("position is not null").withColumn("last", F.max("own").over(conversation)))
+    windows = F.sequence(F.when(F.col("opens"), 1).otherwise(F.col("own")), F.when(F.col("opens"), F.col("last")).otherwise(F.col("until")))
     head = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT))
     body = escaped(F.col("text"))
     spread = placed.select("conv_id", "position", "own", "role", head.alias("head"), body.alias("body"),

@@ -187,6 +187,26 @@ def test_chat_windows_read_back_whole(spark):
     assert chat.conversation_digests(chat.format_conversations(table.where("false"))).count() == 0
 
 
+def test_answers_keep_their_questions(spark):
+    # Made-up turns: questions of 300 tokens and answers of 400 between short and long ones.
+    chance = random.Random(15)
+    turns = [(conv, turn, ("user", "assistant")[turn % 2], f"{turn} " + "x" * chance.choice([40, 700, 1100, 1500]))
+             for conv in range(20) for turn in range(30)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    sizes = {t: r.n for t, r in ((r.text, r) for r in table.select("text", chat.estimated_tokens(F.col("text")).alias("n")).collect())}
+    answers = 0
+    for w in chat.format_conversations(table, budget=1024, history=256).collect():
+        texts = [p.split(chat.TEXT)[1] for p in w.formatted.split(chat.END)[:-1]]
+        assert sum(sizes[t] for t in texts) <= 1024 or len(texts) == w.repeated + 1
+        answer = texts[w.repeated]
+        number = int(answer.split()[0])
+        question = next(t for c, n, _, t in turns if (c, n) == (w.conv_id, number - 1)) if number % 2 else None
+        if question and sizes[question] + sizes[answer] <= 1024:
+            assert question in texts
+            answers += 1
+    assert answers > 20
+
+
 def test_pipeline_stages(spark, documents, prose, scratch_dir):
     long = prose(200)
     rows = [(i, prose(30 + i % 50)) for i in range(200)] + [(500, long), (501, long)]
