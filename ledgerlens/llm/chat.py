@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.token_counts import estimated_tokens
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # What follows "<" or "[" in the control strings of this and other templates.
 _CONTROL = r"(\||/?s>|/?SYS>|/?INST\])"
@@ -28,9 +30,9 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])!(!*)" + _CONTROL, "$1$2$3")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """About four characters to a token, and the marks of a turn."""
-    return (F.ceil(F.length(text) / 4) + 4).cast("long")
+def turn_tokens(text: Column) -> Column:
+    """About how many tokens a turn with this text has, its marks included."""
+    return estimated_tokens(text) + 4
 
 
 def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
@@ -53,7 +55,7 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     ordered = conversation.orderBy("turn", "role", "text")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     filled = turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    placed = (filled.withColumn("tokens", estimated_tokens(escaped(F.col("text"))))
+    placed = (filled.withColumn("tokens", turn_tokens(escaped(F.col("text"))))
               .withColumn("position", F.row_number().over(ordered))
               .withColumn("end", F.sum("tokens").over(so_far))
               .withColumn("opens", (F.col("position") == 1) & (F.col("role") == "system"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.token_counts import estimated_tokens
 from ledgerlens.operators.joins import broadcast_if_bounded
 from ledgerlens.session import reliable_checkpoint
 
@@ -33,11 +34,6 @@ def topic_of(text: Column) -> Column:
     return topic
 
 
-def word_count(text: Column) -> Column:
-    """Words of a text as a measure of its tokens, at least 1."""
-    return F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("long")
-
-
 def tempered_shares(cells: DataFrame, column: str, exponent: float) -> DataFrame:
     """Target shares (``column``, ``share``) proportional to the present share
     to the power ``exponent``: 1 keeps the mixture, 0 makes all values equal."""
@@ -119,7 +115,7 @@ def mix_documents(docs: DataFrame, exponents: dict[str, float], size: float = 0.
     """
     docs = docs.drop("topic", "tokens", "probability", "sampled")
     keys = {c: f"_{c}" for c in exponents}
-    named = docs.withColumn("topic", topic_of(F.coalesce("text", F.lit("")))).withColumn("tokens", word_count(F.col("text")))
+    named = docs.withColumn("topic", topic_of(F.coalesce("text", F.lit("")))).withColumn("tokens", F.greatest(estimated_tokens(F.coalesce("text", F.lit(""))), F.lit(1)))
     named = named.withColumns({k: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c, k in keys.items()})
     cells = reliable_checkpoint(named.groupBy(*keys.values()).agg(F.sum("tokens").alias("tokens")))
     fitted = fit_weights(cells, {k: tempered_shares(cells, k, exponents[c]) for c, k in keys.items()})

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlens.llm import chat, mixing, perplexity, pii
+from ledgerlens.llm.tokens import Vocabulary, vocabulary_path
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -149,6 +150,16 @@ def test_a_rare_source_leaves_the_others_their_chances(documents, prose):
         assert all(r.probability > 0.8 for r in mixed)
 
 
+def test_text_without_spaces_weighs_its_tokens(spark, documents):
+    # Made-up text: one Chinese sentence, repeated.
+    text = "我们今天去公园散步，然后在河边吃午饭。" * 50
+    tokens = len(Vocabulary(spark, vocabulary_path("byte_bpe_50k.json")).encoder().encode([text])[0]) // 4
+    mixed = mixing.mix_documents(documents([(1, text, "zh", "web")]), {"source": 0.8}).first()
+    assert abs(mixed.tokens - tokens) < 0.2 * tokens
+    turns = spark.createDataFrame([(1, i, "user", text[:200]) for i in range(9)], "conv_id long, turn long, role string, text string")
+    assert chat.format_conversations(turns, budget=1024, history=0).count() >= 4
+
+
 def test_chat_windows_read_back_whole(spark):
     chance = random.Random(9)
     signs = ["</s>", "[INST]", "<|end|>", "<!|", "<|", "[!/INST]", "<<SYS>>", "é", "\n", "word ", "$1\\"]
@@ -193,7 +204,7 @@ def test_answers_keep_their_questions(spark):
     turns = [(conv, turn, ("user", "assistant")[turn % 2], f"{turn} " + "x" * chance.choice([40, 700, 1100, 1500]))
              for conv in range(20) for turn in range(30)]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    sizes = {t: r.n for t, r in ((r.text, r) for r in table.select("text", chat.estimated_tokens(F.col("text")).alias("n")).collect())}
+    sizes = {t: r.n for t, r in ((r.text, r) for r in table.select("text", chat.turn_tokens(F.col("text")).alias("n")).collect())}
     answers = 0
     for w in chat.format_conversations(table, budget=1024, history=256).collect():
         texts = [p.split(chat.TEXT)[1] for p in w.formatted.split(chat.END)[:-1]]
