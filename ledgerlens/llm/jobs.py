@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixing, packing, perplexity, pii, simhash, token_counts, topk, vector_graph, wavelet
+from ledgerlens.llm import (
+    contamination,
+    infill,
+    mixing,
+    packing,
+    perplexity,
+    pii,
+    simhash,
+    token_counts,
+    topk,
+    vector_graph,
+    wavelet,
+)
 from ledgerlens.llm.tokens import Vocabulary, vocabulary_path
 from ledgerlens.session import work_dir
 
@@ -85,3 +97,21 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all vectors at a cosine of 0.9."""
     return vector_graph.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that ten-word windows of the benchmark cover."""
+    path = work_dir(spark, "word_index")
+    contamination.write_index(_table(spark, tables_dir, "documents"), path)
+    found = contamination.search_index(spark, path, _table(spark, tables_dir, "benchmark"), width=10)
+    return contamination.hit_digests(found)
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, by length and digest,
+    and the digest of the text rebuilt from it."""
+    path = work_dir(spark, "text_frames")
+    infill.write_frames(_table(spark, tables_dir, "documents"), path)
+    made = infill.fill_in_middle(infill.read_frames(spark, path), seed=7, percent=100, suffix_first=50)
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+                       F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
