@@ -72,7 +72,7 @@ def quality_judgements(spark: SparkSession, tables_dir: str) -> DataFrame:
     its language and whether it passes."""
     trusted = perplexity.trusted_documents(_table(spark, tables_dir, "labels"))
     judged = perplexity.judge_quality(_table(spark, tables_dir, "documents"), trusted)
-    return judged.select("doc_id", "lang", "perplexity", "adjusted", "threshold", "accepted")
+    return judged.select("doc.doc_id", "doc.lang", "perplexity", "adjusted", "threshold", "accepted")
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance of every document in a mixture that evens out sources and
     languages, and whether it was drawn."""
     mixed = mixing.mix_documents(_table(spark, tables_dir, "documents"), MIXTURE, MIXTURE_SIZE)
-    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+    return mixed.select("doc.doc_id", "doc.source", "doc.lang", "topic", "tokens", "probability", "sampled")
 
 
 def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

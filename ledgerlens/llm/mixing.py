@@ -103,7 +103,8 @@ def chances(fitted: DataFrame, size: float) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, exponents: dict[str, float], size: float = 0.85, seed: int = 17) -> DataFrame:
-    """``docs`` with ``topic``, ``tokens``, ``probability`` and ``sampled``.
+    """The rows of ``docs`` as one column ``doc``, with ``topic``, ``tokens``,
+    ``probability`` and ``sampled``.
 
     ``exponents`` gives for ``source``, ``lang`` and ``topic`` how far the
     mixture moves from the present shares (see :func:`tempered_shares`), and
@@ -111,16 +112,16 @@ def mix_documents(docs: DataFrame, exponents: dict[str, float], size: float = 0.
     is that of its cell (see :func:`chances`).  Sampling hashes
     ``doc_id`` with ``seed``, so reruns choose alike and repeated rows share
     their fate.  Null sources, languages and texts are values of their own.
-    Columns of ``docs`` with the names above are replaced.
+    ``docs`` may have any other columns; an empty table gives no rows.
     """
-    docs = docs.drop("topic", "tokens", "probability", "sampled")
-    keys = {c: f"_{c}" for c in exponents}
-    named = docs.withColumn("topic", topic_of(F.coalesce("text", F.lit("")))).withColumn("tokens", F.greatest(estimated_tokens(F.coalesce("text", F.lit(""))), F.lit(1)))
-    named = named.withColumns({k: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c, k in keys.items()})
-    cells = reliable_checkpoint(named.groupBy(*keys.values()).agg(F.sum("tokens").alias("tokens")))
-    fitted = fit_weights(cells, {k: tempered_shares(cells, k, exponents[c]) for c, k in keys.items()})
-    drawn = chances(reliable_checkpoint(fitted), size).select(*keys.values(), "probability")
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    return (named.join(broadcast_if_bounded(reliable_checkpoint(drawn)), list(keys.values()))
-            .withColumn("sampled", draw < F.col("probability"))
-            .select(*docs.columns, "topic", "tokens", "probability", "sampled"))
+    text = F.coalesce("text", F.lit(""))
+    known = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(text)}
+    keys = [f"{c}_key" for c in exponents]
+    named = docs.select(F.struct("*").alias("doc"), known["topic"].alias("topic"), F.greatest(estimated_tokens(text), F.lit(1)).alias("tokens"),
+                        *(F.coalesce(F.concat(F.lit("="), known[c].cast("string")), F.lit("")).alias(k) for c, k in zip(exponents, keys)))
+    cells = reliable_checkpoint(named.groupBy(*keys).agg(F.sum("tokens").alias("tokens")))
+    fitted = fit_weights(cells, {k: tempered_shares(cells, k, exponents[c]) for c, k in zip(exponents, keys)})
+    drawn = chances(reliable_checkpoint(fitted), size).select(*keys, "probability")
+    draw = F.pmod(F.xxhash64(F.col("doc.doc_id"), F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return (named.join(broadcast_if_bounded(reliable_checkpoint(drawn)), keys)
+            .select("doc", "topic", "tokens", "probability", (draw < F.col("probability")).alias("sampled")))

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,35 +128,36 @@ class CharacterModel:
         return grams.select(*columns, (-F.log(p)).cast("float").alias("surprise"))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` (with ``doc_id`` and ``text``) with ``_surprise``, the total
-        of each text, and ``_chars``, its number of characters."""
+        """The rows of ``docs`` (with ``doc_id`` and ``text``) as one column
+        ``doc``, with ``surprise``, the total of each text, and ``chars``, its
+        number of characters."""
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        dealt = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
+        dealt = docs.select(F.struct("*").alias("doc"), block.alias("block"))
 
         def distinct(table: pa.Table) -> pa.Table:
             found = np.unique(np.concatenate([gram for gram, _ in _counted(table["text"])]))
-            return pa.table({"_block": pa.array(np.full(len(found), table["_block"][0].as_py())), "gram": found})
+            return pa.table({"block": pa.array(np.full(len(found), table["block"][0].as_py())), "gram": found})
 
         def add(table: pa.Table, known: pa.Table) -> pa.Table:
             order = np.argsort(known["gram"].to_numpy())
             grams, surprise = known["gram"].to_numpy()[order], known["surprise"].to_numpy()[order]
             totals, chars = [], []
-            for text in table["text"]:
+            for text in pc.struct_field(table["doc"], "text"):
                 found = ngrams(text.as_py())
                 totals.append(float(surprise[np.searchsorted(grams, found)].sum(dtype=np.float64)))
                 chars.append(len(found))
-            return (table.drop_columns("_block").append_column("_surprise", pa.array(totals, pa.float64()))
-                    .append_column("_chars", pa.array(chars, pa.int64())))
+            return pa.table({"doc": table["doc"], "surprise": pa.array(totals, pa.float64()), "chars": pa.array(chars, pa.int64())})
 
-        blocks = dealt.groupBy("_block")
-        known = self.surprises(blocks.applyInArrow(distinct, "_block long, gram long"))
-        schema = T.StructType([*docs.schema.fields, T.StructField("_surprise", T.DoubleType()), T.StructField("_chars", T.LongType())])
-        return blocks.cogroup(known.groupBy("_block")).applyInArrow(add, schema)
+        texts = dealt.select("block", F.col("doc.text").alias("text")).groupBy("block")
+        known = self.surprises(texts.applyInArrow(distinct, "block long, gram long"))
+        schema = T.StructType([dealt.schema["doc"], T.StructField("surprise", T.DoubleType()), T.StructField("chars", T.LongType())])
+        return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(add, schema)
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, prior_chars: int = 100) -> DataFrame:
-    """``docs`` with ``perplexity``, ``adjusted`` and ``threshold`` (per
-    character) and ``accepted``.
+    """The rows of ``docs`` as one column ``doc``, with ``perplexity``,
+    ``adjusted`` and ``threshold`` (per character) and ``accepted``.
 
     The model is trained on the documents in ``trusted_ids`` (``doc_id``).  A
     document is rejected when its adjusted perplexity exceeds the ``quantile``
@@ -165,32 +167,32 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     short text says little about itself.  Languages without trusted text
     (null included) are held to all trusted text; without any trusted text
     everything is accepted.  Null and empty texts are accepted.  Repeated rows
-    are kept and columns of ``docs`` with the names above are replaced.
+    are kept, ``docs`` may have any other columns, and an empty table gives no
+    rows.
     """
-    docs = docs.drop("perplexity", "adjusted", "threshold", "accepted")
     ids = broadcast_if_bounded(trusted_ids.select("doc_id").distinct())
-    trusted = docs.join(ids, "doc_id", "left_semi").select("doc_id", "lang", "text")
+    trusted = docs.select("doc_id", "lang", "text").join(ids, "doc_id", "left_semi")
     model = CharacterModel.train(trusted)
 
     def adjusted(usual):
-        return F.exp((F.col("_surprise") + usual * prior_chars) / (F.col("_chars") + prior_chars))
+        return F.exp((F.col("surprise") + usual * prior_chars) / (F.col("chars") + prior_chars))
 
     # A model knows its own text too well to set limits by it.
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     scored = CharacterModel.train(trusted.where(half)).score(trusted.where(~half))
-    scored = reliable_checkpoint(scored.select("lang", "_surprise", "_chars"))
-    usual = F.sum("_surprise") / F.sum("_chars")
+    scored = reliable_checkpoint(scored.select("doc.lang", "surprise", "chars"))
+    usual = F.sum("surprise") / F.sum("chars")
     everywhere = scored.agg(usual.alias("u")).first().u or 0.0
     by_lang = scored.where("lang is not null").groupBy("lang").agg(usual.alias("usual"))
     limits = (scored.join(broadcast_if_bounded(by_lang), "lang").groupBy("lang", "usual")
               .agg(F.percentile_approx(adjusted(F.col("usual")), quantile, 10_000).alias("threshold")))
     overall = scored.agg(F.percentile_approx(adjusted(F.lit(everywhere)), quantile, 10_000).alias("t")).first().t
-    result = (model.score(docs).join(broadcast_if_bounded(limits), "lang", "left")
-              .withColumn("threshold", F.coalesce("threshold", F.lit(overall), F.lit(float("inf"))))
-              .withColumn("perplexity", F.exp(F.col("_surprise") / F.col("_chars")))
-              .withColumn("adjusted", adjusted(F.coalesce("usual", F.lit(everywhere))))
-              .withColumn("accepted", (F.col("adjusted") <= F.col("threshold")) | (F.trim(F.coalesce("text", F.lit(""))) == "")))
-    return result.select(*docs.columns, "perplexity", "adjusted", "threshold", "accepted")
+    usual = F.coalesce("usual", F.lit(everywhere))
+    threshold = F.coalesce("threshold", F.lit(overall), F.lit(float("inf")))
+    blank = F.trim(F.coalesce("doc.text", F.lit(""))) == ""
+    return (model.score(docs).withColumn("lang", F.col("doc.lang")).join(broadcast_if_bounded(limits), "lang", "left")
+            .select("doc", F.exp(F.col("surprise") / F.col("chars")).alias("perplexity"), adjusted(usual).alias("adjusted"),
+                    threshold.alias("threshold"), ((adjusted(usual) <= threshold) | blank).alias("accepted")))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ _IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SCHEME = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
-_LOGIN = re.compile(r"[^\s/?#@:]{1,64}(?::[^\s/?#@]{0,128})?@[A-Za-z0-9.-]*+(?::[0-9]{1,5})?")
+# What follows a scheme: a login up to the last at-sign, then the host.
+_AUTHORITY = re.compile(r"[^\s/?#]++")
+_HOST = re.compile(r"[A-Za-z0-9.-]*+(?::[0-9]{1,5})?")
 # Words after which an account number or a credential follows.
 CUES = ("iban", "account", "acct", "password", "passwd", "token", "secret", "api_key", "api-key", "api key", "apikey")
 _AFTER_CUE = re.compile(r"(?: (?:no|number|key))?\.?[\"']?[ \t]{0,2}([:=#]?)[ \t]{0,2}([\"']?)", re.IGNORECASE)
@@ -120,8 +122,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             start = at
             while start > max(done["link"], at - 16) and text[start - 1] in _SCHEME:
                 start -= 1
-            if start < at and (m := _LOGIN.match(text, last + 1)):
-                take("link", start, m.end())
+            if start < at and (m := _AUTHORITY.match(text, last + 1)) and (login := m[0].rfind("@")) > 0:
+                take("link", start, _HOST.match(text, m.start() + login + 1).end())
         elif anchor == "key":
             if at >= done["account"] and (m := _KEY_ID.match(text, at)):
                 take("account", at, m.end())
@@ -168,15 +170,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind and
-    ``n_chars`` counted anew where a text changed; null texts stay null."""
+    ``n_chars``, if there is such a column, counted anew where a text changed.
+    Null texts stay null, repeated rows and all other columns stay as they are,
+    and an empty table gives no rows."""
     @F.pandas_udf("string")
     def clean(texts):
         return texts.map(lambda t: redact(t, find_spans(t)), na_action="ignore")
 
-    cleaned = docs.withColumn("_clean", clean("text"))
-    counted = F.when(F.col("_clean") != F.col("text"), F.length("_clean")).otherwise(F.col("n_chars"))
-    return (cleaned.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))
-            .withColumn("text", F.col("_clean")).select(docs.columns))
+    # The row travels in one column, so that its names cannot clash with others.
+    cleaned = docs.select(F.struct("*").alias("doc"), clean("text").alias("clean"))
+    doc = F.col("doc")
+    new = {"text": F.col("clean")}
+    if "n_chars" in docs.columns:
+        counted = F.when(F.col("clean") != doc["text"], F.length("clean")).otherwise(doc["n_chars"])
+        new["n_chars"] = counted.cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*(new.get(c, doc[c]).alias(c) for c in docs.columns))
 
 
 def listed(spans: Column) -> Column:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import blocks
 from ledgerlens.llm.components import smallest_connected
-from ledgerlens.operators.joins import hot_keys, split_hot_join
-from ledgerlens.session import reliable_checkpoint
+from ledgerlens.operators.joins import broadcast_if_bounded, hot_keys, split_hot_join
+from ledgerlens.session import reliable_checkpoint, work_dir
 
 _LOWER = bytes(range(256)).lower()
 # Fingerprints compared with each other in one task; larger buckets are cut.
@@ -176,19 +176,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 3,
 def drop_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the
     smallest ``doc_id`` (nulls last), among equal ids one with a text.  Only
-    texts decide what is a duplicate, so different texts may share an id."""
-    # Two hashes of all columns tell rows apart; null marks keep values in their column.
-    marks = [m for c in docs.columns for m in (F.col(c), F.col(c).isNull())]
-    keyed = docs.withColumns({"_a": F.xxhash64(*marks), "_b": F.xxhash64(F.lit(1), *marks)})
-    prints = _with_prints(keyed.select(F.col("doc_id").cast("long"), F.col("text").isNull().alias("empty"), "_a", "_b", "text"), words)
-    roots = reliable_checkpoint(_linked_prints(prints, radius, BLOCK_ROWS))
-    rooted = reliable_checkpoint(split_hot_join(prints, roots, "fp", hot_keys(prints, "fp")))
-    order = F.struct(F.col("doc_id").isNull().alias("nobody"), "doc_id", "empty", "_a", "_b")
-    first = rooted.groupBy("root").agg(F.min(order).alias("first"))
-    compared = split_hot_join(rooted, first, "root", hot_keys(rooted, "root"))
-    chosen = (F.col("_a") == F.col("first._a")) & (F.col("_b") == F.col("first._b"))
-    dropped = compared.where(~chosen).select("_a", "_b").distinct()
-    repeated = compared.where(chosen).groupBy("_a", "_b").count().where("count > 1").select("_a", "_b")
-    kept = keyed.join(dropped, ["_a", "_b"], "left_anti")
-    once = kept.join(repeated, ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"])
-    return kept.join(repeated, ["_a", "_b"], "left_anti").unionByName(once).select(docs.columns)
+    texts decide what is a duplicate, so different texts may share an id.  All
+    columns return as they came; an empty table gives no rows.
+
+    The rows are first written to the shared folder with numbers that stay
+    theirs when a lost task is run again.  What is kept is decided on numbers
+    and fingerprints alone; texts are read again only for the result.
+    """
+    path = work_dir(docs.sparkSession, "numbered_documents")
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    numbered.write.parquet(path)
+    numbered = docs.sparkSession.read.schema(numbered.schema).parquet(path)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("nobody"), F.col("doc.doc_id").cast("long").alias("doc_id"),
+                     F.col("doc.text").isNull().alias("empty"), "row")
+    prints = _with_prints(numbered.select(order.alias("order"), F.col("doc.text").alias("text")), words)
+    least = prints.groupBy("fp").agg(F.min("order").alias("order"))
+    roots = _linked_prints(prints, radius, BLOCK_ROWS)
+    kept = roots.join(least, "fp").groupBy("root").agg(F.min("order").alias("order")).select("order.row")
+    return numbered.join(broadcast_if_bounded(reliable_checkpoint(kept)), "row", "left_semi").select("doc.*")

@@ -62,6 +62,46 @@ def test_credentials_are_found_to_their_end():
         pii.find_spans(sign * 50_000)
 
 
+def test_logins_in_links_are_found_to_their_end():
+    # All secrets here are made up.
+    for login in ("joe:" + "p4:s" * 250, "n" * 100 + ":" + "x" * 140, ":secret", "joe:p@ss", "joe"):
+        text = f"see https://{login}@host.example:80/x@y and rest"
+        found = [text[a:b] for k, a, b in pii.find_spans(text) if k == "link"]
+        assert found == [f"https://{login}@host.example:80"]
+        assert login not in pii.redact(text, pii.find_spans(text))
+    for sign in ("a://", "a://b", "a://b@", "://@"):
+        pii.find_spans(sign * 50_000)
+
+
+@pytest.fixture(scope="module")
+def odd_columns(spark):
+    """Documents with columns named like those that operators work with."""
+    names = ["usual", "_a", "_b", "_clean", "clean", "_source", "row", "fp", "doc", "block", "surprise", "order", "accepted",
+             "sampled", "topic", "tokens", "probability", "threshold", "source_key"]
+    rows = [(i, f"The old house number {i} stands near the river at joe{i}@mail.example.com", "en", "web") for i in range(20)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, lang string, source string")
+    for i, name in enumerate(names):
+        docs = docs.withColumn(name, F.concat(F.lit(f"{i} "), F.col("doc_id").cast("string")))
+    return docs.withColumn("a.b", F.lit(1)).withColumn("map", F.create_map(F.lit("k"), F.col("doc_id")))
+
+
+def test_stages_keep_columns_of_any_name(spark, odd_columns, scratch_dir):
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    originals = {r.doc_id: r.asDict() for r in odd_columns.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, odd_columns, scratch_dir)
+        assert kept.columns == odd_columns.columns
+        rows = kept.collect()
+        assert rows
+        for r in rows:
+            changed = {"text"} if name == "personal data" else set()
+            assert {k: v for k, v in r.asDict().items() if k not in changed} == {
+                k: v for k, v in originals[r.doc_id].items() if k not in changed}
+        assert stage(spark, odd_columns.where("false"), scratch_dir).count() == 0
+    assert corpus_pipeline.STAGES[-1][1](spark, odd_columns, scratch_dir).count() >= 21
+
+
 def test_redaction_keeps_rows_and_columns(documents):
     docs = documents([(1, "write to joe@mail.example.com now"), (2, None), (3, "nothing here"), (3, "nothing here")])
     found = pii.redact_documents(docs)
@@ -97,7 +137,7 @@ def test_rare_scripts_are_told_apart(documents):
     good = [(i, sentence(), "zh", "web") for i in range(300)]
     bad = [(1000 + i, "".join(chance.sample(t, len(t))), "zh", "web") for i, (_, t, *_) in enumerate(good[:30])]
     docs = documents(good + bad)
-    judged = perplexity.judge_quality(docs, docs.where("doc_id < 200").select("doc_id")).collect()
+    judged = perplexity.judge_quality(docs, docs.where("doc_id < 200").select("doc_id")).select("doc.*", "accepted").collect()
     assert not any(r.accepted for r in judged if r.doc_id >= 1000)
     assert sum(r.accepted for r in judged if 200 <= r.doc_id < 1000) >= 90
 
@@ -107,7 +147,7 @@ def test_quality_keeps_held_out_prose_and_rejects_junk(spark, documents, prose):
     junk = [(1000 + i, " | ".join(prose(40).upper().split())) for i in range(30)]
     odd = [(2000, None), (2001, ""), (2002, prose(50), None, None), (2003, prose(50), "xx", "web"), (None, prose(50))]
     docs = documents(good + junk + odd)
-    judged = perplexity.judge_quality(docs, docs.where("doc_id < 150").select("doc_id"))
+    judged = perplexity.judge_quality(docs, docs.where("doc_id < 150").select("doc_id")).select("doc.*", "accepted")
     assert judged.count() == len(good + junk + odd)
     accepted = defaultdict(list)
     for r in judged.collect():
@@ -131,7 +171,7 @@ def test_fitted_weights_meet_their_targets(spark):
 
 def test_mixture_samples_by_probability(documents, prose):
     rows = [(i, prose(20), "en" if i % 3 else None, "big" if i % 10 else "small") for i in range(3000)]
-    mixed = mixing.mix_documents(documents(rows), {"source": 0.5, "lang": 1.0, "topic": 1.0}).collect()
+    mixed = mixing.mix_documents(documents(rows), {"source": 0.5, "lang": 1.0, "topic": 1.0}).select("doc.*", "probability", "sampled").collect()
     assert len(mixed) == 3000
     big = [r for r in mixed if r.source == "big"]
     assert all(r.probability == 1 or r.source == "big" for r in mixed if r.lang)
@@ -143,7 +183,7 @@ def test_a_rare_source_leaves_the_others_their_chances(documents, prose):
     rows = [(i, prose(50), "en", "big" if i % 4 else "small") for i in range(2000)]
     exponents = {"source": 0.8, "lang": 0.9, "topic": 1.0}
     for more in ([], [(5000, prose(10), "en", "rare")]):
-        mixed = mixing.mix_documents(documents(rows + more), exponents, size=0.85).collect()
+        mixed = mixing.mix_documents(documents(rows + more), exponents, size=0.85).select("doc.*", "tokens", "probability").collect()
         total = sum(r.tokens for r in mixed)
         assert math.isclose(sum(r.tokens * r.probability for r in mixed), 0.85 * total, rel_tol=1e-6)
         assert all(r.probability == 1 for r in mixed if r.source == "rare")
