@@ -19,7 +19,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Documents that read like the trusted ones of their language."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     judged = perplexity.judge_quality(docs, perplexity.trusted_documents(labels))
-    return judged.where("accepted").select(docs.columns)
+    return judged.where("accepted").select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample in which large sources and languages weigh less."""
-    return mixing.mix_documents(docs, jobs.MIXTURE, jobs.MIXTURE_SIZE).where("sampled").select(docs.columns)
+    return mixing.mix_documents(docs, jobs.MIXTURE, jobs.MIXTURE_SIZE).where("sampled").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
