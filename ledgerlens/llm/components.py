@@ -5,39 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import reliable_checkpoint
 
 
-def _star(links: DataFrame) -> DataFrame:
-    """Links (a > b) after every node points to its smallest neighbour and so
-    do its larger neighbours (large star), then its smaller ones (small star)."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-             .where("a <> b").distinct())
-    least = large.groupBy("a").agg(F.min("b").alias("m"))
-    small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return small.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
-
-
-def smallest_connected(links: DataFrame, most_rounds: int = 100) -> DataFrame:
+def smallest_connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected to, for every
-    node of ``links`` (columns ``a``, ``b``, both long and not null).
-
-    Alternates large-star and small-star steps (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014), each checkpointed to the shared
-    folder, until a step changes nothing.  Raises if that takes more than
-    ``most_rounds``.
-    """
-    links = reliable_checkpoint(links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    digest = F.struct(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))"), F.sum(F.xxhash64("b", "a") % 1_000_003))
-    before = links.agg(digest).first()[0]
-    for _ in range(most_rounds):
-        links = reliable_checkpoint(_star(links))
-        after = links.agg(digest).first()[0]
-        if after == before:
-            roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
-        before = after
-    raise RuntimeError(f"components did not settle in {most_rounds} rounds")
+    node of ``links`` (columns ``a``, ``b``, both long and not null)."""
+    links = reliable_checkpoint(links.select("a", "b").distinct())
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return connected_components(nodes, links.toDF("src", "dst")).withColumnRenamed("component", "root")

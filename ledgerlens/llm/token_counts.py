@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tokens import Vocabulary, text_chunks
+from ledgerlens.operators.joins import hot_keys, split_hot_join
 
 CACHE = "version string, digest binary, n_tokens long"
 
@@ -78,5 +79,6 @@ def count_document_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_path: s
     distinct = misses.groupBy("digest").agg(F.first("text").alias("text"))
     _count_tokens(distinct, vocabulary).write.mode("append").parquet(cache_path)
     sized = keyed.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
-    return (sized.join(read_cache(spark, cache_path, vocabulary.version), "digest")
+    counts = read_cache(spark, cache_path, vocabulary.version)
+    return (split_hot_join(sized, counts, "digest", hot_keys(sized, "digest"))
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

@@ -9,6 +9,7 @@ joins is then verified and counted exactly.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import blocks
 from ledgerlens.llm.components import smallest_connected
+from ledgerlens.operators.joins import hot_keys, split_hot_join
 from ledgerlens.session import reliable_checkpoint
 
+_LOG = logging.getLogger(__name__)
+
 # Vectors dealt to a shard on average for each of its overlaps, and the most
 # pivots; beyond that many vectors shards grow and are compared in blocks.
 SHARD_ROWS = 1000
@@ -193,26 +197,37 @@ def _verified_counts(points: DataFrame, roots: DataFrame, threshold: float) -> D
     return blocks.map_blocks(spread, "root", count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def audited_recall(points: DataFrame, counts: DataFrame, threshold: float, queries: int = 256) -> float:
-    """Share of the links of ``queries`` points, chosen by a hash of their id,
-    that ``counts`` (``id``, ``n``) has; the truth is found by brute force."""
+def audited_recall(points: DataFrame, counts: DataFrame, threshold: float, linked: int = 100,
+                   queries: int = 256, most_queries: int = 4096) -> float | None:
+    """How many of a point's links ``counts`` (``id``, ``n``) has, as a mean over
+    points that have any, by brute force; None if none was met.
+
+    Points are drawn by a hash of their id, ever more of them until ``linked``
+    have links, all were seen or ``most_queries`` are reached.
+    """
     chosen = points.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(queries)
     rows = chosen.join(counts, "id", "left").select("id", "vector", F.coalesce("n", F.lit(0)).alias("n")).toArrow()
     if not rows.num_rows:
-        return 1.0
+        return None
     sent = points.sparkSession.sparkContext.broadcast((rows.column("id").to_numpy(), unit_rows(rows.column("vector"))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, units = sent.value
         n = np.zeros(len(ids), np.int64)
         for batch in batches:
-            linked = unit_rows(batch.column(1)) @ units.T >= threshold
-            linked &= batch.column(0).to_numpy()[:, None] != ids
-            n += batch.column(2).to_numpy() @ linked
-        yield pa.RecordBatch.from_arrays([pa.array([int(n.sum())])], ["n"])
+            for start in range(0, batch.num_rows, 2048):
+                part = batch.slice(start, 2048)
+                near = unit_rows(part.column(1)) @ units.T >= threshold
+                near &= part.column(0).to_numpy()[:, None] != ids
+                n += part.column(2).to_numpy() @ near
+        met = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[met]), pa.array(n[met])], ["id", "n"])
 
-    true = points.select("id", "vector", "copies").mapInArrow(count, "n long").agg(F.sum("n")).first()[0]
-    return sum(rows.column("n").to_pylist()) / true if true else 1.0
+    true = points.select("id", "vector", "copies").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
+    if len(true) < linked and queries < most_queries and rows.num_rows == queries:
+        return audited_recall(points, counts, threshold, linked, 4 * queries, most_queries)
+    found = dict(zip(rows.column("id").to_pylist(), rows.column("n").to_pylist()))
+    return sum(found[i] / n for i, n in true) / len(true) if true else None
 
 
 def near_duplicate_vectors(vectors: DataFrame, column: str = "embedding", threshold: float = 0.9,
@@ -223,9 +238,10 @@ def near_duplicate_vectors(vectors: DataFrame, column: str = "embedding", thresh
     ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest ``vec_id`` reachable by links and ``kept`` marks the vector
     that stands for its component.  Equal vectors are searched once.  The
-    search is audited against brute force on a few vectors and repeated with
-    twice the overlap until it finds ``least_recall`` of their links; no pair
-    below the threshold is ever counted.
+    search is audited against brute force on some vectors and repeated with
+    twice the overlap until it finds ``least_recall`` of their links; the log
+    tells what was measured, or that too few links exist to measure it.  No
+    pair below the threshold is ever counted.
 
     Vectors that are null, all zero, or hold a null or non-finite component
     link with nothing.  Shorter vectors are filled with zeros.  Of repeated ids
@@ -244,13 +260,18 @@ def near_duplicate_vectors(vectors: DataFrame, column: str = "embedding", thresh
     while True:
         roots = smallest_connected(_links(points, threshold, overlap))
         counts = reliable_checkpoint(_verified_counts(points, roots, threshold))
-        if overlap >= MOST_PIVOTS or audited_recall(points, counts, threshold) >= least_recall:
+        recall = audited_recall(points, counts, threshold)
+        _LOG.info("Recall of links: %s", "not measurable, as no vector of the sample has any" if recall is None else f"{recall:.3f}")
+        if overlap >= MOST_PIVOTS or recall is None or recall >= least_recall:
             break
         overlap *= 2
     results = (points.join(counts, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
                .select("vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("root", "id").alias("component_id")))
-    return (named.join(results, "vector", "left")
+    # A vector that a third of all rows share is not dealt to one task.
+    sound = named.where("vector is not null")
+    joined = split_hot_join(sound, results, "vector", hot_keys(sound, "vector"))
+    return (joined.unionByName(named.where("vector is null"), allowMissingColumns=True)
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -133,3 +133,16 @@ def test_vector_links(spark, monkeypatch, shard_rows):
     assert all((r.n_links, r.component_id, r.kept) == (0, i, True) for i, r in found.items() if i < 5 and i)
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
     assert vector_graph.near_duplicate_vectors(table.where("false")).count() == 0
+
+
+def test_recall_is_measured_or_said_to_be_unknown(spark):
+    # Made-up vectors: pairs of close ones among many that are far from all others.
+    chance = np.random.default_rng(4)
+    far = chance.normal(size=(1500, 64))
+    close = far[:40] + chance.normal(size=(40, 64)) * 0.01
+    rows = [(i, v.tolist(), 1) for i, v in enumerate([*far, *close])]
+    points = spark.createDataFrame(rows, "id long, vector array<double>, copies long")
+    counts = spark.createDataFrame([(i, 1) for i in (*range(30), *range(1500, 1530))], "id long, n long")
+    assert vector_graph.audited_recall(points, counts, 0.9) == pytest.approx(0.75)
+    assert vector_graph.audited_recall(points.where("id < 1500"), counts, 0.9) is None
+    assert vector_graph.audited_recall(points.where("false"), counts, 0.9) is None
