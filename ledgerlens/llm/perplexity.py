@@ -28,7 +28,7 @@ UNITS = 1 << 16
 # Bytes of text whose n-grams are looked up together.
 BLOCK_BYTES = 8_000_000
 # N-grams sorted at a time.
-_SORTED = 4_000_000
+_SORTED = 1_000_000
 
 
 def ngrams(text: str | None) -> np.ndarray:
@@ -136,7 +136,7 @@ class CharacterModel:
         dealt = docs.select(F.struct("*").alias("doc"), block.alias("block"))
 
         def distinct(table: pa.Table) -> pa.Table:
-            found = np.unique(np.concatenate([gram for gram, _ in _counted(table["text"])]))
+            found = np.unique(np.concatenate([gram for gram, _ in _counted(pc.struct_field(table["doc"], "text"))]))
             return pa.table({"block": pa.array(np.full(len(found), table["block"][0].as_py())), "gram": found})
 
         def add(table: pa.Table, known: pa.Table) -> pa.Table:
@@ -149,10 +149,11 @@ class CharacterModel:
                 chars.append(len(found))
             return pa.table({"doc": table["doc"], "surprise": pa.array(totals, pa.float64()), "chars": pa.array(chars, pa.int64())})
 
-        texts = dealt.select("block", F.col("doc.text").alias("text")).groupBy("block")
-        known = self.surprises(texts.applyInArrow(distinct, "block long, gram long"))
+        # Both uses of the blocks read one shuffle.
+        blocks = dealt.groupBy("block")
+        known = self.surprises(blocks.applyInArrow(distinct, "block long, gram long"))
         schema = T.StructType([dealt.schema["doc"], T.StructField("surprise", T.DoubleType()), T.StructField("chars", T.LongType())])
-        return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(add, schema)
+        return blocks.cogroup(known.groupBy("block")).applyInArrow(add, schema)
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, prior_chars: int = 100) -> DataFrame:

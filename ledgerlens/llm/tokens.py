@@ -136,20 +136,25 @@ def _only_lowers_ascii(spec: dict) -> bool:
 
 
 class Vocabulary:
-    """A tokenizer file, its digest, and a handle that tasks encode with."""
+    """A tokenizer file, its digest, and a handle that tasks encode with.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Python workers keep the ids of up to ``word_memo`` words as long as they
+    live, also while they run later stages of a job.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, word_memo: int = WORD_MEMO):
         with open(path, encoding="utf-8") as f:
             definition = f.read()
         self.version = hashlib.sha256(definition.encode()).hexdigest()
         self.size = Tokenizer.from_str(definition).get_vocab_size()
         self._definition = spark.sparkContext.broadcast(definition)
+        self._word_memo = word_memo
 
     def encoder(self) -> TextEncoder:
         """This worker's encoder, made at first use.  Call it inside tasks."""
         if self.version not in _encoders:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
-            _encoders[self.version] = TextEncoder(self._definition.value)
+            _encoders[self.version] = TextEncoder(self._definition.value, self._word_memo)
         return _encoders[self.version]
 
 
