@@ -14,6 +14,9 @@ from ledgerlens.llm import jobs, mixing, packing, perplexity, pii, simhash
 from ledgerlens.llm.tokens import Vocabulary, vocabulary_path
 from ledgerlens.session import work_dir
 
+# Words whose ids a Python worker keeps; other stages need memory in the same worker.
+REMEMBERED_WORDS = 300_000
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that read like the trusted ones of their language."""
@@ -39,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of documents in sequences of at most 1,024 tokens, with their ids."""
-    return packing.pack_documents(docs, Vocabulary(spark, vocabulary_path("byte_bpe_50k.json")))
+    return packing.pack_documents(docs, Vocabulary(spark, vocabulary_path("byte_bpe_50k.json"), REMEMBERED_WORDS))
 
 
 STAGES = [
