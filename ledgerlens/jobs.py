@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import activity, blocks as block_plans, building_blocks
 from ledgerlens.plans import contracts as contract_plans
-from ledgerlens.plans import flows, fraud, forks, gas, models, network, quality, reports
+from ledgerlens.plans import flows, fraud, forks, gas, models, network, quality, reports, taint
 from ledgerlens.session import work_dir
 from ledgerlens.sources import ingest, raw_lines, schemas
 from ledgerlens.sources.tables import (
@@ -424,6 +424,14 @@ def address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.address_components(_tx(spark, tables_dir))
 
 
+def address_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.address_communities(_tx(spark, tables_dir))
+
+
+def scam_money_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return taint.scam_money_share(_tx(spark, tables_dir), load_scams(spark, tables_dir))
+
+
 def scam_taint_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.scam_taint_hops(_tx(spark, tables_dir), load_scams(spark, tables_dir))
 

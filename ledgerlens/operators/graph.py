@@ -8,6 +8,8 @@ step, not the whole computation, and plans stay small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +77,9 @@ def index_nodes(nodes: DataFrame) -> DataFrame:
 
 
 def edges_to_ids(edges: DataFrame, index: DataFrame,
-                 broadcast_max_nodes: int = BROADCAST_RANKS_MAX_NODES) -> DataFrame:
-    """Replace the ``src`` and ``dst`` addresses of edges by their ids.
+                 broadcast_max_nodes: int = BROADCAST_RANKS_MAX_NODES, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace the ``src`` and ``dst`` addresses of edges by their ids, keeping
+    the columns ``keep``.
 
     Up to ``broadcast_max_nodes`` nodes (counted) the index is broadcast;
     beyond, hot senders and recipients (an exchange, a token contract) meet
@@ -86,10 +89,10 @@ def edges_to_ids(edges: DataFrame, index: DataFrame,
     by_dst = index.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
     if index.count() <= broadcast_max_nodes:
         return (edges.join(F.broadcast(by_src), "src").join(F.broadcast(by_dst), "dst")
-                .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
+                .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), *keep))
     with_src = split_hot_join(edges, by_src, "src", _checkpoint(hot_keys(edges, "src")))
     with_both = split_hot_join(with_src, by_dst, "dst", _checkpoint(hot_keys(edges, "dst")))
-    return with_both.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    return with_both.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), *keep)
 
 
 def ids_to_nodes(df: DataFrame, index: DataFrame, columns) -> DataFrame:
@@ -258,6 +261,18 @@ def hops_from(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFram
     return visited
 
 
+def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every ``node`` of ``seeds`` and all that a chain of directed edges leads
+    to from there, however long."""
+    visited = frontier = _checkpoint(seeds.select("node").distinct())
+    hot = _checkpoint(hot_keys(edges, "src"))
+    while not frontier.isEmpty():
+        reached = split_hot_semi_join(edges, frontier.select(F.col("node").alias("src")), "src", hot)
+        frontier = _checkpoint(reached.select(F.col("dst").alias("node")).distinct().join(visited, "node", "left_anti"))
+        visited = _checkpoint(visited.unionByName(frontier))
+    return visited
+
+
 # ------------------------------------------------------------------ 3-cycles
 
 def directed_triangles(edges: DataFrame,

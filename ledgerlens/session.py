@@ -71,3 +71,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder of the shared space and read
+    back.
+
+    Like :func:`reliable_checkpoint`, but the planner starts afresh: it carries
+    the constraints of a checkpointed table on, and after many rounds of joins
+    on renamed columns planning takes longer than the work.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
