@@ -365,9 +365,9 @@ def transaction_block_time_mismatch(spark: SparkSession, tables_dir: str) -> Dat
 
 def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "ingest_transactions")
-    valid, _ = ingest.ingest_transactions(_tx(spark, tables_dir), f"{base}/transactions",
-                                          f"{base}/rejects")
-    return valid
+    ingest.ingest_transactions(_tx(spark, tables_dir), f"{base}/transactions", f"{base}/rejects")
+    ingest.publish_ingested(spark, f"{base}/transactions", "ingested_transfers")
+    return spark.table("ingested_transfers")
 
 
 def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from ledgerlens.functions import epoch_month, is_hex_address
 from ledgerlens.plans.contracts import contract_registry
 from ledgerlens.sources import schemas
 from ledgerlens.sources.schemas import TRANSACTION_COLUMNS
-from ledgerlens.sources.loads import read_loads, write_load
+from ledgerlens.sources.loads import latest_attempts, read_loads, write_load
+from ledgerlens.sources.published import publish_view
 
 # Validation rules of a transfer row, in the order they are checked.
 REJECT_RULES = [
@@ -83,6 +84,14 @@ def ingest_transactions(tx: DataFrame, table_dir: str, rejects_dir: str,
     return read_ingested(spark, table_dir), load_rejects(tx, rejects_dir, load_id)
 
 
+def publish_ingested(spark: SparkSession, table_dir: str, name: str) -> None:
+    """Show the newest finished attempt of every load to SQL readers as the
+    view ``name``, whose months are text."""
+    attempts = latest_attempts(spark, table_dir).collect()
+    publish_view(spark, name, VALID_SCHEMA,
+                 {f"{table_dir.rstrip('/')}/data/load_id={a.load_id}/attempt={a.attempt}": None for a in attempts})
+
+
 def load_rejects(tx: DataFrame, rejects_dir: str, load_id: str = "full") -> DataFrame:
     """Load only the invalid rows of a transfer export, each with its reason."""
     write_load(transaction_rejects(tx), rejects_dir, load_id)
