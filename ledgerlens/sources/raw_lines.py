@@ -18,6 +18,8 @@ CONTRACT_FIELDS = 5
 # Base-10 integer; a finite decimal number, plain or in exponent notation.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# What nearly all amounts look like; others are taken apart digit by digit.
+PLAIN_PATTERN = r"^[0-9]{1,38}\z"
 BOOLEAN_PATTERN = r"^(?i)(true|false)\z"
 
 
@@ -55,7 +57,8 @@ def _is_whole_number(text: Column) -> Column:
     """
     digits, decimals, power = _number_parts(text)
     zeros = F.length(digits) - F.length(F.regexp_replace(digits, r"0+\z", ""))
-    return text.rlike(NUMBER_PATTERN) & (digits.rlike(r"^0*\z") | (decimals - power <= zeros))
+    whole = text.rlike(NUMBER_PATTERN) & (digits.rlike(r"^0*\z") | (decimals - power <= zeros))
+    return F.when(text.rlike(PLAIN_PATTERN), True).otherwise(whole)
 
 
 def _wei(text: Column) -> Column:
@@ -68,7 +71,8 @@ def _wei(text: Column) -> Column:
     # The value is below ten to this power and, unless zero, at least a tenth of it.
     size = F.length(F.regexp_replace(digits, "^0+", "")) - decimals + power
     small = digits.rlike(r"^0*\z") | (size < 0)
-    return F.when(small, F.lit(0).cast(WEI_TYPE)).when(size <= 38, F.when(size.between(0, 38), text).try_cast(WEI_TYPE))
+    return (F.when(text.rlike(PLAIN_PATTERN), text.try_cast(WEI_TYPE)).when(small, F.lit(0).cast(WEI_TYPE))
+            .when(size <= 38, F.when(size.between(0, 38), text).try_cast(WEI_TYPE)))
 
 
 def parse_ledger_lines(lines: DataFrame) -> DataFrame:
