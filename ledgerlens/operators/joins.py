@@ -57,3 +57,20 @@ def split_hot_semi_join(big: DataFrame, keys: DataFrame, key: str, hot: DataFram
     big_cold = big.join(hot_b, key, "left_anti")
     keys_hot = F.broadcast(keys.join(hot_b, key, "left_semi"))
     return big_hot.join(keys_hot, key, "left_semi").unionByName(big_cold.join(keys, key, "left_semi"))
+
+
+def left_lookup(big: DataFrame, small: DataFrame, key: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Left join of ``big`` to ``small`` (one row per ``key``) that no key can
+    pile up in one task.
+
+    Up to ``max_rows`` rows ``small`` is broadcast.  Beyond, hot keys meet a
+    broadcast of their own few rows, and rows without a key, which match
+    nothing, are not shuffled at all.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), key, "left")
+    known = big.where(F.col(key).isNotNull())
+    hot = F.broadcast(hot_keys(known, key))
+    found = known.join(hot, key, "left_semi").join(F.broadcast(small.join(hot, key, "left_semi")), key, "left")
+    others = known.join(hot, key, "left_anti").join(small, key, "left")
+    return found.unionByName(others).unionByName(big.where(F.col(key).isNull()), allowMissingColumns=True)

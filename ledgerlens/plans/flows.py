@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.address import is_hex_address, normalize_address
 from ledgerlens.functions.time import epoch_month
 from ledgerlens.operators.graph import connected_components
-from ledgerlens.operators.joins import broadcast_if_bounded
+from ledgerlens.operators.joins import broadcast_if_bounded, left_lookup
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans.fraud import flagged_addresses
 from ledgerlens.session import reliable_checkpoint
@@ -29,7 +29,7 @@ def contract_first_callers(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     created = contracts.groupBy(F.col("address").alias("contract")).agg(F.min("block_number").alias("creation_block"))
     calls = (tx.where("from_address is not null").groupBy(F.col("to_address").alias("contract"), "from_address", "block_number")
              .agg(F.count(F.lit(1)).alias("n")))
-    callers = (calls.join(created, "contract").where("block_number >= creation_block")
+    callers = (left_lookup(calls, created, "contract").where("block_number >= creation_block")
                .groupBy("contract", "from_address", "creation_block")
                .agg(F.min("block_number").alias("first_call_block"), F.sum("n").alias("num_calls")))
     per_block = callers.groupBy("contract", "first_call_block").agg(F.count(F.lit(1)).alias("n"))
@@ -133,14 +133,13 @@ def enriched_transfers(tx: DataFrame, blocks: DataFrame, contracts: DataFrame, s
     """
     miners = broadcast_if_bounded(blocks.groupBy(F.col("number").alias("block_number")).agg(F.min("miner").alias("miner")))
     kind = F.when(F.max("is_erc20"), "erc20").when(F.max("is_erc721"), "erc721").otherwise("contract")
-    kinds = broadcast_if_bounded(contracts.where("address is not null").groupBy(F.col("address").alias("to_address"))
-                                 .agg(kind.alias("kind")))
+    kinds = contracts.where("address is not null").groupBy(F.col("address").alias("to_address")).agg(kind.alias("kind"))
     flagged = flagged_addresses(scams).select("address").distinct()
-    reported = {c: broadcast_if_bounded(flagged.select(F.col("address").alias(c), F.lit(True).alias(f"_{c}")))
+    reported = {c: flagged.select(F.col("address").alias(c), F.lit(True).alias(f"_{c}"))
                 for c in ("from_address", "to_address")}
-    wide = tx.join(miners, "block_number", "left").join(kinds, "to_address", "left")
+    wide = left_lookup(tx.join(miners, "block_number", "left"), kinds, "to_address")
     for column, table in reported.items():
-        wide = wide.join(table, column, "left")
+        wide = left_lookup(wide, table, column)
     fee = (F.col("gas").cast("decimal(19,0)") * F.col("gas_price")).cast(WEI)
     return wide.select(
         *TRANSACTION_COLUMNS, epoch_month("block_timestamp").alias("month"), "miner",
