@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import activity, blocks as block_plans, building_blocks
 from ledgerlens.plans import contracts as contract_plans
-from ledgerlens.plans import flows, fraud, forks, gas, models, network, quality, reports, taint
+from ledgerlens.plans import flows, fraud, forks, gas, holdings, models, network, origins, quality, reports, taint
 from ledgerlens.session import work_dir
 from ledgerlens.sources import ingest, raw_lines, schemas
 from ledgerlens.sources.tables import (
@@ -399,6 +399,22 @@ def month_end_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.month_end_balances(_tx(spark, tables_dir))
 
 
+def holdings_concentration_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holdings.holdings_concentration_by_month(_tx(spark, tables_dir))
+
+
+def money_holding_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holdings.money_holding_time(_tx(spark, tables_dir))
+
+
+def address_funding_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return origins.address_funding_origins(_tx(spark, tables_dir))
+
+
+def deposit_address_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return origins.deposit_address_owners(_tx(spark, tables_dir))
+
+
 def scam_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.scam_campaigns(_tx(spark, tables_dir), load_scams(spark, tables_dir))
 
@@ -514,6 +530,12 @@ def streaming_address_sessions(spark: SparkSession, tables_dir: str) -> DataFram
                        sj.start_address_sessions, sj.read_address_sessions)
 
 
+def streaming_session_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_stream(spark, "streaming_session_changes", _tx_stream(spark, tables_dir),
+                       sj.start_session_changes,
+                       lambda s, out: sj.read_appended(s, out, sj.SESSION_CHANGE_SCHEMA))
+
+
 def streaming_miner_blocks_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     blocks = _table_stream(spark, tables_dir, BLOCKS_TABLE, schemas.BLOCKS)
     return _run_stream(spark, "streaming_miner_blocks_per_hour", blocks,

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     LongType,
     StringType,
     StructField,
@@ -183,17 +184,22 @@ SESSION_STATE = StructType([
     StructField("counts", ArrayType(LongType()))])
 
 
+def _sender_sessions(tx: DataFrame):
+    """Arriving transfers as short sessions, grouped by sender."""
+    # Ship the state functions with the query, so Python workers need no
+    # installed copy of this package.
+    cloudpickle.register_pickle_by_value(session_state)
+    timed = tx.where(F.col("block_timestamp").isNotNull() & F.col("from_address").isNotNull())
+    return (timed.select("from_address", "block_timestamp")
+            .mapInPandas(session_state.sessions_of_arrivals, SESSION_SCHEMA).groupBy("from_address"))
+
+
 def start_address_sessions(tx: DataFrame, out_dir: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Per sender, sessions of transfers separated by more than half an hour
     of silence, kept as state so late rows can merge or extend sessions."""
-    # Ship the state function with the query, so Python workers need no
-    # installed copy of this package.
-    cloudpickle.register_pickle_by_value(session_state)
-    timed = tx.where(F.col("block_timestamp").isNotNull() & F.col("from_address").isNotNull())
-    sessions = (timed.select("from_address", "block_timestamp").groupBy("from_address")
-                .applyInPandasWithState(session_state.update_sender_sessions, SESSION_SCHEMA, SESSION_STATE,
-                                        "update", GroupStateTimeout.NoTimeout))
+    sessions = _sender_sessions(tx).applyInPandasWithState(
+        session_state.update_sender_sessions, SESSION_SCHEMA, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
     writer = sessions.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
     return _start(writer, checkpoint, available_now)
 
@@ -202,6 +208,31 @@ def read_address_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest_groups(spark, out_dir, SESSION_SCHEMA, ["from_address"])
 
 
+SESSION_CHANGE_SCHEMA = StructType([
+    *SESSION_SCHEMA.fields, StructField("version", LongType()), StructField("removed", BooleanType())])
+SESSION_CHANGE_STATE = StructType([*SESSION_STATE.fields, StructField("version", LongType())])
+
+
+def start_session_changes(tx: DataFrame, out_dir: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """The sessions of :func:`start_address_sessions` as a log of changes: a
+    session is written when it appears or grows, and withdrawn when a late
+    transfer joins it to an earlier one.
+
+    The log is a plain folder of Parquet files to which every batch is added
+    exactly once, also over restarts.
+    """
+    changes = _sender_sessions(tx).applyInPandasWithState(
+        session_state.update_session_changes, SESSION_CHANGE_SCHEMA, SESSION_CHANGE_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    return _append(changes, out_dir, checkpoint, available_now)
+
+
+def sessions_from_changes(changes: DataFrame) -> DataFrame:
+    """The sessions that stand after a log of changes."""
+    newest = F.max_by(F.struct("session_end", "num_transfers", "removed"), "version").alias("s")
+    return (changes.groupBy("from_address", "session_start").agg(newest).where("not s.removed")
+            .select("from_address", "session_start", "s.session_end", "s.num_transfers"))
 
 
 # Final results of the streams once every row has arrived, stated in SQL

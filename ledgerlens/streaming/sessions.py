@@ -2,11 +2,12 @@
 
 A session is a maximal run of a sender's transfer times in which each time
 is at most ``gap`` seconds after the previous one.  The state of a sender is
-its list of sessions (start, end, transfers); arriving times are folded in
-chunk by chunk, and sessions that come within ``gap`` of each other merge,
-so the result does not depend on arrival order and late rows may join or
-extend earlier sessions.  The list is bounded by the time span divided by
-``gap``, not by the number of transfers.
+its list of sessions (start, end, transfers); arriving times are cut into
+sessions where they are read, and only those travel to the sender's state.
+Sessions that come within ``gap`` of each other merge, so the result does not
+depend on arrival order and late rows may join or extend earlier sessions.
+The list is bounded by the time span divided by ``gap``, not by the number of
+transfers.
 """
 
 from __future__ import annotations
@@ -49,22 +50,67 @@ def merge_sessions(a, b, gap: int = SESSION_GAP_SECONDS):
     return new_starts, new_ends, new_counts
 
 
+def sessions_of_arrivals(chunks: Iterator[pd.DataFrame], gap: int = SESSION_GAP_SECONDS) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` function: the sessions inside each chunk of arriving
+    transfers, so that a busy sender costs a few rows, not one a transfer."""
+    for chunk in chunks:
+        rows = chunk.sort_values(["from_address", "block_timestamp"])
+        same_sender = rows["from_address"].eq(rows["from_address"].shift())
+        session = (~(same_sender & (rows["block_timestamp"].diff() <= gap))).cumsum()
+        yield (rows.groupby(session.to_numpy())
+               .agg(from_address=("from_address", "first"), session_start=("block_timestamp", "min"),
+                    session_end=("block_timestamp", "max"), num_transfers=("block_timestamp", "size")))
+
+
+def _fold(current, chunks: Iterator[pd.DataFrame]):
+    for chunk in chunks:
+        arrived = tuple(chunk[c].to_numpy(dtype=np.int64) for c in ("session_start", "session_end", "num_transfers"))
+        current = merge_sessions(current, arrived)
+    return current
+
+
+def _stored(state, fields: int):
+    if not state.exists:
+        return (np.empty(0, np.int64),) * fields
+    return tuple(np.asarray(v, np.int64) for v in state.get[:fields])
+
+
 def update_sender_sessions(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``applyInPandasWithState`` function: fold a batch of a sender's times
-    into its sessions and emit all its sessions."""
+    """``applyInPandasWithState`` function: fold a batch of a sender's
+    sessions into its state and emit all its sessions."""
     (sender,) = key
-    if state.exists:
-        s, e, c = state.get
-        current = (np.asarray(s, np.int64), np.asarray(e, np.int64), np.asarray(c, np.int64))
-    else:
-        current = (np.empty(0, np.int64),) * 3
-    for chunk in chunks:
-        times = chunk["block_timestamp"].dropna().to_numpy(dtype=np.int64)
-        current = merge_sessions(current, sessions_of_times(times))
-    state.update((current[0].tolist(), current[1].tolist(), current[2].tolist()))
+    current = _fold(_stored(state, 3), chunks)
+    state.update(tuple(v.tolist() for v in current))
     yield pd.DataFrame({
         "from_address": [sender] * len(current[0]),
         "session_start": current[0],
         "session_end": current[1],
         "num_transfers": current[2],
     })
+
+
+def session_changes(before, after) -> pd.DataFrame:
+    """What turns the session list ``before`` into ``after``: new and changed
+    sessions, and those whose start no longer begins one as ``removed``."""
+    old = pd.DataFrame(dict(zip(("session_start", "session_end", "num_transfers"), before)))
+    new = pd.DataFrame(dict(zip(("session_start", "session_end", "num_transfers"), after)))
+    # Transfers are only ever added, so a session changed if its count did.
+    known = new.merge(old[["session_start", "num_transfers"]], "left", "session_start", suffixes=("", "_before"))
+    changed = new[(known["num_transfers"] != known["num_transfers_before"]).to_numpy()]
+    gone = old[~old["session_start"].isin(new["session_start"])]
+    return pd.concat([changed.assign(removed=False), gone.assign(removed=True)], ignore_index=True)
+
+
+def update_session_changes(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """``applyInPandasWithState`` function: fold a batch of a sender's
+    sessions into its state and emit only what changed.
+
+    All changes of one batch carry the same version, the number of batches in
+    which the sender was active.
+    """
+    (sender,) = key
+    before = _stored(state, 3)
+    version = (state.get[3] if state.exists else 0) + 1
+    after = _fold(before, chunks)
+    state.update((*(v.tolist() for v in after), version))
+    yield session_changes(before, after).assign(from_address=sender, version=version)

@@ -3,14 +3,16 @@ nor double-count rows, and sessions against a brute-force split."""
 
 import os
 
+import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.sources import schemas
 from ledgerlens.sources.tables import load_transactions
 from ledgerlens.streaming import jobs as sj
-from ledgerlens.streaming.sessions import merge_sessions, sessions_of_times
+from ledgerlens.streaming.sessions import merge_sessions, session_changes, sessions_of_times
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for, tables_dir
 
@@ -103,6 +105,49 @@ def test_session_merge_joins_late_times():
     assert list(zip(s, e, c)) == [(0, 3000, 4), (5000, 5000, 1)]
 
 
+def test_session_changes_list_only_what_changed():
+    before = sessions_of_times(np.array([0, 5000, 7000, 20000]))
+    after = merge_sessions(before, sessions_of_times(np.array([6000, 30000])))
+    changes = session_changes(before, after).set_index("session_start").to_dict("index")
+    assert changes == {5000: {"session_end": 7000, "num_transfers": 3, "removed": False},
+                       30000: {"session_end": 30000, "num_transfers": 1, "removed": False},
+                       7000: {"session_end": 7000, "num_transfers": 1, "removed": True}}
+
+
+@pytest.fixture(scope="module")
+def busy_senders(spark, tmp_path_factory):
+    """Transfers of five senders at scattered times, made up so that later
+    files often fill the gaps between earlier sessions."""
+    folder = os.path.join(str(tmp_path_factory.mktemp("busy")), "files")
+    tx = spark.range(4000).selectExpr(
+        "id AS block_number", "concat('sender', id % 5) AS from_address", "'shop' AS to_address",
+        "cast(1 AS decimal(38,0)) AS value", "1L AS gas", "cast(1 AS decimal(38,0)) AS gas_price",
+        "pmod(xxhash64(id), 3000000) AS block_timestamp")
+    tx.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TRANSACTIONS.fields]).repartition(6).write.parquet(folder)
+    return folder, sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+
+def test_session_changes_lead_to_the_sessions_of_all_transfers(spark, busy_senders, scratch_dir):
+    folder, files = busy_senders
+    inbox = os.path.join(scratch_dir, "inbox")
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    for group in (files[:2], files[2:], []):
+        _stage(folder, group, inbox)
+        stream = sj.read_stream(spark, inbox, schemas.TRANSACTIONS, max_files_per_trigger=1)
+        sj.start_session_changes(stream, out, cp).awaitTermination()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW eth_transactions AS FROM read_parquet('{folder}/*.parquet')")
+    changes = sj.read_appended(spark, out, sj.SESSION_CHANGE_SCHEMA)
+    assert_same_rows(spark_rows(sj.sessions_from_changes(changes)), duck_rows(con, sj.ADDRESS_SESSIONS_FINAL_SQL))
+    log = changes.toPandas().sort_values(["from_address", "session_start", "version"])
+    session = ["from_address", "session_start"]
+    assert not log.duplicated([*session, "version"]).any()
+    assert log["removed"].any()
+    values = log[["session_end", "num_transfers", "removed"]]
+    repeated = (values == values.shift()).all(axis=1) & (log[session] == log[session].shift()).all(axis=1)
+    assert not repeated.any()
+
+
 def test_other_streams_survive_restarts(spark, duck, split_files, scratch_dir):
     from ledgerlens.sources.tables import load_scams
     folder, files = split_files
