@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import hot_keys, split_hot_join, split_hot_semi_join
+from ledgerlens.operators.joins import hot_keys, left_lookup, split_hot_join, split_hot_semi_join
 from ledgerlens.session import checkpoint_dir, reliable_checkpoint
 
 
@@ -275,8 +275,29 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ 3-cycles
 
-def directed_triangles(edges: DataFrame,
-                       broadcast_max_nodes: int = BROADCAST_RANKS_MAX_NODES) -> DataFrame:
+# Most neighbours of a node that meet each other in one group of a join.
+NEIGHBOUR_BLOCK = 1000
+
+
+def neighbour_pairs(forward: DataFrame, block: int = NEIGHBOUR_BLOCK) -> DataFrame:
+    """Every two neighbours ``y < z`` of a node ``x``, with the other columns of
+    both edges as structs ``p`` and ``q``.
+
+    The neighbours of a node, in order, are cut into blocks, and each two
+    blocks meet under a key of their own.  So no task pairs more than
+    ``block`` squared rows at once, however many neighbours a node has.
+    """
+    in_order = Window.partitionBy("x").orderBy("y")
+    edge = F.struct(*forward.columns)
+    placed = (forward.select("x", edge.alias("e"), F.floor((F.row_number().over(in_order) - 1) / block).alias("at"),
+                             F.floor((F.count(F.lit(1)).over(Window.partitionBy("x")) - 1) / block).alias("last")))
+    first = placed.select("x", F.col("at").alias("b"), F.explode(F.sequence("at", "last")).alias("c"), F.col("e").alias("p"))
+    second = placed.select("x", F.explode(F.sequence(F.lit(0).cast("long"), "at")).alias("b"), F.col("at").alias("c"), F.col("e").alias("q"))
+    return first.join(second, ["x", "b", "c"]).where("p.y < q.y").select("x", F.col("p.y").alias("y"), F.col("q.y").alias("z"), "p", "q")
+
+
+def directed_triangles(edges: DataFrame, broadcast_max_nodes: int = BROADCAST_RANKS_MAX_NODES,
+                       block: int = NEIGHBOUR_BLOCK) -> DataFrame:
     """Directed 3-cycles ``a -> b -> c -> a`` over distinct addresses, each
     once, written from its smallest address.
 
@@ -284,41 +305,37 @@ def directed_triangles(edges: DataFrame,
     lower to higher (degree, address): a node pairs only its higher-ranked
     neighbours, of which there are at most sqrt(2m), so a hub never emits
     the square of its degree (Schank and Wagner, "Finding, counting and
-    listing all triangles in large graphs", 2005).  Each triangle's
-    directed edges then decide which of its two cycles exist.
+    listing all triangles in large graphs", 2005).  Each undirected edge
+    knows the directions in which it was paid, so a triangle found is a cycle
+    or not without another join.
+
+    Two exchanges may share millions of customers, all of which ask for the
+    same closing edge.  Edges between such busy nodes (at most 2,000, by their
+    share of all edges) are therefore broadcast to the pairs.
     """
-    und = _checkpoint(_undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
-    deg = _checkpoint(und.groupBy("u").agg(F.count(F.lit(1)).alias("d")))
-    deg_u = deg.select("u", F.col("d").alias("du"))
-    deg_v = deg.select(F.col("u").alias("v"), F.col("d").alias("dv"))
-    if deg.count() <= broadcast_max_nodes:
-        ranked = und.join(F.broadcast(deg_u), "u").join(F.broadcast(deg_v), "v")
-    else:
-        hot = _checkpoint(hot_keys(und, "u"))
-        with_du = split_hot_join(und, deg_u, "u", hot)
-        ranked = split_hot_join(with_du, deg_v, "v", hot.select(F.col("u").alias("v")))
-    forward = ranked.where(F.struct("du", "u") < F.struct("dv", "v")).select(
-        F.col("u").alias("x"), F.col("v").alias("y"))
-    forward = _checkpoint(forward)
-    wedges = (forward.alias("p").join(forward.alias("q"), F.col("p.x") == F.col("q.x"))
-              .where(F.col("p.y") < F.col("q.y"))
-              .select(F.col("p.x").alias("x"), F.col("p.y").alias("y"), F.col("q.y").alias("z")))
-    closing = und.select(F.col("u").alias("y"), F.col("v").alias("z"))
-    tri = wedges.join(closing, ["y", "z"], "left_semi")
-    # Order each triangle's nodes by text: a < b < c.
-    a = F.least("x", "y", "z")
-    c = F.greatest("x", "y", "z")
-    b = F.expr("case when x <> least(x, y, z) and x <> greatest(x, y, z) then x "
-               "when y <> least(x, y, z) and y <> greatest(x, y, z) then y else z end")
-    tri = tri.select(a.alias("a"), b.alias("b"), c.alias("c"))
-    e = edges.select("src", "dst")
-    # Cycle a->b->c->a needs (a,b), (b,c), (c,a); cycle a->c->b->a needs (a,c), (c,b), (b,a).
-    cw = (tri.join(e.alias("e1"), (F.col("a") == F.col("e1.src")) & (F.col("b") == F.col("e1.dst")), "left_semi")
-          .join(e.alias("e2"), (F.col("b") == F.col("e2.src")) & (F.col("c") == F.col("e2.dst")), "left_semi")
-          .join(e.alias("e3"), (F.col("c") == F.col("e3.src")) & (F.col("a") == F.col("e3.dst")), "left_semi")
-          .select(F.col("a").alias("address_a"), F.col("b").alias("address_b"), F.col("c").alias("address_c")))
-    ccw = (tri.join(e.alias("e1"), (F.col("a") == F.col("e1.src")) & (F.col("c") == F.col("e1.dst")), "left_semi")
-           .join(e.alias("e2"), (F.col("c") == F.col("e2.src")) & (F.col("b") == F.col("e2.dst")), "left_semi")
-           .join(e.alias("e3"), (F.col("b") == F.col("e3.src")) & (F.col("a") == F.col("e3.dst")), "left_semi")
-           .select(F.col("a").alias("address_a"), F.col("c").alias("address_b"), F.col("b").alias("address_c")))
-    return cw.unionByName(ccw)
+    pairs = _checkpoint(edges.where("src <> dst").groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+                        .agg(F.max(F.col("src") < F.col("dst")).alias("uv"), F.max(F.col("src") > F.col("dst")).alias("vu")))
+    degree = _checkpoint(pairs.select(F.explode(F.array("u", "v")).alias("u")).groupBy("u").agg(F.count(F.lit(1)).alias("du")))
+    with_du = left_lookup(pairs, degree, "u", broadcast_max_nodes)
+    ranked = left_lookup(with_du, degree.toDF("v", "dv"), "v", broadcast_max_nodes)
+    busy = pairs.count() / 1000
+    ranked = _checkpoint(ranked.select("u", "v", "uv", "vu", "du", "dv", (F.least("du", "dv") >= busy).alias("busy")))
+
+    up = F.struct("du", "u") < F.struct("dv", "v")
+    forward = ranked.select(F.when(up, F.col("u")).otherwise(F.col("v")).alias("x"), F.when(up, F.col("v")).otherwise(F.col("u")).alias("y"),
+                            F.when(up, F.col("uv")).otherwise(F.col("vu")).alias("out"), F.when(up, F.col("vu")).otherwise(F.col("uv")).alias("back"),
+                            (F.greatest("du", "dv") >= busy).alias("to_busy"))
+    corners = neighbour_pairs(forward, block)
+    closing = ranked.select(F.col("u").alias("y"), F.col("v").alias("z"), "uv", "vu", "busy")
+    both_busy = F.col("p.to_busy") & F.col("q.to_busy")
+    triangles = (corners.where(both_busy).join(F.broadcast(closing.where("busy")), ["y", "z"])
+                 .unionByName(corners.where(~both_busy).join(closing.where("not busy"), ["y", "z"])))
+
+    def cycle(a: str, b: str, c: str):
+        """The cycle a -> b -> c -> a from its smallest node on."""
+        turns = [F.struct(*[F.col(n).alias(f"address_{i}") for n, i in zip(t, "abc")]) for t in ((a, b, c), (b, c, a), (c, a, b))]
+        return F.least(*turns)
+
+    found = F.array_compact(F.array(F.when(F.col("p.out") & F.col("uv") & F.col("q.back"), cycle("x", "y", "z")),
+                                    F.when(F.col("q.out") & F.col("vu") & F.col("p.back"), cycle("x", "z", "y"))))
+    return triangles.select(F.inline(found))

@@ -5,7 +5,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
-from ledgerlens.operators.graph import connected_components, directed_triangles
+from ledgerlens.operators.graph import connected_components, directed_triangles, neighbour_pairs
 from ledgerlens.plans import network
 from ledgerlens.sources.tables import load_scams, load_transactions
 from tests.conftest import tables_dir
@@ -177,6 +177,22 @@ def test_triangle_paths_agree(tx):
     assert small == large
 
 
+@pytest.mark.parametrize("block", [1, 3, 100])
+def test_neighbours_meet_once_in_blocks(spark, block):
+    near = spark.createDataFrame([("hub", i) for i in range(10)] + [("leaf", 1), ("other", 4), ("other", 2)], "x string, y long")
+    met = neighbour_pairs(near, block)
+    got = sorted((r["x"], r["y"], r["z"]) for r in met.collect())
+    assert got == sorted([("hub", i, j) for j in range(10) for i in range(j)] + [("other", 2, 4)])
+
+
+def test_triangles_between_busy_nodes(spark):
+    """Two hubs with 3,000 common neighbours: every one closes a cycle."""
+    edges = spark.range(3000).selectExpr("stack(2, 1L, id + 10, id + 10, 2L) AS (src, dst)")
+    edges = edges.unionByName(spark.createDataFrame([(2, 1), (5000, 5001)], "src long, dst long"))
+    got = {tuple(r) for r in directed_triangles(edges, block=100).collect()}
+    assert got == {(1, n + 10, 2) for n in range(3000)}
+
+
 def test_triangles_on_hand_made_graph(spark):
     # a->b->c->a is a cycle; a->b, b->d, a->d is not; x<->y pays back and forth only.
     edges = spark.createDataFrame(
