@@ -7,15 +7,14 @@ reading stops when the vectors outside a small set can no longer qualify.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Queries sent to the tasks at one time (bounded, so they may be broadcast).
+# Queries and vectors that one task compares at a time.
 QUERY_BLOCK = 4096
+VECTOR_BLOCK = 8192
 
 
 class SortedLists:
@@ -64,7 +63,7 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return ids[order], scores[order]
 
 
-def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10, shard_rows: int = 4096,
+def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10, shard_rows: int = VECTOR_BLOCK,
                        query_block: int = QUERY_BLOCK) -> DataFrame:
     """The ``k`` highest inner products of each query: ``query_id``, ``rank``
     (from 1), ``vec_id``, ``score``; ties go to the smaller ``vec_id``.
@@ -73,27 +72,29 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10, shar
     never returned for the query with its own id, and rows with a null id or
     vector, or a null component, take no part; of repeated ids the greatest
     vector counts.  Short vectors are filled with zeros.  Sums must stay below
-    2**53.  Vectors stay where they are read: queries are taken in blocks of
-    about ``query_block``, each sent to all tasks, whose best ``k`` are merged.
+    2**53.  Queries and vectors are cut into blocks of about ``query_block``
+    and ``shard_rows`` rows, and every two blocks meet in a task of their own,
+    whose best ``k`` are merged; no row passes through the driver.
     Fewer vectors than ``k`` give shorter results and empty tables none.
     """
     def usable(table: DataFrame) -> DataFrame:
         whole = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
         return table.where(whole).groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
-    spark = vectors.sparkSession
+    def block_of(blocks: int):
+        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
     queries, vectors = usable(queries), usable(vectors)
-    blocks = -(-queries.count() // query_block)
-    found = [spark.createDataFrame([], "query_id long, vec_id long, score long")]
-    for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
-        found.append(vectors.mapInArrow(_search(spark.sparkContext.broadcast(
-            ([r.vec_id for r in rows], [r.vector for r in rows])), k, shard_rows), "query_id long, vec_id long, score long"))
-    merged = found[0]
-    for part in found[1:]:
-        merged = merged.unionByName(part)
+    query_blocks, shards = (max(1, -(-t.count() // rows)) for t, rows in ((queries, query_block), (vectors, shard_rows)))
+    left = queries.select("vec_id", "vector", block_of(query_blocks).alias("q"), every(shards).alias("v"))
+    right = vectors.select("vec_id", "vector", every(query_blocks).alias("q"), block_of(shards).alias("v"))
+    found = (left.groupBy("q", "v").cogroup(right.groupBy("q", "v"))
+             .applyInArrow(_search(k), "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
@@ -101,28 +102,20 @@ def _filled(rows: list[list[int]], width: int) -> np.ndarray:
     return np.array([r + [0] * (width - len(r)) for r in rows], np.int64).reshape(len(rows), width)
 
 
-def _search(queries, k: int, shard_rows: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, query_vectors = queries.value
-        best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(query_ids)
-        for batch in batches:
-            for start in range(0, batch.num_rows, shard_rows):
-                shard = batch.slice(start, shard_rows)
-                ids, rows = shard.column(0).to_numpy(), shard.column(1).to_pylist()
-                width = max(map(len, [*rows, *query_vectors]), default=0)
-                lists = SortedLists(_filled(rows, width))
-                for q, (own, vector) in enumerate(zip(query_ids, query_vectors)):
-                    query = _filled([vector], width)[0]
-                    known = float(best[q][1][-1]) if len(best[q][1]) == k else -np.inf
-                    left = lists.candidates(query, k + 1, known)  # one more: the query itself
-                    left = left[ids[left] != own]
-                    best[q] = _best(np.concatenate([best[q][0], ids[left]]),
-                                    np.concatenate([best[q][1], lists.vectors[left] @ query]), k)
-        sizes = [len(b[0]) for b in best]
-        if sum(sizes):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(query_ids, sizes), pa.int64()), pa.array(np.concatenate([b[0] for b in best])),
-                 pa.array(np.concatenate([b[1] for b in best]))], ["query_id", "vec_id", "score"])
+def _search(k: int):
+    def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
+        query_vectors, rows = queries["vector"].to_pylist(), shard["vector"].to_pylist()
+        width = max(map(len, [*rows, *query_vectors]), default=0)
+        ids, best = shard["vec_id"].to_numpy(), []
+        if rows:
+            lists = SortedLists(_filled(rows, width))
+            for own, query in zip(queries["vec_id"].to_pylist(), _filled(query_vectors, width)):
+                left = lists.candidates(query, k + 1, -np.inf)  # one more: the query itself
+                left = left[ids[left] != own]
+                near, scores = _best(ids[left], lists.vectors[left] @ query, k)
+                best.append((np.full(len(near), own, np.int64), near, scores))
+        columns = [np.concatenate(c) for c in zip(*best)] or [np.empty(0, np.int64)] * 3
+        return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
     return search
 
