@@ -149,20 +149,6 @@ def contract_registry(contracts: DataFrame) -> DataFrame:
                       F.col("first.block_timestamp").alias("block_timestamp"), "listings")
 
 
-def merge_registry(registry: DataFrame, more: DataFrame) -> DataFrame:
-    """Fold registry rows (as produced by :func:`contract_registry`) and more
-    registry rows into one registry; the result equals the registry of all
-    the underlying listings."""
-    both = registry.unionByName(more)
-    first = F.min(F.struct("block_number", "block_timestamp"))
-    agg = both.groupBy("address").agg(
-        F.max("is_erc20").alias("is_erc20"), F.max("is_erc721").alias("is_erc721"),
-        first.alias("first"), F.sum("listings").cast("bigint").alias("listings"))
-    return agg.select("address", "is_erc20", "is_erc721",
-                      F.col("first.block_number").alias("block_number"),
-                      F.col("first.block_timestamp").alias("block_timestamp"), "listings")
-
-
 def contract_creations_by_month(contracts: DataFrame) -> DataFrame:
     """Contracts created per month, counting each address once at its
     earliest listing, with how many are ERC20 and ERC721 tokens."""

@@ -6,12 +6,14 @@ Each load is appended as a new attempt and committed afterwards (see
 rerun: readers see its newest committed attempt only, nothing is written
 twice, nothing is deleted, and other loads stay as they are.  Derived tables
 (distinct transfers, the registry) are aggregates over all loads, so the
-order and split of loads do not matter; each rebuild is committed the same
-way.
+order and split of loads do not matter.  They are kept in parts by key, and a
+load rebuilds only the parts that it touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -20,7 +22,7 @@ from ledgerlens.functions import epoch_month, is_hex_address
 from ledgerlens.plans.contracts import contract_registry
 from ledgerlens.sources import schemas
 from ledgerlens.sources.schemas import TRANSACTION_COLUMNS
-from ledgerlens.sources.loads import latest_attempts, read_loads, write_load
+from ledgerlens.sources.loads import latest_attempts, parts_of_load, read_loads, write_load, write_parts
 from ledgerlens.sources.published import publish_view
 
 # Validation rules of a transfer row, in the order they are checked.
@@ -124,51 +126,67 @@ def merge_dedupe(existing: DataFrame, more: DataFrame) -> DataFrame:
 
 
 DEDUPED_SCHEMA = StructType(schemas.TRANSACTIONS.fields + [StructField("copies", LongType(), True)])
-# Load id under which each rebuild of a derived table is committed.
-SNAPSHOT = "snapshot"
+# Blocks whose transfers make up one part of the distinct table.
+PART_BLOCKS = 100_000
+
+
+def _rebuild_touched(rows: DataFrame, landed_dir: str, table_dir: str, load_id: str, part: Column,
+                     build: Callable[[DataFrame], DataFrame]) -> None:
+    """Land the rows of a load, then build the parts of the derived table anew
+    that any attempt of this load has rows in.
+
+    ``part`` is an expression on columns that the landed and the built rows
+    share, and ``build`` must never combine rows of different parts.  Loads
+    into one store must run one after the other.
+    """
+    spark = rows.sparkSession
+    landing = rows.withColumn("part", part)
+    write_load(landing.repartition("part", F.pmod(F.xxhash64(*rows.columns), F.lit(4))), landed_dir, load_id, ["part"])
+    touched = parts_of_load(spark, landed_dir, load_id, "part")
+    landed = read_loads(spark, landed_dir, StructType([*rows.schema.fields, StructField("part", StringType())]), ["part"])
+    if touched:
+        write_parts(build(landed.where(F.col("part").isin(touched)).select(*rows.columns)), table_dir, part, touched)
 
 
-def load_deduplicated(tx: DataFrame, store_dir: str, load_id: str = "full") -> DataFrame:
-    """Land one load of raw transfer rows and rebuild the distinct-rows table.
+def load_deduplicated(tx: DataFrame, store_dir: str, load_id: str = "full", part_blocks: int = PART_BLOCKS) -> DataFrame:
+    """Land one load of raw transfer rows and bring the distinct-rows table up
+    to date.
 
     ``store_dir/landed`` keeps every load once (rerunning a load supersedes
-    its earlier attempt); ``store_dir/distinct`` is rebuilt as the distinct
-    rows of all loads with their copies.  Returns the distinct table as read
-    back.
+    its earlier attempt); ``store_dir/distinct`` holds the distinct rows of all
+    loads with their copies, in parts of ``part_blocks`` blocks, of which only
+    those with rows of this load are rebuilt.  Returns the distinct table as
+    read back.
     """
-    spark = tx.sparkSession
-    landed_dir = f"{store_dir.rstrip('/')}/landed"
-    distinct_dir = f"{store_dir.rstrip('/')}/distinct"
-    write_load(tx.select(*TRANSACTION_COLUMNS), landed_dir, load_id)
-    landed = read_loads(spark, landed_dir, schemas.TRANSACTIONS).select(*TRANSACTION_COLUMNS)
-    write_load(dedupe_transactions(landed), distinct_dir, SNAPSHOT)
-    return read_loads(spark, distinct_dir, DEDUPED_SCHEMA).select(*TRANSACTION_COLUMNS, "copies")
+    base = store_dir.rstrip("/")
+    part = F.coalesce(F.floor(F.col("block_number") / part_blocks).cast("string"), F.lit("none"))
+    _rebuild_touched(tx.select(*TRANSACTION_COLUMNS), f"{base}/landed", f"{base}/distinct", load_id, part, dedupe_transactions)
+    return read_loads(tx.sparkSession, f"{base}/distinct", DEDUPED_SCHEMA).select(*TRANSACTION_COLUMNS, "copies")
 
 
 # -------------------------------------------------------------- the registry
 
+REGISTRY_PARTS = 32
 REGISTRY_SCHEMA = StructType([
     StructField("address", StringType()), StructField("is_erc20", BooleanType()),
     StructField("is_erc721", BooleanType()), StructField("block_number", LongType()),
     StructField("block_timestamp", StringType()), StructField("listings", LongType())])
 
 
-def upsert_registry(contracts: DataFrame, store_dir: str, load_id: str = "full") -> DataFrame:
+def upsert_registry(contracts: DataFrame, store_dir: str, load_id: str = "full", parts: int = REGISTRY_PARTS) -> DataFrame:
     """Merge contract listings into a registry keyed by address.
 
     The listings of each load are kept once under ``store_dir/listings``
-    (re-merging a load supersedes its earlier attempt), and
-    ``store_dir/registry`` is rebuilt from all of them; re-merging therefore
-    changes nothing, and merging in any order or split gives the same
-    registry.  Returns it as read back.
+    (re-merging a load supersedes its earlier attempt), and ``store_dir/registry``
+    is cut into ``parts`` by address, of which only those that the load lists are
+    rebuilt.  Re-merging therefore changes nothing, and merging in any order or
+    split gives the same registry.  A store must keep its number of parts.
+    Returns the registry as read back.
     """
-    spark = contracts.sparkSession
-    listings_dir = f"{store_dir.rstrip('/')}/listings"
-    registry_dir = f"{store_dir.rstrip('/')}/registry"
-    write_load(contracts.select(*schemas.CONTRACT_COLUMNS), listings_dir, load_id)
-    listings = read_loads(spark, listings_dir, schemas.CONTRACTS)
-    write_load(contract_registry(listings), registry_dir, SNAPSHOT)
-    return read_loads(spark, registry_dir, REGISTRY_SCHEMA).select(*[f.name for f in REGISTRY_SCHEMA.fields])
+    base = store_dir.rstrip("/")
+    part = F.pmod(F.xxhash64("address"), F.lit(parts)).cast("string")
+    _rebuild_touched(contracts.select(*schemas.CONTRACT_COLUMNS), f"{base}/listings", f"{base}/registry", load_id, part, contract_registry)
+    return read_loads(contracts.sparkSession, f"{base}/registry", REGISTRY_SCHEMA).select(*[f.name for f in REGISTRY_SCHEMA.fields])
 
 
 INGEST_TRANSACTIONS_SQL = """

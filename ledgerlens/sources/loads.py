@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -53,6 +53,31 @@ def write_load(df: DataFrame, table_dir: str, load_id: str,
     return attempt
 
 
+def write_parts(df: DataFrame, table_dir: str, part: Column, parts: Sequence[str], writers: int = 4) -> None:
+    """Replace some parts of a table, leaving all others as they are.
+
+    ``part`` names the part of each row; every row must fall in one of
+    ``parts``, and a listed part without rows becomes empty.  A part is kept as
+    a load of its own (see :func:`write_load`), so readers see either all new
+    parts or none, and :func:`read_loads` reads the table.
+    """
+    spark, attempt = df.sparkSession, uuid.uuid4().hex
+    (df.withColumn("load_id", part).withColumn("attempt", F.lit(attempt))
+     .repartition("load_id", F.pmod(F.xxhash64(*df.columns), F.lit(writers)))
+     .write.mode("append").partitionBy("load_id", "attempt").parquet(_data(table_dir)))
+    now = time.time_ns()
+    (spark.createDataFrame([(p, attempt, now) for p in parts], COMMIT_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(_commits(table_dir)))
+
+
+def parts_of_load(spark: SparkSession, table_dir: str, load_id: str, column: str) -> list[str]:
+    """The values of partition ``column`` in any attempt of a load, superseded
+    and unfinished ones included."""
+    kept = StructType([StructField(c, StringType()) for c in ("load_id", "attempt", column)])
+    rows = spark.read.schema(kept).parquet(_data(table_dir)).where(F.col("load_id") == load_id)
+    return sorted(r[column] for r in rows.select(column).distinct().collect())
+
+
 def latest_attempts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest committed attempt of every load (one row per load)."""
     try:

@@ -1,6 +1,7 @@
 """Loads that can be rerun, the CSV reports, and raw-line parsing."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -89,6 +90,33 @@ def test_dedupe_counts_copies_and_merges_without_new_copies(tx, scratch_dir):
     assert merged.agg({"copies": "sum"}).first()[0] == 2 * total
 
 
+def _parts_written(store):
+    return {tuple(path.parts[-2:]) for path in Path(store).glob("load_id=*/attempt=*")}
+
+
+def test_small_load_rebuilds_only_the_parts_it_touches(spark, scratch_dir):
+    tx = load_transactions(spark, tables_dir("sf0.01"))
+    few = tx.where("block_number between 2000000 and 2250000")
+    store, cols = os.path.join(scratch_dir, "dd"), [*TRANSACTION_COLUMNS, "copies"]
+    ingest.load_deduplicated(tx, store, "history")
+    before = _parts_written(f"{store}/distinct/data")
+    got = ingest.load_deduplicated(few, store, "few")
+    new = {part for part, _ in _parts_written(f"{store}/distinct/data") - before}
+    assert new == {"load_id=20", "load_id=21", "load_id=22"} and len(before) > 30
+    assert _bag(got, cols) == _bag(ingest.dedupe_transactions(tx.unionByName(few)), cols)
+    # The load is corrected: its rows now lie in another part and leave the old ones.
+    other = tx.where("block_number between 3000000 and 3050000")
+    got = ingest.load_deduplicated(other, store, "few")
+    assert _bag(got, cols) == _bag(ingest.dedupe_transactions(tx.unionByName(other)), cols)
+
+
+def test_empty_load_changes_nothing(tx, scratch_dir):
+    store = os.path.join(scratch_dir, "dd")
+    assert ingest.load_deduplicated(tx.where("false"), store, "none").count() == 0
+    n = ingest.load_deduplicated(tx, store, "all").count()
+    assert ingest.load_deduplicated(tx.where("false"), store, "none").count() == n
+
+
 def test_reports_write_their_folders_and_refuse_to_overwrite(spark, scratch_dir):
     d = tables_dir("sf0.001")
     tx, contracts, blocks = (load_transactions(spark, d), load_contracts(spark, d),
