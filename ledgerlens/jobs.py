@@ -18,12 +18,15 @@ from ledgerlens.session import work_dir
 from ledgerlens.sources import ingest, raw_lines, schemas
 from ledgerlens.sources.tables import (
     BLOCKS_TABLE,
+    CONTRACTS_TABLE,
+    SCAMS_TABLE,
     TRANSACTIONS_TABLE,
     load_blocks,
     load_contracts,
     load_lines,
     load_scams,
     load_transactions,
+    path_exists,
     read_blocks_csv,
     read_contracts_csv,
     read_scams_csv,
@@ -544,25 +547,29 @@ def streaming_miner_blocks_per_hour(spark: SparkSession, tables_dir: str) -> Dat
 
 # ----------------------------------------------------------- building blocks
 
+def _csv_export(spark: SparkSession, tables_dir: str, table: str, load, read) -> DataFrame:
+    """The typed scan of a table's CSV export; where the folder has none, the
+    table is exported first."""
+    export = table_path(tables_dir, table, "csv")
+    if path_exists(spark, export):
+        return read(spark, export)
+    return building_blocks.csv_round_trip(load(spark, tables_dir), work_dir(spark, f"{table}_export"), read)
+
+
 def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The transfers through a CSV export and the typed CSV scan."""
-    return building_blocks.csv_round_trip(_tx(spark, tables_dir), work_dir(spark, "read_transactions"),
-                                read_transactions_csv)
+    return _csv_export(spark, tables_dir, TRANSACTIONS_TABLE, load_transactions, read_transactions_csv)
 
 
 def read_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return building_blocks.csv_round_trip(load_contracts(spark, tables_dir), work_dir(spark, "read_contracts"),
-                                read_contracts_csv)
+    return _csv_export(spark, tables_dir, CONTRACTS_TABLE, load_contracts, read_contracts_csv)
 
 
 def read_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return building_blocks.csv_round_trip(load_blocks(spark, tables_dir), work_dir(spark, "read_blocks"),
-                                read_blocks_csv)
+    return _csv_export(spark, tables_dir, BLOCKS_TABLE, load_blocks, read_blocks_csv)
 
 
 def read_scams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return building_blocks.csv_round_trip(load_scams(spark, tables_dir), work_dir(spark, "read_scams"),
-                                read_scams_csv)
+    return _csv_export(spark, tables_dir, SCAMS_TABLE, load_scams, read_scams_csv)
 
 
 def read_mixed_records(spark: SparkSession, tables_dir: str) -> DataFrame:

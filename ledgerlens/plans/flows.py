@@ -148,10 +148,27 @@ def enriched_transfers(tx: DataFrame, blocks: DataFrame, contracts: DataFrame, s
         F.coalesce("_to_address", F.lit(False)).alias("to_reported"), fee.alias("fee_offered"))
 
 
-def save_by_month(df: DataFrame, path: str, table_name: str, writers_a_month: int = 8) -> DataFrame:
+ENRICHED_TRANSFERS_SQL = """
+WITH b AS (SELECT number, min(miner) AS miner FROM eth_blocks GROUP BY 1),
+k AS (SELECT address, CASE WHEN bool_or(is_erc20) THEN 'erc20' WHEN bool_or(is_erc721) THEN 'erc721' ELSE 'contract' END AS kind
+      FROM eth_contracts GROUP BY 1),
+f AS (SELECT DISTINCT lower(regexp_replace("index", '^\\s+|\\s+$', '', 'g')) AS address FROM scam_reports)
+SELECT t.*, strftime(make_timestamp(t.block_timestamp * 1000000), '%Y.%m') AS month, b.miner,
+       CASE WHEN t.to_address IS NULL THEN 'creation' ELSE coalesce(k.kind, 'account') END AS recipient_type,
+       EXISTS (FROM f WHERE f.address = t.from_address) AS from_reported, EXISTS (FROM f WHERE f.address = t.to_address) AS to_reported,
+       CAST(CAST(t.gas AS HUGEINT) * CAST(t.gas_price AS HUGEINT) AS DECIMAL(38,0)) AS fee_offered
+FROM eth_transactions t LEFT JOIN b ON b.number = t.block_number LEFT JOIN k ON k.address = t.to_address
+"""
+
+
+def save_by_month(df: DataFrame, path: str, table_name: str) -> DataFrame:
     """Save ``df`` at ``path`` as the catalog table ``table_name``, partitioned
-    by its column ``month``, and return the table.  The catalog keeps the month
-    as text, which a reader of the bare files would take for a number."""
-    spread = df.repartition("month", F.pmod(F.xxhash64(*df.columns), F.lit(writers_a_month)))
-    spread.write.partitionBy("month").option("path", path).mode("errorifexists").saveAsTable(table_name)
+    by its column ``month``, and return the table.
+
+    Spark sizes the files by the data: busy months are split over many writers
+    and quiet ones share one.  The catalog keeps the month as text, which a
+    reader of the bare files would take for a number.
+    """
+    (df.hint("rebalance", "month").write.partitionBy("month").option("path", path)
+     .mode("errorifexists").saveAsTable(table_name))
     return df.sparkSession.table(table_name).select(df.columns)

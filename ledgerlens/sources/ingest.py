@@ -82,7 +82,7 @@ def ingest_transactions(tx: DataFrame, table_dir: str, rejects_dir: str,
     Safe to rerun after a stop.  Returns the two tables as read back.
     """
     spark = tx.sparkSession
-    write_load(valid_transactions(tx), table_dir, load_id, ["month"])
+    write_load(valid_transactions(tx).hint("rebalance", "month"), table_dir, load_id, ["month"])
     return read_ingested(spark, table_dir), load_rejects(tx, rejects_dir, load_id)
 
 
@@ -140,8 +140,7 @@ def _rebuild_touched(rows: DataFrame, landed_dir: str, table_dir: str, load_id:
     into one store must run one after the other.
     """
     spark = rows.sparkSession
-    landing = rows.withColumn("part", part)
-    write_load(landing.repartition("part", F.pmod(F.xxhash64(*rows.columns), F.lit(4))), landed_dir, load_id, ["part"])
+    write_load(rows.withColumn("part", part).hint("rebalance", "part"), landed_dir, load_id, ["part"])
     touched = parts_of_load(spark, landed_dir, load_id, "part")
     landed = read_loads(spark, landed_dir, StructType([*rows.schema.fields, StructField("part", StringType())]), ["part"])
     if touched:

@@ -53,7 +53,7 @@ def write_load(df: DataFrame, table_dir: str, load_id: str,
     return attempt
 
 
-def write_parts(df: DataFrame, table_dir: str, part: Column, parts: Sequence[str], writers: int = 4) -> None:
+def write_parts(df: DataFrame, table_dir: str, part: Column, parts: Sequence[str]) -> None:
     """Replace some parts of a table, leaving all others as they are.
 
     ``part`` names the part of each row; every row must fall in one of
@@ -62,8 +62,7 @@ def write_parts(df: DataFrame, table_dir: str, part: Column, parts: Sequence[str
     parts or none, and :func:`read_loads` reads the table.
     """
     spark, attempt = df.sparkSession, uuid.uuid4().hex
-    (df.withColumn("load_id", part).withColumn("attempt", F.lit(attempt))
-     .repartition("load_id", F.pmod(F.xxhash64(*df.columns), F.lit(writers)))
+    (df.withColumn("load_id", part).withColumn("attempt", F.lit(attempt)).hint("rebalance", "load_id")
      .write.mode("append").partitionBy("load_id", "attempt").parquet(_data(table_dir)))
     now = time.time_ns()
     (spark.createDataFrame([(p, attempt, now) for p in parts], COMMIT_SCHEMA)

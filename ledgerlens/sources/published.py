@@ -75,8 +75,8 @@ def merge_load(tx: DataFrame, store_dir: str) -> list[tuple[str | None, int, int
     before = current_months(spark, store_dir)
     version, base = uuid.uuid4().hex, store_dir.rstrip("/")
     merged = read_stored(spark, store_dir, arrived).unionByName(rows).distinct()
-    # Rows of a month go to a few writers, so that each month has few files.
-    merged.repartition("month", F.pmod(F.xxhash64("block_number"), F.lit(4))).write.partitionBy("month").parquet(f"{base}/versions/{version}")
+    # Each month has few files, and a busy month more than one writer.
+    merged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{base}/versions/{version}")
     written = spark.read.schema(STORED).parquet(f"{base}/versions/{version}").groupBy("month").agg(F.count(F.lit(1)).alias("stored"))
     stored = {r.month: r.stored for r in written.collect()}
     now = time.time_ns()

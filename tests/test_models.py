@@ -25,8 +25,8 @@ def test_scam_scores_separate_held_out_addresses(spark, scale):
     assert rows and all(0.0 <= r.score <= 1.0 for r in rows)
     held = [(r.label, r.score) for r in rows if r.held_out]
     assert all(r.address[-1] in "abcd" for r in rows if r.held_out)
-    if {label for label, _ in held} == {0, 1}:
-        assert _auc(held) >= 0.8
+    assert {label for label, _ in held} == {0, 1}
+    assert _auc(held) >= 0.8
 
 
 def test_clusters_cover_every_address(spark):

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from ledgerlens import jobs
 from ledgerlens.sources.tables import read_transactions_csv
 
 
@@ -35,3 +36,10 @@ def test_failfast_scan_raises_on_a_bad_field(spark, scratch_dir):
     _write(folder, EXPORT)
     with pytest.raises(Exception):
         read_transactions_csv(spark, folder, mode="FAILFAST").collect()
+
+
+def test_an_existing_export_is_read_where_it_lies(spark, scratch_dir):
+    _write(os.path.join(scratch_dir, "eth_transactions.csv"), EXPORT)
+    rows = jobs.read_transactions(spark, scratch_dir)
+    assert all(scratch_dir in f for f in rows.inputFiles())
+    assert sorted(r.block_number for r in rows.collect()) == [1, 2, 3]
