@@ -128,7 +128,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     base = (1.0 - damping) / n
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+    weighted = left_lookup(edges, outdeg, "src", broadcast_max_nodes).select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
     small = n <= broadcast_max_nodes
     if small:
         # Few nodes (counted above): every step broadcasts the ranks to the
