@@ -6,7 +6,7 @@ part of the export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import MONTH_FORMAT, SECONDS_PER_DAY, epoch_date, epoch_day_number
@@ -83,47 +83,67 @@ def money_holding_time(tx: DataFrame) -> DataFrame:
 
     An address's history is cut into days: each day is summed up alone, and
     only one row a day goes through the address's own window, so an exchange
-    with a large part of all transfers fills no single task.
+    with a large part of all transfers fills no single task.  Single moments
+    are looked at again only on days that the sums leave open.
     """
     nothing = F.lit(0).cast(WEI)
     once = (tx.where("value > 0 and block_timestamp is not null and not (from_address <=> to_address)")
             .select(*TRANSACTION_COLUMNS).distinct())
-    sides = F.explode(F.array(
-        F.struct(F.col("to_address").alias("address"), F.col("value").alias("came"), nothing.alias("went")),
-        F.struct(F.col("from_address").alias("address"), nothing.alias("came"), F.col("value").alias("went"))))
-    moments = (once.select(F.col("block_timestamp").alias("at"), sides.alias("s")).where("s.address is not null")
-               .groupBy("s.address", "at").agg(F.sum("s.came").cast(WEI).alias("came"), F.sum("s.went").cast(WEI).alias("went")))
+    sides = F.explode(F.array(F.struct(F.col("to_address").alias("address"), F.col("value").alias("moved")),
+                              F.struct(F.col("from_address").alias("address"), (-F.col("value")).cast(WEI).alias("moved"))))
+    # All that follows, up to the totals of days, stays in this one layout.
+    moves = (once.select(F.col("block_timestamp").alias("at"), sides.alias("s")).where("s.address is not null")
+             .select("s.address", epoch_day_number("at").alias("day"), "at", "s.moved").where("day is not null").repartition("address", "day"))
+    came, went = F.when(F.col("moved") > 0, F.col("moved")), F.when(F.col("moved") < 0, -F.col("moved"))
+    moments = moves.groupBy("address", "day", "at").agg(F.coalesce(F.sum(came), nothing).cast(WEI).alias("came"),
+                                                        F.coalesce(F.sum(went), nothing).cast(WEI).alias("went"))
 
     in_day = Window.partitionBy("address", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    running = reliable_checkpoint(
-        moments.withColumn("day", epoch_day_number("at"))
-        .withColumn("came_so_far", F.sum("came").over(in_day).cast(WEI))
-        .withColumn("excess", (F.sum("went").over(in_day) - F.col("came_so_far")).cast(WEI))
-        .withColumn("peak", F.max("excess").over(in_day))
-        .withColumn("last_peak", F.lag("peak").over(Window.partitionBy("address", "day").orderBy("at"))))
+    running = (moments.withColumn("came_so_far", F.sum("came").over(in_day).cast(WEI))
+               .withColumn("excess", (F.sum("went").over(in_day) - F.col("came_so_far")).cast(WEI))
+               .withColumn("peak", F.max("excess").over(in_day))
+               .withColumn("last_peak", F.lag("peak").over(Window.partitionBy("address", "day").orderBy("at"))))
 
     earlier = Window.partitionBy("address").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("address")
+    second = F.col("at") - F.col("day") * F.lit(SECONDS_PER_DAY)
     days = (running.groupBy("address", "day")
-            .agg(F.sum("came").cast(WEI).alias("day_came"), F.sum("went").cast(WEI).alias("day_went"), F.max("peak").alias("day_peak"))
-            .withColumn("came_before", F.coalesce(F.sum("day_came").over(earlier), nothing).cast(WEI))
-            .withColumn("excess_before", (F.coalesce(F.sum("day_went").over(earlier), nothing) - F.col("came_before")).cast(WEI))
-            .withColumn("day_peak", (F.col("excess_before") + F.col("day_peak")).cast(WEI))
+            .agg(F.sum("came").cast(WEI).alias("came"), F.sum("went").cast(WEI).alias("went"), F.max("peak").alias("peak"),
+                 F.sum((F.col("came") * second).cast(WEI)).cast(WEI).alias("came_seconds"),
+                 F.sum((F.col("went") * second).cast(WEI)).cast(WEI).alias("went_seconds"),
+                 F.count(F.lit(1)).alias("moments"), F.max("at").alias("at"))
+            .withColumn("came_before", F.coalesce(F.sum("came").over(earlier), nothing).cast(WEI))
+            .withColumn("excess_before", (F.coalesce(F.sum("went").over(earlier), nothing) - F.col("came_before")).cast(WEI))
+            .withColumn("day_peak", (F.col("excess_before") + F.col("peak")).cast(WEI))
             .withColumn("peak_before", F.greatest(nothing, F.max("day_peak").over(earlier)))
-            .withColumn("spent", (F.sum("day_went").over(whole) - F.greatest(nothing, F.max("day_peak").over(whole))).cast(WEI))
-            .withColumn("first_day", F.min("day").over(whole))
-            .select("address", "day", "came_before", "excess_before", "peak_before", "spent", "first_day"))
+            .withColumn("spent", (F.sum("went").over(whole) - F.greatest(nothing, F.max("day_peak").over(whole))).cast(WEI))
+            .withColumn("first_day", F.min("day").over(whole)))
 
     # Payments above what is at hand raise the peak; the rest of a payment is spent.
-    unpaid = F.greatest("peak_before", F.col("excess_before") + F.col("peak")).cast(WEI)
-    was_unpaid = F.greatest("peak_before", F.col("excess_before") + F.col("last_peak")).cast(WEI)
-    came_until = F.col("came_before") + F.col("came_so_far")
-    used = F.least(came_until, F.col("spent")) - F.least(came_until - F.col("came"), F.col("spent"))
-    paid = F.col("went") - (unpaid - was_unpaid)
+    def raised(peak: str) -> Column:
+        return F.greatest("peak_before", F.col("excess_before") + F.col(peak)).cast(WEI)
+
+    def used(came_until: Column) -> Column:
+        return (F.least(came_until, F.col("spent")) - F.least(came_until - F.col("came"), F.col("spent"))).cast(WEI)
+
+    # A day's sums tell the time held, unless some but not all of its money
+    # counts and moved at several moments.
+    days = days.withColumn("unpaid", (raised("peak") - F.col("peak_before")).cast(WEI)).withColumn("used", used(F.col("came_before") + F.col("came")))
+    split = F.expr("moments > 1 and (unpaid > 0 or (used > 0 and used < came))")
+    since_first = (F.col("day") - F.col("first_day")).cast("long") * F.lit(SECONDS_PER_DAY)
+    of_day = (F.col("went_seconds") - F.col("unpaid") * second - F.when(F.expr("used = came"), F.col("came_seconds")).otherwise(F.col("used") * second)
+              + (F.col("went") - F.col("unpaid") - F.col("used")) * since_first)
+    before = F.struct("day", "came_before", "excess_before", "peak_before", "first_day")
+    held = (days.groupBy("address").agg(F.sum("came").cast(WEI).alias("received"), F.max("spent").alias("spent"),
+                                        F.coalesce(F.sum(F.when(~split, of_day.cast(WEI))), nothing).alias("wei_seconds"),
+                                        F.collect_list(F.when(split, before)).alias("open"))
+            .where("received > 0").select("address", "received", "spent", "wei_seconds", F.explode_outer("open").alias("d"))
+            .select("address", "received", "spent", "wei_seconds", "d.*"))
+
+    paid = F.col("went") - (raised("peak") - raised("last_peak"))
     seconds = F.col("at") - F.col("first_day") * F.lit(SECONDS_PER_DAY)
-    held = running.join(days, ["address", "day"]).withColumn("wei_seconds", ((paid - used).cast(WEI) * seconds).cast(WEI))
-    return (held.groupBy("address").agg(F.sum("came").cast(WEI).alias("received"), F.max("spent").alias("spent"),
-                                        F.sum("wei_seconds").alias("wei_seconds"))
-            .where("received > 0")
+    more = ((paid - used(F.col("came_before") + F.col("came_so_far"))).cast(WEI) * seconds).cast(WEI)
+    total = F.max("wei_seconds") + F.coalesce(F.sum(more), nothing)
+    return (held.join(running, ["address", "day"], "left").groupBy("address", "received", "spent").agg(total.alias("wei_seconds"))
             .select("address", "received", "spent",
                     F.when(F.col("spent") > 0, F.col("wei_seconds").cast("double") / F.col("spent").cast("double")).alias("mean_seconds")))

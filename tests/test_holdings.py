@@ -88,3 +88,13 @@ def test_long_funding_chain_with_a_hub(spark, monkeypatch, broadcast_rows):
     assert found["n40"] == ("n00", 40)
     assert {found[f"x{i:03}"] for i in range(200)} == {("n00", 41)}
     assert found["n00"] == ("n00", 42)
+
+
+def test_holding_time_shuffles_each_side_of_a_transfer_once(spark):
+    """The moments of an address are laid out once, for the sums of days and
+    for the days that these leave open."""
+    plan = money_holding_time(load_transactions(spark, tables_dir("sf0.01")))
+    plan.collect()
+    text = plan._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+    assert "ReusedExchange" in text
+    assert text.count("Generate explode(array(") == 1
