@@ -91,12 +91,16 @@ def join_top_contract_metrics(totals: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def gas_guzzlers(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
-    """The k distinct contracts offered the most gas by transfers sent to them."""
-    totals = recipient_totals(tx).where(F.col("to_address").isNotNull())
-    paid = totals.join(contract_addresses(contracts),
-                       F.col("to_address") == F.col("address"), "left_semi")
-    return top_k(paid.select(F.col("to_address").alias("address"),
-                             F.col("total_gas").alias("gas_used"), "num_transfers"),
+    """The k distinct contracts offered the most gas by transfers sent to them.
+
+    Listings and transfers are combined in one aggregation by address, which
+    needs no join and so neither a broadcast nor a sort of either side.
+    """
+    sent = tx.select(F.col("to_address").alias("address"), "gas", F.lit(True).alias("paid"), F.lit(None).cast("boolean").alias("listed"))
+    listings = contracts.select("address", F.lit(None).cast("bigint").alias("gas"), F.lit(None).cast("boolean").alias("paid"), F.lit(True).alias("listed"))
+    totals = (sent.unionByName(listings).where(F.col("address").isNotNull()).groupBy("address")
+              .agg(F.sum("gas").alias("gas_used"), F.count("paid").alias("num_transfers"), F.count("listed").alias("listings")))
+    return top_k(totals.where("num_transfers > 0 and listings > 0").select("address", "gas_used", "num_transfers"),
                  "gas_used", k, ["address"])
 
 
