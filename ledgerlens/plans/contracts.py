@@ -178,17 +178,16 @@ def approx_distinct_contract_callers(tx: DataFrame, contracts: DataFrame) -> Dat
 
     Counted in two aggregation levels: distinct (recipient, sender) pairs
     first, shuffled on both columns so even a contract called by a third of
-    all senders spreads over many tasks, then a count per recipient.  Only
-    one row per recipient meets the contract list.  The estimate is exact,
-    which costs less than sketching every recipient before the join.
+    all senders spreads over many tasks, then a count per recipient.  A
+    listing is a pair without sender, so the contracts are told apart in the
+    same count and no join is needed.  The estimate is exact, which costs less
+    than sketching every recipient.
     """
-    pairs = (tx.where(F.col("to_address").isNotNull() & F.col("from_address").isNotNull())
-             .select("to_address", "from_address").distinct())
-    callers = pairs.groupBy("to_address").agg(F.count(F.lit(1)).alias("callers"))
-    paid = callers.join(contract_addresses(contracts),
-                        callers["to_address"] == F.col("address"), "left_semi")
-    return paid.select(F.col("to_address").alias("address"),
-                       F.col("callers").cast("double").alias("callers_est"))
+    calls = tx.where(F.col("from_address").isNotNull()).select(F.col("to_address").alias("address"), "from_address")
+    listings = contracts.select("address", F.lit(None).cast("string").alias("from_address"))
+    pairs = calls.unionByName(listings).where(F.col("address").isNotNull()).distinct()
+    counted = pairs.groupBy("address").agg(F.count("from_address").alias("callers"), F.count(F.lit(1)).alias("pairs"))
+    return counted.where("callers > 0 and pairs > callers").select("address", F.col("callers").cast("double").alias("callers_est"))
 
 
 TOP_CONTRACTS_SQL = """

@@ -20,6 +20,6 @@ def no_broadcast(spark):
     spark.conf.set(name, before)
 
 
-@pytest.mark.parametrize("job", [jobs.gas_guzzlers])
+@pytest.mark.parametrize("job", [jobs.gas_guzzlers, jobs.approx_distinct_contract_callers])
 def test_contracts_and_transfers_meet_without_a_join(spark, no_broadcast, job):
     assert "Join" not in plan_of(job(spark, tables_dir("sf0.01")))
