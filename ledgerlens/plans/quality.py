@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import broadcast_if_bounded
+from ledgerlens.session import reliable_checkpoint
 from ledgerlens.sources.schemas import TRANSACTION_COLUMNS
 
 
@@ -44,11 +46,16 @@ def orphan_transactions(tx: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def transaction_block_time_mismatch(tx: DataFrame, blocks: DataFrame) -> DataFrame:
     """Transfer rows of a known block whose time is missing or differs from
-    the block's time, with the block's time as ``block_time``."""
-    times = blocks.select("number", F.col("timestamp").alias("block_time"))
-    joined = tx.join(times, tx["block_number"] == times["number"], "inner")
-    bad = F.col("block_timestamp").isNull() | (F.col("block_timestamp") != F.col("block_time"))
-    return joined.where(bad).select(*TRANSACTION_COLUMNS, "block_time")
+    the block's time, with the block's time as ``block_time``.
+
+    The distinct times seen in a block are compared first, so whole transfers
+    only meet the few times that are wrong.
+    """
+    times = blocks.select(F.col("number").alias("block_number"), F.col("timestamp").alias("block_time"))
+    seen = tx.select("block_number", F.col("block_timestamp").alias("seen")).distinct()
+    wrong = seen.join(times, "block_number").where("seen is null or seen <> block_time").select(F.col("block_number").alias("number"), "seen", "block_time")
+    same = (F.col("block_number") == F.col("number")) & F.col("block_timestamp").eqNullSafe(F.col("seen"))
+    return tx.join(broadcast_if_bounded(reliable_checkpoint(wrong)), same).select(*TRANSACTION_COLUMNS, "block_time")
 
 
 BLOCK_TRANSACTION_COUNT_CHECK_SQL = """

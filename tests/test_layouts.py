@@ -3,6 +3,8 @@
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.plans.quality import transaction_block_time_mismatch
+from ledgerlens.sources.tables import load_blocks, load_transactions
 from tests.conftest import tables_dir
 
 
@@ -23,3 +25,10 @@ def no_broadcast(spark):
 @pytest.mark.parametrize("job", [jobs.gas_guzzlers, jobs.approx_distinct_contract_callers])
 def test_contracts_and_transfers_meet_without_a_join(spark, no_broadcast, job):
     assert "Join" not in plan_of(job(spark, tables_dir("sf0.01")))
+
+
+def test_whole_transfers_are_not_shuffled_to_compare_times(spark, no_broadcast):
+    folder = tables_dir("sf0.01")
+    plan = plan_of(transaction_block_time_mismatch(load_transactions(spark, folder), load_blocks(spark, folder)))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
