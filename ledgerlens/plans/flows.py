@@ -22,16 +22,16 @@ def contract_first_callers(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every address that called a contract since its creation, with its first
     call, number of calls and rank among the contract's callers.
 
-    Calls are combined per block before they meet the contracts.  Ranks come
-    from callers counted per first block, so a contract with very many callers
-    is never sorted caller by caller in one task.
+    Calls meet the contracts where they are read and are combined per caller
+    once.  Ranks come from callers counted per first block, so a contract with
+    very many callers is never sorted caller by caller in one task.
     """
     created = contracts.groupBy(F.col("address").alias("contract")).agg(F.min("block_number").alias("creation_block"))
-    calls = (tx.where("from_address is not null").groupBy(F.col("to_address").alias("contract"), "from_address", "block_number")
-             .agg(F.count(F.lit(1)).alias("n")))
-    callers = (left_lookup(calls, created, "contract").where("block_number >= creation_block")
-               .groupBy("contract", "from_address", "creation_block")
-               .agg(F.min("block_number").alias("first_call_block"), F.sum("n").alias("num_calls")))
+    calls = tx.where("from_address is not null and to_address is not null").select(F.col("to_address").alias("contract"), "from_address", "block_number")
+    callers = reliable_checkpoint(
+        left_lookup(calls, created, "contract").where("block_number >= creation_block")
+        .groupBy("contract", "from_address", "creation_block")
+        .agg(F.min("block_number").alias("first_call_block"), F.count(F.lit(1)).alias("num_calls")))
     per_block = callers.groupBy("contract", "first_call_block").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("contract").orderBy("first_call_block").rowsBetween(Window.unboundedPreceding, -1)
     ranks = per_block.select("contract", "first_call_block",

@@ -27,6 +27,11 @@ def test_contracts_and_transfers_meet_without_a_join(spark, no_broadcast, job):
     assert "Join" not in plan_of(job(spark, tables_dir("sf0.01")))
 
 
+def test_callers_are_counted_once(spark, no_broadcast):
+    """Ranks and callers come from one count, so the transfers are not read again."""
+    assert "parquet" not in plan_of(jobs.contract_first_callers(spark, tables_dir("sf0.01"))).lower()
+
+
 def test_whole_transfers_are_not_shuffled_to_compare_times(spark, no_broadcast):
     folder = tables_dir("sf0.01")
     plan = plan_of(transaction_block_time_mismatch(load_transactions(spark, folder), load_blocks(spark, folder)))
