@@ -33,13 +33,9 @@ def address_features(tx: DataFrame) -> DataFrame:
     each way, share of zero-value incoming transfers, mean incoming gas
     price, and the first and last time seen.
     """
-    pair = F.array(
-        F.struct(F.col("to_address").alias("address"), F.lit(IN).alias("role"),
-                 F.col("from_address").alias("other"), "value", "gas_price", "block_timestamp"),
-        F.struct(F.col("from_address").alias("address"), F.lit(OUT).alias("role"),
-                 F.col("to_address").alias("other"), "value", "gas_price", "block_timestamp"))
-    roles = tx.select(F.inline(pair)).where(F.col("address").isNotNull())
-    per_other = roles.groupBy("address", "role", "other").agg(
+    # Both roles see the same totals of a pair, so only pairs are repeated.
+    totals = ["n", "ether", "zero", "gp_sum", "gp_n", "first_ts", "last_ts"]
+    per_pair = tx.groupBy("from_address", "to_address").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("value").cast("double") / ETHER).alias("ether"),
         F.count_if(F.col("value") == 0).alias("zero"),
@@ -47,6 +43,10 @@ def address_features(tx: DataFrame) -> DataFrame:
         F.count("gas_price").alias("gp_n"),
         F.min("block_timestamp").alias("first_ts"),
         F.max("block_timestamp").alias("last_ts"))
+    roles = F.array(
+        F.struct(F.col("to_address").alias("address"), F.lit(IN).alias("role"), F.col("from_address").alias("other"), *totals),
+        F.struct(F.col("from_address").alias("address"), F.lit(OUT).alias("role"), F.col("to_address").alias("other"), *totals))
+    per_other = per_pair.select(F.inline(roles)).where(F.col("address").isNotNull())
     is_in = F.col("role") == IN
     is_out = F.col("role") == OUT
     return per_other.groupBy("address").agg(

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.plans.models import address_features
 from ledgerlens.plans.quality import transaction_block_time_mismatch
 from ledgerlens.sources.tables import load_blocks, load_transactions
 from tests.conftest import tables_dir
@@ -37,3 +38,8 @@ def test_whole_transfers_are_not_shuffled_to_compare_times(spark, no_broadcast):
     plan = plan_of(transaction_block_time_mismatch(load_transactions(spark, folder), load_blocks(spark, folder)))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_behaviour_sums_transfers_before_they_are_repeated_for_both_sides(spark):
+    plan = plan_of(address_features(load_transactions(spark, tables_dir("sf0.01"))))
+    assert "Exchange hashpartitioning(from_address" in plan
