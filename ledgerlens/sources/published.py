@@ -63,6 +63,13 @@ def read_stored(spark: SparkSession, store_dir: str, months: Iterable[str | None
     return rows
 
 
+def _distinct_by_month(rows: DataFrame) -> DataFrame:
+    """Distinct rows in the order of months and blocks, so that one shuffle both
+    brings copies together and gives each month few files and a busy month more
+    than one writer."""
+    return rows.repartitionByRange("month", "block_number").distinct()
+
+
 def merge_load(tx: DataFrame, store_dir: str) -> list[tuple[str | None, int, int, int]]:
     """Merge transfers into the store, each distinct row once (NULL equal to
     NULL), and return for each month of the load: month, rows that arrived,
@@ -74,9 +81,7 @@ def merge_load(tx: DataFrame, store_dir: str) -> list[tuple[str | None, int, int
         return []
     before = current_months(spark, store_dir)
     version, base = uuid.uuid4().hex, store_dir.rstrip("/")
-    merged = read_stored(spark, store_dir, arrived).unionByName(rows).distinct()
-    # Each month has few files, and a busy month more than one writer.
-    merged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{base}/versions/{version}")
+    _distinct_by_month(read_stored(spark, store_dir, arrived).unionByName(rows)).write.partitionBy("month").parquet(f"{base}/versions/{version}")
     written = spark.read.schema(STORED).parquet(f"{base}/versions/{version}").groupBy("month").agg(F.count(F.lit(1)).alias("stored"))
     stored = {r.month: r.stored for r in written.collect()}
     now = time.time_ns()

@@ -4,6 +4,9 @@ and that no Python runs per row in the batch analyses."""
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.functions import epoch_month
+from ledgerlens.sources import published
+from ledgerlens.sources.tables import load_transactions
 from tests.conftest import tables_dir
 
 BATCH_JOBS = [
@@ -88,3 +91,11 @@ def test_bucketed_tables_join_without_a_shuffle(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in text and "Exchange" not in text
+
+
+@pytest.mark.parametrize("distinct", [lambda tx: published._distinct_by_month(tx.withColumn("month", epoch_month("block_timestamp")))])
+def test_distinct_transfers_are_shuffled_once(spark, distinct):
+    tx = load_transactions(spark, tables_dir("sf0.001"))
+    found = distinct(tx)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert found.count() == tx.distinct().count()
