@@ -131,20 +131,27 @@ PART_BLOCKS = 100_000
 
 
 def _rebuild_touched(rows: DataFrame, landed_dir: str, table_dir: str, load_id: str, part: Column,
-                     build: Callable[[DataFrame], DataFrame]) -> None:
+                     build: Callable[[DataFrame], DataFrame], in_order: bool = False) -> None:
     """Land the rows of a load, then build the parts of the derived table anew
     that any attempt of this load has rows in.
 
     ``part`` is an expression on columns that the landed and the built rows
-    share, and ``build`` must never combine rows of different parts.  Loads
-    into one store must run one after the other.
+    share, and ``build`` must never combine rows of different parts; with
+    ``in_order`` it returns them in the order of parts.  Loads into one store
+    must run one after the other.
     """
     spark = rows.sparkSession
     write_load(rows.withColumn("part", part).hint("rebalance", "part"), landed_dir, load_id, ["part"])
     touched = parts_of_load(spark, landed_dir, load_id, "part")
     landed = read_loads(spark, landed_dir, StructType([*rows.schema.fields, StructField("part", StringType())]), ["part"])
     if touched:
-        write_parts(build(landed.where(F.col("part").isin(touched)).select(*rows.columns)), table_dir, part, touched)
+        write_parts(build(landed.where(F.col("part").isin(touched)).select(*rows.columns)), table_dir, part, touched, in_order)
+
+
+def _dedupe_in_order(tx: DataFrame) -> DataFrame:
+    """:func:`dedupe_transactions` in the order of blocks: the shuffle that brings
+    copies together also brings the rows of a part together."""
+    return dedupe_transactions(tx.repartitionByRange("block_number"))
 
 
 def load_deduplicated(tx: DataFrame, store_dir: str, load_id: str = "full", part_blocks: int = PART_BLOCKS) -> DataFrame:
@@ -159,7 +166,7 @@ def load_deduplicated(tx: DataFrame, store_dir: str, load_id: str = "full", part
     """
     base = store_dir.rstrip("/")
     part = F.coalesce(F.floor(F.col("block_number") / part_blocks).cast("string"), F.lit("none"))
-    _rebuild_touched(tx.select(*TRANSACTION_COLUMNS), f"{base}/landed", f"{base}/distinct", load_id, part, dedupe_transactions)
+    _rebuild_touched(tx.select(*TRANSACTION_COLUMNS), f"{base}/landed", f"{base}/distinct", load_id, part, _dedupe_in_order, in_order=True)
     return read_loads(tx.sparkSession, f"{base}/distinct", DEDUPED_SCHEMA).select(*TRANSACTION_COLUMNS, "copies")
 
 

@@ -53,16 +53,18 @@ def write_load(df: DataFrame, table_dir: str, load_id: str,
     return attempt
 
 
-def write_parts(df: DataFrame, table_dir: str, part: Column, parts: Sequence[str]) -> None:
+def write_parts(df: DataFrame, table_dir: str, part: Column, parts: Sequence[str], in_order: bool = False) -> None:
     """Replace some parts of a table, leaving all others as they are.
 
     ``part`` names the part of each row; every row must fall in one of
     ``parts``, and a listed part without rows becomes empty.  A part is kept as
     a load of its own (see :func:`write_load`), so readers see either all new
-    parts or none, and :func:`read_loads` reads the table.
+    parts or none, and :func:`read_loads` reads the table.  Rows that come in the
+    order of their parts (``in_order``) are written where they are.
     """
     spark, attempt = df.sparkSession, uuid.uuid4().hex
-    (df.withColumn("load_id", part).withColumn("attempt", F.lit(attempt)).hint("rebalance", "load_id")
+    named = df.withColumn("load_id", part).withColumn("attempt", F.lit(attempt))
+    ((named if in_order else named.hint("rebalance", "load_id"))
      .write.mode("append").partitionBy("load_id", "attempt").parquet(_data(table_dir)))
     now = time.time_ns()
     (spark.createDataFrame([(p, attempt, now) for p in parts], COMMIT_SCHEMA)

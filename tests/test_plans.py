@@ -5,7 +5,7 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.functions import epoch_month
-from ledgerlens.sources import published
+from ledgerlens.sources import ingest, published
 from ledgerlens.sources.tables import load_transactions
 from tests.conftest import tables_dir
 
@@ -93,7 +93,7 @@ def test_bucketed_tables_join_without_a_shuffle(spark, scratch_dir):
     assert "SortMergeJoin" in text and "Exchange" not in text
 
 
-@pytest.mark.parametrize("distinct", [lambda tx: published._distinct_by_month(tx.withColumn("month", epoch_month("block_timestamp")))])
+@pytest.mark.parametrize("distinct", [ingest._dedupe_in_order, lambda tx: published._distinct_by_month(tx.withColumn("month", epoch_month("block_timestamp")))])
 def test_distinct_transfers_are_shuffled_once(spark, distinct):
     tx = load_transactions(spark, tables_dir("sf0.001"))
     found = distinct(tx)
