@@ -16,9 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     LongType,
     StringType,
@@ -30,9 +28,11 @@ from ledgerlens.functions import epoch_day, epoch_month
 from ledgerlens.operators.joins import broadcast_if_bounded
 from ledgerlens.plans.activity import LARGE_TRANSFER_WEI
 from ledgerlens.plans.fraud import flagged_categories
+from ledgerlens.sources.loads import write_load
 from ledgerlens.sources.schemas import TRANSACTION_COLUMNS, WEI
+from ledgerlens.sources.tables import path_exists
 from ledgerlens.streaming import sessions as session_state
-from ledgerlens.streaming.sinks import changelog_writer, read_latest, read_latest_groups
+from ledgerlens.streaming.sinks import EPOCH, changelog_writer, read_latest, read_log
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
@@ -159,7 +159,10 @@ def start_dedupe_transactions(tx: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_appended(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """Rows committed so far by an appending query; empty before its first batch."""
+    """Rows committed so far by an appending query, through a file sink or as
+    one load per batch; empty before its first batch."""
+    if path_exists(spark, f"{out_dir}/commits"):
+        return read_log(spark, out_dir, schema).drop(EPOCH)
     try:
         return spark.read.schema(schema).parquet(out_dir)
     except AnalysisException as e:
@@ -179,53 +182,47 @@ SCAM_ALERT_SCHEMA = StructType([
 SESSION_SCHEMA = StructType([
     StructField("from_address", StringType()), StructField("session_start", LongType()),
     StructField("session_end", LongType()), StructField("num_transfers", LongType())])
-SESSION_STATE = StructType([
-    StructField("starts", ArrayType(LongType())), StructField("ends", ArrayType(LongType())),
-    StructField("counts", ArrayType(LongType()))])
-
-
-def _sender_sessions(tx: DataFrame):
-    """Arriving transfers as short sessions, grouped by sender."""
-    # Ship the state functions with the query, so Python workers need no
-    # installed copy of this package.
-    cloudpickle.register_pickle_by_value(session_state)
-    timed = tx.where(F.col("block_timestamp").isNotNull() & F.col("from_address").isNotNull())
-    return (timed.select("from_address", "block_timestamp")
-            .mapInPandas(session_state.sessions_of_arrivals, SESSION_SCHEMA).groupBy("from_address"))
-
-
-def start_address_sessions(tx: DataFrame, out_dir: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Per sender, sessions of transfers separated by more than half an hour
-    of silence, kept as state so late rows can merge or extend sessions."""
-    sessions = _sender_sessions(tx).applyInPandasWithState(
-        session_state.update_sender_sessions, SESSION_SCHEMA, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = sessions.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
-    return _start(writer, checkpoint, available_now)
+SESSION_CHANGE_SCHEMA = StructType([
+    *SESSION_SCHEMA.fields, StructField("version", LongType()), StructField("removed", BooleanType())])
 
 
-def read_address_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest_groups(spark, out_dir, SESSION_SCHEMA, ["from_address"])
+def _session_change_writer(out_dir: str):
+    """A ``foreachBatch`` function adding to the log what a batch of arriving
+    sessions changes.
 
+    The log itself tells which sessions stand.  A batch can only touch those
+    near its own times, and later versions of a session never end earlier, so
+    files of other times are skipped.
+    """
+    gap = session_state.SESSION_GAP_SECONDS
 
-SESSION_CHANGE_SCHEMA = StructType([
-    *SESSION_SCHEMA.fields, StructField("version", LongType()), StructField("removed", BooleanType())])
-SESSION_CHANGE_STATE = StructType([*SESSION_STATE.fields, StructField("version", LongType())])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log = read_log(batch.sparkSession, out_dir, SESSION_CHANGE_SCHEMA).where(F.col(EPOCH) < batch_id)
+        if batch_id > 0:
+            first, last = batch.agg(F.min("session_start"), F.max("session_end")).first()
+            if first is None:
+                return
+            log = log.where((F.col("session_end") >= first - gap) & (F.col("session_start") <= last + gap))
+        changes = session_state.changed_sessions(sessions_from_changes(log), batch)
+        write_load(changes.withColumn("version", F.lit(batch_id + 1).cast("long")), out_dir, str(batch_id))
+    return write
 
 
 def start_session_changes(tx: DataFrame, out_dir: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """The sessions of :func:`start_address_sessions` as a log of changes: a
-    session is written when it appears or grows, and withdrawn when a late
-    transfer joins it to an earlier one.
+    """Per sender, sessions of transfers separated by more than half an hour
+    of silence, as a log of changes: a session is written when it appears or
+    grows, and withdrawn when a late transfer joins it to an earlier one.
 
-    The log is a plain folder of Parquet files to which every batch is added
-    exactly once, also over restarts.
+    Every batch is added to the log exactly once, also over restarts; read it
+    with :func:`read_appended`.
     """
-    changes = _sender_sessions(tx).applyInPandasWithState(
-        session_state.update_session_changes, SESSION_CHANGE_SCHEMA, SESSION_CHANGE_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    return _append(changes, out_dir, checkpoint, available_now)
+    # Ship the session functions with the query, so Python workers need no
+    # installed copy of this package.
+    cloudpickle.register_pickle_by_value(session_state)
+    timed = tx.where(F.col("block_timestamp").isNotNull() & F.col("from_address").isNotNull())
+    arrived = timed.select("from_address", "block_timestamp").mapInPandas(session_state.sessions_of_arrivals, SESSION_SCHEMA)
+    return _start(arrived.writeStream.foreachBatch(_session_change_writer(out_dir)), checkpoint, available_now)
 
 
 def sessions_from_changes(changes: DataFrame) -> DataFrame:
@@ -235,6 +232,17 @@ def sessions_from_changes(changes: DataFrame) -> DataFrame:
             .select("from_address", "session_start", "s.session_end", "s.num_transfers"))
 
 
+def start_address_sessions(tx: DataFrame, out_dir: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """The sessions of each sender, kept as the log of
+    :func:`start_session_changes`, so late rows can merge or extend them."""
+    return start_session_changes(tx, out_dir, checkpoint, available_now)
+
+
+def read_address_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    return sessions_from_changes(read_appended(spark, out_dir, SESSION_CHANGE_SCHEMA))
+
+
 # Final results of the streams once every row has arrived, stated in SQL
 # over views named after the tables (DuckDB dialect).
 

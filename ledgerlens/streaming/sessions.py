@@ -1,13 +1,13 @@
-"""Activity sessions of senders, kept as per-sender state.
+"""Activity sessions of senders.
 
 A session is a maximal run of a sender's transfer times in which each time
-is at most ``gap`` seconds after the previous one.  The state of a sender is
-its list of sessions (start, end, transfers); arriving times are cut into
-sessions where they are read, and only those travel to the sender's state.
-Sessions that come within ``gap`` of each other merge, so the result does not
-depend on arrival order and late rows may join or extend earlier sessions.
-The list is bounded by the time span divided by ``gap``, not by the number of
-transfers.
+is at most ``gap`` seconds after the previous one.  Arriving times are cut
+into sessions where they are read, and only those travel to the sessions that
+stand (:func:`changed_sessions`).  Sessions that come within ``gap`` of each
+other merge, so the result does not depend on arrival order and late rows may
+join or extend earlier sessions.
+
+The functions on arrays do the same for the times of one sender.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 SESSION_GAP_SECONDS = 1800
 
@@ -62,33 +64,6 @@ def sessions_of_arrivals(chunks: Iterator[pd.DataFrame], gap: int = SESSION_GAP_
                     session_end=("block_timestamp", "max"), num_transfers=("block_timestamp", "size")))
 
 
-def _fold(current, chunks: Iterator[pd.DataFrame]):
-    for chunk in chunks:
-        arrived = tuple(chunk[c].to_numpy(dtype=np.int64) for c in ("session_start", "session_end", "num_transfers"))
-        current = merge_sessions(current, arrived)
-    return current
-
-
-def _stored(state, fields: int):
-    if not state.exists:
-        return (np.empty(0, np.int64),) * fields
-    return tuple(np.asarray(v, np.int64) for v in state.get[:fields])
-
-
-def update_sender_sessions(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``applyInPandasWithState`` function: fold a batch of a sender's
-    sessions into its state and emit all its sessions."""
-    (sender,) = key
-    current = _fold(_stored(state, 3), chunks)
-    state.update(tuple(v.tolist() for v in current))
-    yield pd.DataFrame({
-        "from_address": [sender] * len(current[0]),
-        "session_start": current[0],
-        "session_end": current[1],
-        "num_transfers": current[2],
-    })
-
-
 def session_changes(before, after) -> pd.DataFrame:
     """What turns the session list ``before`` into ``after``: new and changed
     sessions, and those whose start no longer begins one as ``removed``."""
@@ -101,16 +76,24 @@ def session_changes(before, after) -> pd.DataFrame:
     return pd.concat([changed.assign(removed=False), gone.assign(removed=True)], ignore_index=True)
 
 
-def update_session_changes(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``applyInPandasWithState`` function: fold a batch of a sender's
-    sessions into its state and emit only what changed.
+def changed_sessions(before: DataFrame, arrived: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """:func:`session_changes` for all senders at once: what ``arrived``
+    sessions turn the standing sessions ``before`` into.
 
-    All changes of one batch carry the same version, the number of batches in
-    which the sender was active.
+    Both have ``from_address``, ``session_start``, ``session_end`` and
+    ``num_transfers``; only the sessions of a sender meet, in one shuffle.
     """
-    (sender,) = key
-    before = _stored(state, 3)
-    version = (state.get[3] if state.exists else 0) + 1
-    after = _fold(before, chunks)
-    state.update((*(v.tolist() for v in after), version))
-    yield session_changes(before, after).assign(from_address=sender, version=version)
+    # Of two equal starts the standing session comes first: it stays.
+    in_order = Window.partitionBy("from_address").orderBy("session_start", "arrived")
+    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = (before.withColumn("arrived", F.lit(False)).unionByName(arrived.withColumn("arrived", F.lit(True)))
+              .withColumn("begins", F.coalesce(F.col("session_start") - reach > gap, F.lit(True))))
+    joined = pieces.withColumn("joins", F.last(F.when(F.col("begins"), F.col("session_start")), ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    stands = F.struct(F.col("joins").alias("session_start"), F.lit(False).alias("removed"))
+    gone = F.struct("session_start", F.lit(True).alias("removed"))
+    roles = F.when(F.col("arrived") | F.col("begins"), F.array(stands)).otherwise(F.array(stands, gone))
+    return (joined.select("from_address", "session_end", "num_transfers", "arrived", F.explode(roles).alias("s"))
+            .groupBy("from_address", F.col("s.session_start").alias("session_start"), F.col("s.removed").alias("removed"))
+            .agg(F.max("session_end").alias("session_end"), F.sum("num_transfers").alias("num_transfers"), F.max("arrived").alias("arrived"))
+            .where("arrived OR removed").select("from_address", "session_start", "session_end", "num_transfers", "removed"))

@@ -40,12 +40,3 @@ def read_latest(spark: SparkSession, out_dir: str, schema: StructType,
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = F.max_by(F.struct(*values), EPOCH)
     return log.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-def read_latest_groups(spark: SparkSession, out_dir: str, schema: StructType,
-                       keys: Sequence[str]) -> DataFrame:
-    """All rows of the newest batch per key, for results that emit a set of
-    rows per key (such as the sessions of a sender)."""
-    log = read_log(spark, out_dir, schema)
-    newest = log.groupBy(*keys).agg(F.max(EPOCH).alias(EPOCH))
-    return log.join(newest, [*keys, EPOCH], "left_semi").select(*[f.name for f in schema.fields])

@@ -12,7 +12,7 @@ from ledgerlens import jobs
 from ledgerlens.sources import schemas
 from ledgerlens.sources.tables import load_transactions
 from ledgerlens.streaming import jobs as sj
-from ledgerlens.streaming.sessions import merge_sessions, session_changes, sessions_of_times
+from ledgerlens.streaming.sessions import changed_sessions, merge_sessions, session_changes, sessions_of_times
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for, tables_dir
 
@@ -114,6 +114,14 @@ def test_session_changes_list_only_what_changed():
                        7000: {"session_end": 7000, "num_transfers": 1, "removed": True}}
 
 
+def test_changes_of_many_senders_come_from_one_join(spark):
+    columns = "from_address string, session_start long, session_end long, num_transfers long"
+    before = spark.createDataFrame([("a", 0, 0, 1), ("a", 5000, 5000, 1), ("a", 7000, 7000, 1), ("b", 0, 10, 2)], columns)
+    arrived = spark.createDataFrame([("a", 6000, 6000, 1), ("a", 0, 5, 2), ("c", 1, 1, 1)], columns)
+    got = sorted(tuple(r) for r in changed_sessions(before, arrived).collect())
+    assert got == [("a", 0, 5, 3, False), ("a", 5000, 7000, 3, False), ("a", 7000, 7000, 1, True), ("c", 1, 1, 1, False)]
+
+
 @pytest.fixture(scope="module")
 def busy_senders(spark, tmp_path_factory):
     """Transfers of five senders at scattered times, made up so that later
