@@ -135,6 +135,14 @@ def busy_senders(spark, tmp_path_factory):
     return folder, sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
 
 
+def test_sessions_keep_no_state_per_sender(spark, busy_senders, scratch_dir):
+    folder, _ = busy_senders
+    stream = sj.read_stream(spark, folder, schemas.TRANSACTIONS, max_files_per_trigger=3)
+    query = sj.start_address_sessions(stream, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp"))
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+
+
 def test_session_changes_lead_to_the_sessions_of_all_transfers(spark, busy_senders, scratch_dir):
     folder, files = busy_senders
     inbox = os.path.join(scratch_dir, "inbox")
