@@ -108,6 +108,24 @@ def test_component_paths_agree(tx):
     assert small == large
 
 
+def test_pagerank_needs_few_steps_on_a_mixing_graph(spark):
+    """Everyone pays 16 scattered others, so ranks settle long before the
+    damping alone would make them."""
+    from ledgerlens.operators.graph import pagerank
+    edges = spark.range(16000).selectExpr("id % 1000 AS src", "pmod(xxhash64(id), 1000) AS dst").where("src <> dst").distinct()
+    ranks = pagerank(spark.range(1000).toDF("node"), edges, max_iter=25).collect()
+    assert len(ranks) == 1000 and abs(sum(r["rank"] for r in ranks) - 1) < 1e-9
+
+
+def test_hashed_graph_names_every_address_once(tx, pairs):
+    from ledgerlens.operators.graph import hashed_graph
+    index, edges = hashed_graph(tx)
+    names = {r.id: r.node for r in index.collect()}
+    nodes, expected = _graph(pairs)
+    assert sorted(names.values()) == nodes
+    assert sorted((names[r.src], names[r.dst]) for r in edges.collect()) == expected
+
+
 def test_components_of_a_long_chain(spark):
     # A path graph needs many label-propagation rounds but few star rounds.
     names = [f"n{i:04d}" for i in range(300)]
