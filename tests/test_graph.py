@@ -108,6 +108,16 @@ def test_component_paths_agree(tx):
     assert small == large
 
 
+@pytest.mark.parametrize("broadcast_max_nodes", [0, 1000])
+def test_merged_components_are_the_components(spark, broadcast_max_nodes):
+    from ledgerlens.operators.graph import merged_components
+    links = [(5, 9), (9, 2), (2, 7), (7, 1), (20, 30), (30, 20), (40, 41), (43, 42), (41, 43)]
+    nodes = spark.createDataFrame([(n,) for n in sorted({n for e in links for n in e} | {99})], "node long")
+    found = merged_components(nodes, spark.createDataFrame(links, "src long, dst long"), broadcast_max_nodes)
+    assert {r.node: r.component for r in found.collect()} == {
+        **dict.fromkeys((1, 2, 5, 7, 9), 1), 20: 20, 30: 20, **dict.fromkeys((40, 41, 42, 43), 40), 99: 99}
+
+
 def test_pagerank_needs_few_steps_on_a_mixing_graph(spark):
     """Everyone pays 16 scattered others, so ranks settle long before the
     damping alone would make them."""
