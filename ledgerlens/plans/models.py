@@ -18,14 +18,48 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.address import normalize_address
+from ledgerlens.functions.address import normalize_address, pack_address, unpack_address
 from ledgerlens.functions.time import SECONDS_PER_DAY, epoch_day_number
-from ledgerlens.operators.roles import IN, OUT
+from ledgerlens.operators.joins import broadcast_if_bounded
 from ledgerlens.session import reliable_checkpoint
 
 ETHER = 10 ** 18
 
 
+# Addresses on at least this share of all transfers are summed in this many parts.
+BUSY_SHARE = 0.002
+BUSY_PARTS = 64
+
+
+def _side_totals(tx: DataFrame, address: str, other: str, busy: list[int]) -> DataFrame:
+    """Totals of the transfers on one side of each ``address``, with the number
+    of its distinct counterparts; one row per address, a few if it is busy.
+
+    Every transfer is shuffled once, as few bytes, to where its address is
+    summed.  Summing pairs of addresses before the shuffle would hold nearly
+    all transfers in memory and save little, as most pairs meet once.
+    Counterparts are told apart by a 64-bit hash; ``busy`` lists the hashes of
+    busy addresses.
+    """
+    other_id = F.when(F.col(other).isNotNull(), F.xxhash64(other))
+    part = F.when(F.xxhash64(address).isin(busy), F.pmod(other_id, F.lit(BUSY_PARTS))).otherwise(0)
+    transfers = tx.where(F.col(address).isNotNull()).select(
+        pack_address(address).alias(address), part.alias("part"), other_id.alias("other"),
+        (F.col("value").cast("double") / ETHER).alias("ether"), F.col("gas_price").cast("double").alias("gas_price"),
+        "block_timestamp").repartition(address, "part")
+    per_other = transfers.groupBy(address, "part", "other").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("ether").alias("ether"),
+        F.count_if(F.col("ether") == 0).alias("zero"),
+        F.sum("gas_price").alias("gp_sum"),
+        F.count("gas_price").alias("gp_n"),
+        F.min("block_timestamp").alias("first_ts"),
+        F.max("block_timestamp").alias("last_ts"))
+    return per_other.groupBy(F.col(address).alias("address"), "part").agg(
+        *[F.sum(c).alias(c) for c in ("n", "ether", "zero", "gp_sum", "gp_n")], F.count("other").alias("others"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
 def address_features(tx: DataFrame) -> DataFrame:
     """Behaviour of every address from its transfers, both roles.
 
@@ -33,34 +67,28 @@ def address_features(tx: DataFrame) -> DataFrame:
     each way, share of zero-value incoming transfers, mean incoming gas
     price, and the first and last time seen.
     """
-    # Both roles see the same totals of a pair, so only pairs are repeated.
-    totals = ["n", "ether", "zero", "gp_sum", "gp_n", "first_ts", "last_ts"]
-    per_pair = tx.groupBy("from_address", "to_address").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("value").cast("double") / ETHER).alias("ether"),
-        F.count_if(F.col("value") == 0).alias("zero"),
-        F.sum(F.col("gas_price").cast("double")).alias("gp_sum"),
-        F.count("gas_price").alias("gp_n"),
-        F.min("block_timestamp").alias("first_ts"),
-        F.max("block_timestamp").alias("last_ts"))
-    roles = F.array(
-        F.struct(F.col("to_address").alias("address"), F.lit(IN).alias("role"), F.col("from_address").alias("other"), *totals),
-        F.struct(F.col("from_address").alias("address"), F.lit(OUT).alias("role"), F.col("to_address").alias("other"), *totals))
-    per_other = per_pair.select(F.inline(roles)).where(F.col("address").isNotNull())
-    is_in = F.col("role") == IN
-    is_out = F.col("role") == OUT
-    return per_other.groupBy("address").agg(
-        F.sum(F.when(is_in, F.col("n")).otherwise(0)).alias("in_count"),
-        F.sum(F.when(is_out, F.col("n")).otherwise(0)).alias("out_count"),
-        F.coalesce(F.sum(F.when(is_in, F.col("ether"))), F.lit(0.0)).alias("in_ether"),
-        F.coalesce(F.sum(F.when(is_out, F.col("ether"))), F.lit(0.0)).alias("out_ether"),
-        F.count_if(is_in & F.col("other").isNotNull()).alias("senders"),
-        F.count_if(is_out & F.col("other").isNotNull()).alias("recipients"),
-        F.sum(F.when(is_in, F.col("zero")).otherwise(0)).alias("in_zero"),
-        F.sum(F.when(is_in, F.col("gp_sum"))).alias("in_gp_sum"),
-        F.sum(F.when(is_in, F.col("gp_n"))).alias("in_gp_n"),
+    hashes = tx.select(F.xxhash64("from_address").alias("sender"), F.xxhash64("to_address").alias("recipient"))
+    senders, recipients = hashes.stat.freqItems(["sender", "recipient"], BUSY_SHARE).first()
+    received = _side_totals(tx, "to_address", "from_address", recipients).select(
+        "address", F.col("n").alias("in_count"), F.col("ether").alias("in_ether"), F.col("others").alias("senders"),
+        F.col("zero").alias("in_zero"), F.col("gp_sum").alias("in_gp_sum"), F.col("gp_n").alias("in_gp_n"),
+        "first_ts", "last_ts")
+    sent = _side_totals(tx, "from_address", "to_address", senders).select(
+        "address", F.col("n").alias("out_count"), F.col("ether").alias("out_ether"), F.col("others").alias("recipients"),
+        "first_ts", "last_ts")
+    none = F.lit(0)
+    return received.unionByName(sent, allowMissingColumns=True).groupBy("address").agg(
+        F.coalesce(F.sum("in_count"), none).alias("in_count"),
+        F.coalesce(F.sum("out_count"), none).alias("out_count"),
+        F.coalesce(F.sum("in_ether"), F.lit(0.0)).alias("in_ether"),
+        F.coalesce(F.sum("out_ether"), F.lit(0.0)).alias("out_ether"),
+        F.coalesce(F.sum("senders"), none).alias("senders"),
+        F.coalesce(F.sum("recipients"), none).alias("recipients"),
+        F.coalesce(F.sum("in_zero"), none).alias("in_zero"),
+        F.sum("in_gp_sum").alias("in_gp_sum"),
+        F.sum("in_gp_n").alias("in_gp_n"),
         F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"))
+        F.max("last_ts").alias("last_ts")).withColumn("address", unpack_address("address"))
 
 
 FEATURE_COLUMNS = [
@@ -107,9 +135,10 @@ def scam_address_classifier(tx: DataFrame, scams: DataFrame, min_transfers: int
     feats = feature_vector_columns(address_features(tx)).where(F.col("in_count") >= min_transfers)
     # Materialised once: training reads it several times and scoring once more.
     labelled = reliable_checkpoint(
-        feats.join(flagged.withColumn("flag", F.lit(1)), "address", "left")
+        feats.join(broadcast_if_bounded(flagged.withColumn("flag", F.lit(1))), "address", "left")
         .withColumn("label", F.coalesce("flag", F.lit(0)).cast("int"))
-        .withColumn("held_out", F.substring("address", -1, 1).isin(*HELD_OUT_LAST_CHARS)))
+        .withColumn("held_out", F.substring("address", -1, 1).isin(*HELD_OUT_LAST_CHARS))
+        .select("address", "label", "held_out", *FEATURE_COLUMNS))
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
     train = labelled.where(~F.col("held_out"))
     positives = train.agg(F.sum("label").alias("p"), F.count(F.lit(1)).alias("n")).first()

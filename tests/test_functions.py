@@ -14,6 +14,7 @@ from ledgerlens.functions import (
     is_hex_address,
     normalize_address,
 )
+from ledgerlens.functions.address import pack_address, unpack_address
 from ledgerlens.functions.time import date_bound_seconds, day_bound, instant
 from ledgerlens.session import checkpoint_dir, work_dir
 
@@ -74,3 +75,11 @@ def test_session_helper_turns_on_what_the_plans_rely_on(spark):
                 "spark.sql.session.timeZone"):
         assert session.conf.get(key) == RECOMMENDED_CONF[key]
     assert RECOMMENDED_CONF["spark.ui.enabled"] == "false"
+
+
+def test_packed_addresses_give_back_their_text(spark):
+    texts = ["0x" + "0a" * 20, "0x" + "0A" * 20, "0x" + "0a" * 20 + "\n", "x" * 20, "", "né", None]
+    packed = spark.createDataFrame([(t,) for t in texts], "t string").select("t", pack_address("t").alias("p"))
+    rows = packed.select("t", unpack_address("p").alias("u"), "p").collect()
+    assert [r.u for r in rows] == texts
+    assert len(rows[0].p) == 20 and len({bytes(r.p) for r in rows[:-1]}) == len(texts) - 1

@@ -1,5 +1,7 @@
 """How much of the tables the plans move, where results alone do not show it."""
 
+import re
+
 import pytest
 
 from ledgerlens import jobs
@@ -43,3 +45,9 @@ def test_whole_transfers_are_not_shuffled_to_compare_times(spark, no_broadcast):
 def test_behaviour_sums_transfers_before_they_are_repeated_for_both_sides(spark):
     plan = plan_of(address_features(load_transactions(spark, tables_dir("sf0.01"))))
     assert "Exchange hashpartitioning(from_address" in plan
+
+
+def test_behaviour_holds_no_pairs_of_addresses_before_the_shuffle(spark):
+    plan = plan_of(address_features(load_transactions(spark, tables_dir("sf0.01"))))
+    for side in ("from_address", "to_address"):
+        assert re.search(rf"Exchange hashpartitioning\({side}#.*\n\W*Project ", plan)

@@ -29,6 +29,19 @@ def test_scam_scores_separate_held_out_addresses(spark, scale):
     assert _auc(held) >= 0.8
 
 
+def test_features_of_a_busy_address_are_whole(spark):
+    # Made-up transfers: 300 to one shop from 100 payers, two of three worth nothing; the shop creates a contract.
+    rows = [(i, f"payer{i % 100}", "shop", Decimal(i // 100 % 3 // 2 * models.ETHER), 21000, Decimal(5), 1000 + i) for i in range(300)]
+    rows.append((300, "shop", None, Decimal(models.ETHER), 21000, Decimal(7), 5000))
+    features = {r.address: r for r in models.address_features(spark.createDataFrame(rows, schemas.TRANSACTIONS)).collect()}
+    assert len(features) == 101
+    shop = features["shop"].asDict()
+    assert shop == {
+        "address": "shop", "in_count": 300, "out_count": 1, "in_ether": 100.0, "out_ether": 1.0, "senders": 100,
+        "recipients": 0, "in_zero": 200, "in_gp_sum": 1500.0, "in_gp_n": 300, "first_ts": 1000, "last_ts": 5000}
+    assert (features["payer7"].out_count, features["payer7"].recipients, features["payer7"].in_gp_n) == (3, 1, None)
+
+
 def test_clusters_cover_every_address(spark):
     d = tables_dir("sf0.01")
     tx, blocks = load_transactions(spark, d), load_blocks(spark, d)
