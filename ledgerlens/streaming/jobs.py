@@ -11,7 +11,6 @@ pair as a ``streaming_*`` job.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from ledgerlens.functions import epoch_day, epoch_month
 from ledgerlens.operators.joins import broadcast_if_bounded
 from ledgerlens.plans.activity import LARGE_TRANSFER_WEI
 from ledgerlens.plans.fraud import flagged_categories
-from ledgerlens.sources.loads import write_load
+from ledgerlens.sources.loads import latest_attempts, write_load
 from ledgerlens.sources.schemas import TRANSACTION_COLUMNS, WEI
 from ledgerlens.sources.tables import path_exists
 from ledgerlens.streaming import sessions as session_state
@@ -188,7 +187,7 @@ SESSION_CHANGE_SCHEMA = StructType([
 
 def _session_change_writer(out_dir: str):
     """A ``foreachBatch`` function adding to the log what a batch of arriving
-    sessions changes.
+    transfers changes.
 
     The log itself tells which sessions stand.  A batch can only touch those
     near its own times, and later versions of a session never end earlier, so
@@ -197,13 +196,16 @@ def _session_change_writer(out_dir: str):
     gap = session_state.SESSION_GAP_SECONDS
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log = read_log(batch.sparkSession, out_dir, SESSION_CHANGE_SCHEMA).where(F.col(EPOCH) < batch_id)
-        if batch_id > 0:
-            first, last = batch.agg(F.min("session_start"), F.max("session_end")).first()
+        arrived = session_state.sessions_of_arrivals(batch)
+        if batch_id == 0:
+            changes = arrived.withColumn("removed", F.lit(False))
+        else:
+            first, last = batch.agg(F.min("block_timestamp"), F.max("block_timestamp")).first()
             if first is None:
                 return
-            log = log.where((F.col("session_end") >= first - gap) & (F.col("session_start") <= last + gap))
-        changes = session_state.changed_sessions(sessions_from_changes(log), batch)
+            log = read_log(batch.sparkSession, out_dir, SESSION_CHANGE_SCHEMA).where(
+                (F.col(EPOCH) < batch_id) & (F.col("session_end") >= first - gap) & (F.col("session_start") <= last + gap))
+            changes = session_state.changed_sessions(sessions_from_changes(log), arrived)
         write_load(changes.withColumn("version", F.lit(batch_id + 1).cast("long")), out_dir, str(batch_id))
     return write
 
@@ -217,19 +219,21 @@ def start_session_changes(tx: DataFrame, out_dir: str, checkpoint: str,
     Every batch is added to the log exactly once, also over restarts; read it
     with :func:`read_appended`.
     """
-    # Ship the session functions with the query, so Python workers need no
-    # installed copy of this package.
-    cloudpickle.register_pickle_by_value(session_state)
     timed = tx.where(F.col("block_timestamp").isNotNull() & F.col("from_address").isNotNull())
-    arrived = timed.select("from_address", "block_timestamp").mapInPandas(session_state.sessions_of_arrivals, SESSION_SCHEMA)
+    arrived = timed.select("from_address", "block_timestamp")
     return _start(arrived.writeStream.foreachBatch(_session_change_writer(out_dir)), checkpoint, available_now)
 
 
 def sessions_from_changes(changes: DataFrame) -> DataFrame:
-    """The sessions that stand after a log of changes."""
-    newest = F.max_by(F.struct("session_end", "num_transfers", "removed"), "version").alias("s")
-    return (changes.groupBy("from_address", "session_start").agg(newest).where("not s.removed")
-            .select("from_address", "session_start", "s.session_end", "s.num_transfers"))
+    """The sessions that stand after a log of changes.
+
+    Sessions only grow, so the newest version has the latest end and the highest
+    count, and one that was withdrawn never returns.
+    """
+    return (changes.groupBy("from_address", "session_start")
+            .agg(F.max("session_end").alias("session_end"), F.max("num_transfers").alias("num_transfers"),
+                 F.bool_or("removed").alias("removed"))
+            .where("not removed").drop("removed"))
 
 
 def start_address_sessions(tx: DataFrame, out_dir: str, checkpoint: str,
@@ -240,7 +244,11 @@ def start_address_sessions(tx: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_address_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sessions_from_changes(read_appended(spark, out_dir, SESSION_CHANGE_SCHEMA))
+    changes = read_appended(spark, out_dir, SESSION_CHANGE_SCHEMA)
+    # One batch holds each session once.  Counted after the log is listed, as a running query may add to it.
+    if latest_attempts(spark, out_dir).count() == 1:
+        return changes.select(SESSION_SCHEMA.fieldNames())
+    return sessions_from_changes(changes)
 
 
 # Final results of the streams once every row has arrived, stated in SQL

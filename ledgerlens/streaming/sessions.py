@@ -1,9 +1,9 @@
 """Activity sessions of senders.
 
 A session is a maximal run of a sender's transfer times in which each time
-is at most ``gap`` seconds after the previous one.  Arriving times are cut
-into sessions where they are read, and only those travel to the sessions that
-stand (:func:`changed_sessions`).  Sessions that come within ``gap`` of each
+is at most ``gap`` seconds after the previous one.  The transfers of a batch are
+grouped into sessions first, and only those meet the sessions that stand
+(:func:`changed_sessions`).  Sessions that come within ``gap`` of each
 other merge, so the result does not depend on arrival order and late rows may
 join or extend earlier sessions.
 
@@ -12,8 +12,6 @@ The functions on arrays do the same for the times of one sender.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -52,16 +50,19 @@ def merge_sessions(a, b, gap: int = SESSION_GAP_SECONDS):
     return new_starts, new_ends, new_counts
 
 
-def sessions_of_arrivals(chunks: Iterator[pd.DataFrame], gap: int = SESSION_GAP_SECONDS) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` function: the sessions inside each chunk of arriving
-    transfers, so that a busy sender costs a few rows, not one a transfer."""
-    for chunk in chunks:
-        rows = chunk.sort_values(["from_address", "block_timestamp"])
-        same_sender = rows["from_address"].eq(rows["from_address"].shift())
-        session = (~(same_sender & (rows["block_timestamp"].diff() <= gap))).cumsum()
-        yield (rows.groupby(session.to_numpy())
-               .agg(from_address=("from_address", "first"), session_start=("block_timestamp", "min"),
-                    session_end=("block_timestamp", "max"), num_transfers=("block_timestamp", "size")))
+def sessions_of_arrivals(tx: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The sessions inside a batch of arriving transfers.
+
+    Transfers of one sender and time are summed before they are shuffled, and
+    the sessions of a busy sender are merged row by row, not held in memory.
+    """
+    # A second is taken as two microseconds, so that no time in the data is too large for a timestamp
+    # and none falls exactly on the end of a window.
+    session = F.session_window(F.timestamp_micros(F.col("block_timestamp") * 2), f"{2 * gap + 1} microseconds")
+    return (tx.groupBy("from_address", session.alias("session"))
+            .agg(F.min("block_timestamp").alias("session_start"), F.max("block_timestamp").alias("session_end"),
+                 F.count(F.lit(1)).alias("num_transfers"))
+            .drop("session"))
 
 
 def session_changes(before, after) -> pd.DataFrame:

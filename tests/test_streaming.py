@@ -12,7 +12,7 @@ from ledgerlens import jobs
 from ledgerlens.sources import schemas
 from ledgerlens.sources.tables import load_transactions
 from ledgerlens.streaming import jobs as sj
-from ledgerlens.streaming.sessions import changed_sessions, merge_sessions, session_changes, sessions_of_times
+from ledgerlens.streaming.sessions import changed_sessions, merge_sessions, session_changes, sessions_of_arrivals, sessions_of_times
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for, tables_dir
 
@@ -122,6 +122,16 @@ def test_changes_of_many_senders_come_from_one_join(spark):
     assert got == [("a", 0, 5, 3, False), ("a", 5000, 7000, 3, False), ("a", 7000, 7000, 1, True), ("c", 1, 1, 1, False)]
 
 
+def test_arrivals_become_sessions_in_one_shuffle_without_python(spark):
+    # Made-up times, one of them far beyond any date.
+    times = [("a", 1800), ("a", 0), ("a", 0), ("a", 3601), ("b", -5), ("b", 10 ** 16)]
+    sessions = sessions_of_arrivals(spark.createDataFrame(times, "from_address string, block_timestamp long"))
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Python" not in plan and "InPandas" not in plan
+    assert sorted(tuple(r) for r in sessions.collect()) == [
+        ("a", 0, 1800, 3), ("a", 3601, 3601, 1), ("b", -5, -5, 1), ("b", 10 ** 16, 10 ** 16, 1)]
+
+
 @pytest.fixture(scope="module")
 def busy_senders(spark, tmp_path_factory):
     """Transfers of five senders at scattered times, made up so that later
